@@ -73,3 +73,15 @@ def test_no_python_udf_or_single_partition_window_in_fact(spark, small_dir):
     # The only global window is the running offset over one count per range.
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_n" in w for w in windows)
+
+
+def test_star_build_replaces_tables(spark, small_dir):
+    from tidewater.sources.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "t_star")
+    first = sr.job_star_build(spark, small_dir, warehouse=wh).count()
+    again = sr.job_star_build(spark, small_dir, warehouse=wh)
+    assert again.count() == first
+    assert_same_rows(rows_of_spark(again), rows_of_duck(duck_for(small_dir), sr.FACT_SALES_SQL))
+    for name in sr.STAR_TABLES:
+        assert wh.exists(name)

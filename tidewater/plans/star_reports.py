@@ -19,6 +19,7 @@ from tidewater.functions.money import AMOUNT, PERCENT_1, exact_ratio, gross_exac
 from tidewater.functions.sql_text import exact_ratio_sql
 from tidewater.plans import star
 from tidewater.sources.tables import read_source, read_sources
+from tidewater.sources.warehouse import Warehouse
 
 CATEGORY_STATE_KEY = ["SalesYear", "SalesMonth", "CategoryName", "StateProvince"]
 
@@ -297,6 +298,20 @@ def approx_daily_customers(spark: SparkSession, tables_dir: str, rsd: float = 0.
     )
 
 
+STAR_TABLES = ["dim_date", "dim_product", "dim_customer", "dim_store", "dim_promotion", "fact_sales"]
+
+
+def build_star(sources: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
+    """Replace the star's six tables in ``wh``: earlier tables are dropped, never appended to."""
+    wh.drop(*STAR_TABLES)
+    return {name: wh.overwrite(df, name) for name, df in star.star_schema(sources).items()}
+
+
+def job_star_build(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or Warehouse.fresh(spark, "star")
+    return build_star(read_sources(spark, tables_dir, *_STAR_SOURCES), wh)["fact_sales"]
+
+
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fact_only(spark, tables_dir)
 
