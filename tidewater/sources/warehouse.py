@@ -121,8 +121,10 @@ class Warehouse:
     def drop(self, *tables: str) -> None:
         """Forget tables and views if present (their version folders stay)."""
         for t in tables:
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.name(t)}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(t)}")
+            if not self.exists(t):
+                continue
+            kind = self.spark.catalog.getTable(self.name(t)).tableType
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name(t)}")
 
     def publish_view(self, view: str, table: str, columns: list[str] | None = None) -> DataFrame:
         """Expose ``table`` under the stable name ``view`` (``CREATE OR REPLACE VIEW``)."""
