@@ -71,15 +71,31 @@ def _new_values(classified: DataFrame, spec: ScdSpec, kinds: Sequence[str]) -> D
     )
 
 
-def _insert_keys(rows: DataFrame, dim: DataFrame, spec: ScdSpec, key: str | None = None) -> DataFrame:
-    key = key or spec.surrogate_key
-    return dense_keys(rows, [spec.business_key], key, start=max_key(dim, key))
+def number_new_keys(classified: DataFrame, dim: DataFrame, spec: ScdSpec) -> DataFrame:
+    """Surrogate keys for keys new in this snapshot: after ``dim``'s highest key, in business-key order.
+
+    Types 0, 1, 3 and 4 hold one row per key ever seen, so one numbering serves all of them.
+    """
+    new = classified.where(F.col("Change") == NEW).select(spec.business_key)
+    return dense_keys(new, [spec.business_key], spec.surrogate_key, start=max_key(dim, spec.surrogate_key))
+
+
+def number_opened_versions(classified: DataFrame, dim: DataFrame, spec: ScdSpec) -> DataFrame:
+    """Surrogate keys for versions opened by new and changed keys (types 2 and 6), in one sequence."""
+    opened = classified.where(F.col("Change").isin(NEW, CHANGED)).select(spec.business_key)
+    return dense_keys(opened, [spec.business_key], spec.surrogate_key, start=max_key(dim, spec.surrogate_key))
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame, spec: ScdSpec) -> DataFrame:
+    return rows.join(keys, spec.business_key)
 
 
-def type0(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec) -> DataFrame:
+def type0(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec,
+          new_keys: DataFrame | None = None) -> DataFrame:
     """Keep original values forever; insert only keys never seen before."""
     new = _new_values(classified, spec, [NEW])
-    rows = _insert_keys(new, dim, spec).select(
+    keys = new_keys if new_keys is not None else number_new_keys(classified, dim, spec)
+    rows = _with_keys(new, keys, spec).select(
         spec.surrogate_key, spec.business_key, "FullName",
         F.col("City").alias("OriginalCity"), F.col("LoyaltyTier").alias("OriginalLoyaltyTier"),
         snapshot_date.alias("CreatedDate"),
@@ -88,7 +104,7 @@ def type0(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: Sc
 
 
 def _overwrite(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec,
-               date_column: str, previous: str | None = None) -> DataFrame:
+               date_column: str, previous: str | None = None, new_keys: DataFrame | None = None) -> DataFrame:
     """Type 1 (and type 3 when ``previous`` names the remembered-value column)."""
     bk = spec.business_key
     changed = _new_values(classified, spec, [CHANGED]).select(
@@ -112,19 +128,21 @@ def _overwrite(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spe
     extra = {date_column: snapshot_date}
     if previous:
         extra[previous] = F.lit(None).cast("string")
-    inserted = _insert_keys(new, dim, spec).withColumns(extra).select(*dim.columns)
+    keys = new_keys if new_keys is not None else number_new_keys(classified, dim, spec)
+    inserted = _with_keys(new, keys, spec).withColumns(extra).select(*dim.columns)
     return updated.unionByName(inserted)
 
 
-def type1(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec) -> DataFrame:
+def type1(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec,
+          new_keys: DataFrame | None = None) -> DataFrame:
     """Overwrite changed values and their date in place; insert new keys."""
-    return _overwrite(dim, classified, snapshot_date, spec, "LastUpdatedDate")
+    return _overwrite(dim, classified, snapshot_date, spec, "LastUpdatedDate", new_keys=new_keys)
 
 
 def type3(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec,
-          previous: str = "PreviousCity") -> DataFrame:
+          previous: str = "PreviousCity", new_keys: DataFrame | None = None) -> DataFrame:
     """As type 1, remembering the replaced value of ``spec.remembered`` when it changed."""
-    return _overwrite(dim, classified, snapshot_date, spec, "LastUpdatedDate", previous)
+    return _overwrite(dim, classified, snapshot_date, spec, "LastUpdatedDate", previous, new_keys)
 
 
 def type4_history(history: DataFrame, current: DataFrame, classified: DataFrame, snapshot_date: Column,
@@ -142,7 +160,7 @@ def type4_history(history: DataFrame, current: DataFrame, classified: DataFrame,
 
 
 def versioned(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec,
-              previous: str | None = None) -> DataFrame:
+              previous: str | None = None, opened_keys: DataFrame | None = None) -> DataFrame:
     """Type 2 (and type 6 when ``previous`` names the carried-value column).
 
     A changed key's current version closes the day before the snapshot and
@@ -175,17 +193,19 @@ def versioned(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec
         extra[previous] = F.when(F.col("Change") == CHANGED, F.col(f"old_{spec.remembered}")).otherwise(
             F.lit(None).cast("string")
         )
-    inserted = _insert_keys(opened, dim, spec).withColumns(extra).select(*dim.columns)
+    keys = opened_keys if opened_keys is not None else number_opened_versions(classified, dim, spec)
+    inserted = _with_keys(opened, keys, spec).withColumns(extra).select(*dim.columns)
     return closed.unionByName(inserted)
 
 
-def type2(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec) -> DataFrame:
-    return versioned(dim, classified, snapshot_date, spec)
+def type2(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec,
+          opened_keys: DataFrame | None = None) -> DataFrame:
+    return versioned(dim, classified, snapshot_date, spec, opened_keys=opened_keys)
 
 
 def type6(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec,
-          previous: str = "PreviousCity") -> DataFrame:
-    return versioned(dim, classified, snapshot_date, spec, previous)
+          previous: str = "PreviousCity", opened_keys: DataFrame | None = None) -> DataFrame:
+    return versioned(dim, classified, snapshot_date, spec, previous, opened_keys)
 
 
 def current_rows(dim: DataFrame) -> DataFrame:

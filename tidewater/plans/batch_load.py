@@ -5,9 +5,10 @@ table records every batch the load has fully applied, together with the
 version folders of the curated table it produced; the ledger row is written
 last, so it is the commit point.  A load that stops anywhere (between
 batches or halfway through writing one) restarts from the last recorded
-state and redoes unrecorded batches in full.  Error rows are stored per batch
-(``BatchID=<n>`` folders, replaced when a batch is redone), so a rejection is
-never recorded twice.
+state and redoes unrecorded batches in full.  Staged rows, error rows and
+metrics are written to one ``pass=<id>`` folder per pass and read back only
+for passes the ledger records, so a pass that stopped halfway is invisible and
+a rejection is never recorded twice.
 
 Pending batches are applied in one distributed pass by default: successive
 full upserts reduce to "each key keeps its row from the latest batch", which
@@ -21,6 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,10 +57,7 @@ class BatchLoad:
         self.run_date = run_date
         self.rules = list(rules) if rules is not None else quality.retail_line_rules()
         self.view = view
-        self.stage_path = f"{warehouse.root}/stage_batches"
-        self.errors_path = f"{warehouse.root}/stage_errors"
-        self.metrics_path = f"{warehouse.root}/batch_metrics"
-        self.ledger_path = f"{warehouse.root}/batch_ledger"
+        self._use_folders("load")
 
     # -- state ---------------------------------------------------------------------------
 
@@ -70,11 +69,15 @@ class BatchLoad:
         """
         self.wh.drop(self.view, "daily_sales_summary", "curated_sales", "stage_errors", "batch_metrics",
                      "stage_batches")
-        tag = uuid.uuid4().hex[:8]
-        self.stage_path = f"{self.wh.root}/stage_batches_{tag}"
-        self.errors_path = f"{self.wh.root}/stage_errors_{tag}"
-        self.metrics_path = f"{self.wh.root}/batch_metrics_{tag}"
-        self.ledger_path = f"{self.wh.root}/batch_ledger_{tag}"
+        self._use_folders(f"load_{uuid.uuid4().hex[:8]}")
+
+    def _use_folders(self, name: str) -> None:
+        """Pass folders and the ledger live apart from the published tables' versions."""
+        base = f"{self.wh.root}/_{name}"
+        self.stage_path = f"{base}/stage_batches"
+        self.errors_path = f"{base}/stage_errors"
+        self.metrics_path = f"{base}/batch_metrics"
+        self.ledger_path = f"{base}/batch_ledger"
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -92,40 +95,48 @@ class BatchLoad:
         last = self.ledger().orderBy(F.col("PassOrder").desc()).select("CuratedPath").limit(1).collect()
         return self.spark.read.parquet(last[0][0]) if last else None
 
+    def _committed(self, root: str, columns: list[str]) -> DataFrame | None:
+        """Rows of ``root`` written by passes the ledger records (None before the first)."""
+        passes = [r[0] for r in self.ledger().select("PassID").distinct().collect()]
+        if not passes or not self._exists(root):
+            return None
+        # The pass list is metadata (one value per pass); it prunes folders at listing time.
+        return self.spark.read.parquet(root).where(F.col("pass").isin(passes)).select(*columns)
+
     def errors(self) -> DataFrame:
-        return self.spark.read.parquet(self.errors_path).select(*retail.ERROR_COLUMNS)
+        return self._committed(self.errors_path, retail.ERROR_COLUMNS)
 
     def metrics(self) -> DataFrame:
-        return self.spark.read.parquet(self.metrics_path).select(
-            "BatchID", "RowsReceived", "RowsRejected", "KeysInserted", "KeysUpdated"
+        return self._committed(
+            self.metrics_path, ["BatchID", "RowsReceived", "RowsRejected", "KeysInserted", "KeysUpdated"]
         )
 
-    # -- one pass ------------------------------------------------------------------------
+    def staged(self) -> DataFrame:
+        return self._committed(self.stage_path, retail.STAGE_COLUMNS)
 
-    def _replace_batches(self, df: DataFrame, path: str) -> None:
-        """Write rows partitioned by batch, replacing only the batches present in ``df``."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("BatchID")
-            .parquet(path)
-        )
+    # -- one pass ------------------------------------------------------------------------
 
     def apply_pass(self, stage: DataFrame, interrupt_before_commit: bool = False) -> None:
         """Validate and upsert the whole batches in ``stage``, then record them."""
+        pass_id = uuid.uuid4().hex
+        folder = f"pass={pass_id}"
         stage = retail.conform_stage(stage)
-        self._replace_batches(stage, self.stage_path)
+        stage.write.mode("errorifexists").parquet(f"{self.stage_path}/{folder}")
+        stage = self.spark.read.parquet(f"{self.stage_path}/{folder}")
         current = self.curated()
-        labeled = retail.label_stage(stage, self.rules)
+        # Curated rows, errors and metrics all read the labels: keep them for the pass.
+        labeled = retail.label_stage(stage, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
         valid = retail.curated_rows(quality.keep_valid(labeled))
         nxt = retail.fold_full_upserts(current, valid)
         curated_path = self.wh.new_version_path("curated_sales")
         nxt.write.mode("errorifexists").parquet(curated_path)
-        self._replace_batches(retail.errors_from_labels(labeled, self.run_date), self.errors_path)
-        self._replace_batches(retail.merge_metrics(stage, labeled, current), self.metrics_path)
+        errors = retail.errors_from_labels(labeled, self.run_date)
+        errors.write.mode("errorifexists").parquet(f"{self.errors_path}/{folder}")
+        metrics = retail.merge_metrics(stage, labeled, current)
+        metrics.write.mode("errorifexists").parquet(f"{self.metrics_path}/{folder}")
+        labeled.unpersist()
         if interrupt_before_commit:
             raise InterruptedError("load stopped before recording the pass")
-        pass_id = uuid.uuid4().hex
         order = self.ledger().agg(F.coalesce(F.max("PassOrder"), F.lit(0))).first()[0] + 1
         ledger_rows = stage.select("BatchID").distinct().select(
             F.col("BatchID").cast("int"),
@@ -161,12 +172,15 @@ class BatchLoad:
         return self.curated()
 
     def refresh_summary(self) -> DataFrame:
-        """Empty and rewrite the daily summary from curated; publish it under the view name."""
+        """Empty and rewrite the daily summary from curated; publish it under the view name.
+
+        The error table is republished too, as a table of the committed passes' rows.
+        """
         curated = self.curated()
         if curated is None:
             return None
         self.wh.overwrite(retail.daily_summary(curated), "daily_sales_summary")
-        if self._exists(self.errors_path):
-            self.wh.register("stage_errors", self.errors_path)
+        errors = self.errors()
+        if errors is not None:
+            self.wh.overwrite(errors, "stage_errors")
         return self.wh.publish_view(self.view, "daily_sales_summary")
-

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,26 +74,33 @@ class CustomerDimensions:
         spec = self.spec
         snap = snapshot.dropDuplicates([spec.business_key])
         current = self.table("scd_type1")
-        classified = scd.classify(current, snap, spec)
+        # Every table of this snapshot reads the one classification: keep it for the snapshot.
+        classified = scd.classify(current, snap, spec).persist(StorageLevel.MEMORY_AND_DISK)
         day = F.lit(snapshot_date).cast("date")
         batch = F.lit(batch_id)
+        new_keys = scd.number_new_keys(classified, current, spec)
+        versioned = [n for n in ("scd_type2", "scd_type6") if n in self._kept]
+        opened_keys = (
+            scd.number_opened_versions(classified, self.table(versioned[0]), spec) if versioned else None
+        )
         nxt: dict[str, DataFrame] = {}
         for name in self._kept:
             dim = self.table(name)
             if name == "scd_type0":
-                nxt[name] = scd.type0(dim, classified, day, spec)
+                nxt[name] = scd.type0(dim, classified, day, spec, new_keys)
             elif name in ("scd_type1", "scd_type4_current"):
-                nxt[name] = scd.type1(dim, classified, day, spec)
+                nxt[name] = scd.type1(dim, classified, day, spec, new_keys)
             elif name == "scd_type2":
-                nxt[name] = scd.type2(dim, classified, day, spec)
+                nxt[name] = scd.type2(dim, classified, day, spec, opened_keys)
             elif name == "scd_type3":
-                nxt[name] = scd.type3(dim, classified, day, spec)
+                nxt[name] = scd.type3(dim, classified, day, spec, new_keys=new_keys)
             elif name == "scd_type4_history":
                 nxt[name] = scd.type4_history(dim, self.table("scd_type4_current"), classified, day, batch, spec)
             elif name == "scd_type6":
-                nxt[name] = scd.type6(dim, classified, day, spec)
+                nxt[name] = scd.type6(dim, classified, day, spec, opened_keys=opened_keys)
         for name, df in nxt.items():
             self.wh.overwrite(df.select(*SCHEMAS[name].fieldNames()), name)
+        classified.unpersist()
 
     def run(self, snapshots: DataFrame) -> dict[str, DataFrame]:
         """Apply every snapshot in BatchID order; returns the stored tables."""

@@ -7,7 +7,8 @@ upsert of the batch load:
 
 * the upsert keeps, per key, the row of the highest BatchID seen so far, so
   it gives the batch load's result whatever the arrival grouping;
-* error rows are written per batch (a redone batch replaces its own rows);
+* error rows are written per micro-batch and read back only for recorded
+  micro-batches (a redone micro-batch replaces its own folder);
 * a ledger of applied micro-batch ids makes a replayed micro-batch (after a
   failure between the sink write and the stream's commit) a no-op, and the
   stream's checkpoint makes a restarted query resume where it stopped.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,7 +88,13 @@ class StreamingUpsert:
         return self.spark.read.parquet(path) if path else None
 
     def errors(self) -> DataFrame:
-        return self.spark.read.parquet(self.errors_path).select(*retail.ERROR_COLUMNS)
+        """Error rows of the micro-batches the ledger records."""
+        epochs = [r[0] for r in self._ledger().select("EpochID").collect()]
+        return (
+            self.spark.read.parquet(self.errors_path)
+            .where(F.col("epoch").isin(epochs))
+            .select(*retail.ERROR_COLUMNS)
+        )
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
         """Apply one micro-batch (whole staged batches) exactly once."""
@@ -94,18 +102,15 @@ class StreamingUpsert:
             return
         stage = retail.conform_stage(batch)
         current = self.curated()
-        labeled = retail.label_stage(stage)
+        # The curated rows, the errors and the touched groups all read the labels.
+        labeled = retail.label_stage(stage).persist(StorageLevel.MEMORY_AND_DISK)
         valid = retail.curated_rows(quality.keep_valid(labeled))
         nxt = retail.fold_full_upserts(current, valid)
         curated_path = self.wh.new_version_path("curated_sales")
         nxt.write.mode("errorifexists").parquet(curated_path)
-        (
-            retail.errors_from_labels(labeled, self.run_date)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("BatchID")
-            .parquet(self.errors_path)
-        )
+        # A micro-batch replayed before its ledger row was written rewrites its own folder.
+        errors = retail.errors_from_labels(labeled, self.run_date)
+        errors.write.mode("overwrite").parquet(f"{self.errors_path}/epoch={int(epoch_id)}")
         summary_path = None
         if self.keep_summary:
             stored = self.spark.read.parquet(curated_path)
@@ -116,6 +121,7 @@ class StreamingUpsert:
             [(int(epoch_id), curated_path, summary_path)], "EpochID long, CuratedPath string, SummaryPath string"
         ).withColumn("AppliedAt", F.current_timestamp())
         record.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        labeled.unpersist()
 
     def _touched_summary(self, before: DataFrame | None, after: DataFrame, touched_keys: DataFrame) -> DataFrame:
         """The previous summary with only the touched groups recomputed from ``after``."""
