@@ -130,7 +130,9 @@ def split_batch_duplicates(
     half of the de-duplication, so a heavily repeated row never reaches the
     per-key count as more than one row.
     """
-    distinct_rows = batch.dropDuplicates()
+    # One hash partitioning on the business key serves this window and any later
+    # per-key window (such as an upsert's latest-row pick) without another shuffle.
+    distinct_rows = batch.dropDuplicates().repartition(*keys)
     versions = F.count(F.lit(1)).over(Window.partitionBy(batch_column, *keys))
     return distinct_rows.withColumn(status, F.when(versions > 1, F.lit(label)))
 

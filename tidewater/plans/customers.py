@@ -59,10 +59,22 @@ class CustomerDimensions:
         self.spark = warehouse.spark
         self.spec = spec
         self.tables = list(tables)
-        # Type 1 values are every type's "current row", so they are always kept.
-        self._kept = sorted(set(self.tables) | {"scd_type1"}, key=ALL_TABLES.index)
-        if "scd_type4_history" in self._kept and "scd_type4_current" not in self._kept:
-            self._kept.insert(self._kept.index("scd_type4_history"), "scd_type4_current")
+        kept = set(self.tables)
+        if "scd_type4_history" in kept:
+            kept.add("scd_type4_current")
+        # Changes are detected against current values: the type 1, 3 or 4 rows, or the current
+        # versions of type 2 or 6, which all hold the same values.  Type 0 alone keeps no
+        # current values, so it is paired with type 1.
+        if kept <= {"scd_type0"}:
+            kept.add("scd_type1")
+        self._kept = sorted(kept, key=ALL_TABLES.index)
+
+    def _current_values(self) -> DataFrame:
+        for name in ("scd_type1", "scd_type4_current", "scd_type3"):
+            if name in self._kept:
+                return self.table(name)
+        versioned = next(n for n in ("scd_type2", "scd_type6") if n in self._kept)
+        return scd.current_rows(self.table(versioned))
 
     def table(self, name: str) -> DataFrame:
         if self.wh.exists(name):
@@ -73,12 +85,15 @@ class CustomerDimensions:
         """Apply one snapshot (rows of one batch, copies allowed) to every kept table."""
         spec = self.spec
         snap = snapshot.dropDuplicates([spec.business_key])
-        current = self.table("scd_type1")
+        current = self._current_values()
         # Every table of this snapshot reads the one classification: keep it for the snapshot.
         classified = scd.classify(current, snap, spec).persist(StorageLevel.MEMORY_AND_DISK)
         day = F.lit(snapshot_date).cast("date")
         batch = F.lit(batch_id)
-        new_keys = scd.number_new_keys(classified, current, spec)
+        one_row_per_key = [n for n in ("scd_type0", "scd_type1", "scd_type3", "scd_type4_current") if n in self._kept]
+        new_keys = (
+            scd.number_new_keys(classified, self.table(one_row_per_key[0]), spec) if one_row_per_key else None
+        )
         versioned = [n for n in ("scd_type2", "scd_type6") if n in self._kept]
         opened_keys = (
             scd.number_opened_versions(classified, self.table(versioned[0]), spec) if versioned else None
