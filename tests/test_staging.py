@@ -75,3 +75,29 @@ def test_line_keys_continue_after_highest(spark):
     later = spark.createDataFrame([(1, 1), (2, 2), (9, 1)], "OrderID long, OrderLineID int")
     added = continue_keys(later, first, ["OrderID", "OrderLineID"], "LineKey")
     assert sorted(tuple(r) for r in added.collect()) == [(1, 1, 4), (9, 1, 5)]
+
+
+def test_update_from_sees_old_row_and_condition(spark):
+    from tidewater.operators.mutate import update_from
+
+    # Made-up rows: customer 1 matches and passes the condition, 2 matches but fails it, 3 has no match.
+    target = spark.createDataFrame([(1, "York", 10), (2, "Leeds", 20), (3, "Bath", 30)], "id int, city string, n int")
+    source = spark.createDataFrame([(1, "Hull"), (2, "Kent")], "id int, city string")
+    out = update_from(
+        target, source, ["id"],
+        {"city": F.col("s.city"), "n": F.col("t.n") + 1},
+        condition=F.col("t.n") < 15,
+    )
+    assert sorted(map(tuple, out.collect())) == [(1, "Hull", 11), (2, "Leeds", 20), (3, "Bath", 30)]
+
+
+def test_insert_select_and_schema_guard(spark):
+    from tidewater.sources.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "t_insert")
+    wh.overwrite(spark.createDataFrame([(1, "a", 1.5)], "id int, name string, v double"), "t")
+    wh.insert_select(spark.createDataFrame([(2, "b")], "x long, y string"), "t", ["id", "name"])
+    wh.insert_select(spark.createDataFrame([(3, "c", 2.0)], "p int, q string, r double"), "t")
+    assert sorted(map(tuple, wh.table("t").collect())) == [(1, "a", 1.5), (2, "b", None), (3, "c", 2.0)]
+    with pytest.raises(ValueError):
+        wh.overwrite(spark.createDataFrame([(1,)], "id long"), "t", replace_schema=False)

@@ -26,6 +26,36 @@ def update_where(target: DataFrame, condition: Column, assignments: Mapping[str,
     )
 
 
+def update_from(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    assignments: Mapping[str, Column],
+    condition: Column | None = None,
+) -> DataFrame:
+    """Set columns of target rows from their matching source row (``UPDATE ... FROM``).
+
+    ``assignments`` and ``condition`` may refer to target columns as
+    ``F.col("t.<name>")`` and source columns as ``F.col("s.<name>")``; every
+    expression sees the old target row.  Rows without a match, or whose
+    condition is not true, are unchanged.  The source must hold at most one
+    row per key.
+    """
+    src = require_unique(source, keys).withColumn("_hit", F.lit(True))
+    joined = target.alias("t").join(src.alias("s"), [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys], "left")
+    hit = F.coalesce(F.col("s._hit"), F.lit(False))
+    if condition is not None:
+        hit = hit & F.coalesce(condition, F.lit(False))
+    return joined.select(
+        *[
+            F.when(hit, assignments[c].cast(t)).otherwise(F.col(f"t.{c}")).alias(c)
+            if c in assignments
+            else F.col(f"t.{c}").alias(c)
+            for c, t in target.dtypes
+        ]
+    )
+
+
 def delete_where(target: DataFrame, condition: Column) -> DataFrame:
     """Remove rows where ``condition`` is true; a NULL condition keeps the row."""
     return target.where(~F.coalesce(condition, F.lit(False)))

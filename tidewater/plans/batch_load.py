@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators import quality
 from tidewater.plans import retail
-from tidewater.sources.warehouse import Warehouse
+from tidewater.sources.warehouse import Warehouse, path_exists
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -80,10 +80,7 @@ class BatchLoad:
         self.ledger_path = f"{base}/batch_ledger"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(self.spark, path)
 
     def ledger(self) -> DataFrame:
         if self._exists(self.ledger_path):

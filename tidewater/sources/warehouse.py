@@ -16,6 +16,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -35,7 +36,12 @@ def shared_folder(spark: SparkSession) -> str:
     checkpoint folder so ``DataFrame.checkpoint`` uses the same place.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions expose no SparkContext; the setting is all there is.
+        folder = folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shared"
+        return folder.rstrip("/")
     if not folder:
         folder = sc.getCheckpointDir()
         if folder:
@@ -50,6 +56,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the session's Hadoop file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    except Exception:
+        # Without a JVM gateway (Spark Connect), probe the path with a listing read.
+        try:
+            spark.read.format("binaryFile").load(path).limit(1).collect()
+            return True
+        except Exception:
+            return False
+
+
 class Warehouse:
     """A catalog database of versioned parquet tables under ``root``."""
 
@@ -96,8 +117,13 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         return self.table(table)
 
-    def overwrite(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace the table's rows (and schema) with ``df``; returns the stored table."""
+    def overwrite(self, df: DataFrame, table: str, replace_schema: bool = True) -> DataFrame:
+        """Replace the table's rows with ``df``; returns the stored table.
+
+        With ``replace_schema=False`` a change of column names or types is refused.
+        """
+        if not replace_schema and self.exists(table) and self.table(table).dtypes != df.dtypes:
+            raise ValueError(f"{table} has columns {self.table(table).dtypes}, the new rows {df.dtypes}")
         path = self.new_version_path(table)
         df.write.mode("errorifexists").parquet(path)
         return self.register(table, path)
@@ -118,6 +144,22 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return self.table(table)
 
+    def insert_select(self, df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+        """Append a query result by position, or into the listed ``columns`` (others get NULL).
+
+        Values are cast to the table's column types before the append.
+        """
+        target = self.table(table)
+        types = dict(target.dtypes)
+        names = columns or target.columns
+        if len(names) != len(df.columns):
+            raise ValueError(f"{len(df.columns)} values for {len(names)} columns of {table}")
+        by_name = {n: df[c] for n, c in zip(names, df.columns)}
+        aligned = df.select(
+            *[(by_name[c] if c in by_name else F.lit(None)).cast(types[c]).alias(c) for c in target.columns]
+        )
+        return self.append(aligned, table)
+
     def drop(self, *tables: str) -> None:
         """Forget tables and views if present (their version folders stay)."""
         for t in tables:

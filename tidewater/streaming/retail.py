@@ -30,7 +30,7 @@ from tidewater.operators import quality
 from tidewater.plans import retail
 from tidewater.plans.staging import DEFAULT_RUN_DATE
 from tidewater.sources.tables import read_source
-from tidewater.sources.warehouse import Warehouse
+from tidewater.sources.warehouse import Warehouse, path_exists
 
 EPOCH_LEDGER = T.StructType(
     [
@@ -66,9 +66,7 @@ class StreamingUpsert:
         self.checkpoint = f"{warehouse.root}/stream_checkpoint"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return path_exists(self.spark, path)
 
     def _ledger(self) -> DataFrame:
         if self._exists(self.ledger_path):
