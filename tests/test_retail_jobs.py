@@ -79,3 +79,35 @@ def test_view_and_sql_over_saved_tables(spark, small_dir):
     load = rj.batch_load(spark, small_dir)
     assert load.wh.table(load.view).count() == load.wh.table("daily_sales_summary").count()
     assert load.wh.sql("SELECT count(*) FROM curated_sales").first()[0] == load.curated().count()
+
+
+def test_empty_stage_gives_empty_tables(spark):
+    from tidewater.plans.batch_load import BatchLoad
+    from tidewater.plans.retail import STAGE_SCHEMA, empty_curated
+    from tidewater.sources.warehouse import Warehouse
+
+    load = BatchLoad(Warehouse.fresh(spark, "t_empty"), rj.DEFAULT_RUN_DATE)
+    assert load.run(spark.createDataFrame([], STAGE_SCHEMA)) is None
+    assert empty_curated(spark).columns[:2] == ["OrderID", "OrderLineID"]
+
+
+def test_rows_breaking_two_rules_get_the_first(spark):
+    from tidewater.plans.retail import STAGE_SCHEMA, label_stage
+
+    # Made-up stage rows: bad quantity and bad price together, then two different rows for one key.
+    base = [6001, "POS", 1, 1, "2024-01-02", 5, "A", 7, "P", "Toys", 3, "S", -1, 0, 0, None]
+    other = [6001, "POS", 2, 1, "2024-01-02", 5, "A", 7, "P", "Toys", 3, "S", 1, 2, 0, None]
+    other2 = list(other)
+    other2[12] = 2
+    from datetime import date
+    from decimal import Decimal
+
+    rows = []
+    for r in (base, other, other2):
+        r = list(r)
+        r[13] = Decimal(r[13]).quantize(Decimal("0.01"))
+        r[14] = Decimal(r[14]).quantize(Decimal("0.01"))
+        r[15] = date(2024, 1, 3)
+        rows.append(tuple(r))
+    labels = {(r.OrderID, r.Quantity): r.ValidationStatus for r in label_stage(spark.createDataFrame(rows, STAGE_SCHEMA)).collect()}
+    assert labels == {(1, -1): "Invalid Quantity", (2, 1): "Duplicate Key", (2, 2): "Duplicate Key"}

@@ -77,6 +77,11 @@ def curated_rows(valid: DataFrame) -> DataFrame:
     return with_sales_measures(typed).select(*CURATED_COLUMNS)
 
 
+def empty_curated(spark) -> DataFrame:
+    """A curated table with no rows (before any batch has been applied)."""
+    return curated_rows(spark.createDataFrame([], STAGE_SCHEMA))
+
+
 def _is_text(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, T.StringType)
 

@@ -47,8 +47,12 @@ def batch_load(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN
     return load
 
 
+def _final(curated: DataFrame | None, spark: SparkSession) -> DataFrame:
+    return (curated if curated is not None else retail.empty_curated(spark)).select(*retail.CURATED_COLUMNS)
+
+
 def job_batch_elt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return batch_load(spark, tables_dir).curated().select(*retail.CURATED_COLUMNS)
+    return _final(batch_load(spark, tables_dir).curated(), spark)
 
 
 def batch_elt_resume(spark: SparkSession, tables_dir: str, batches_per_pass: int = 40) -> DataFrame:
@@ -68,7 +72,7 @@ def batch_elt_resume(spark: SparkSession, tables_dir: str, batches_per_pass: int
         except InterruptedError:
             pass
     load.run(stage)
-    return load.curated().select(*retail.CURATED_COLUMNS)
+    return _final(load.curated(), spark)
 
 
 def batch_merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,6 +81,8 @@ def batch_merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     load = batch_load(spark, tables_dir)
+    if not load.wh.exists(load.view):
+        return retail.daily_summary(retail.empty_curated(spark))
     return load.wh.table(load.view)
 
 
