@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.parse import is_strict_date
@@ -126,15 +126,31 @@ def split_batch_duplicates(
 
     Rows equal in every column count once.  A key holding two or more
     different rows in one batch gets ``status = label``; other rows get NULL
-    (to be filled by the rule chain).  Exact copies collapse in the map-side
-    half of the de-duplication, so a heavily repeated row never reaches the
-    per-key count as more than one row.
+    (to be filled by the rule chain).
+
+    Nothing here partitions whole rows by the business key, so a key that
+    holds a third of a batch never lands in one task.  Whether a key's rows
+    differ is decided by the minimum and maximum of two independent 64- and
+    32-bit row fingerprints per key (NULLs marked, so ``(a, NULL)`` and
+    ``(NULL, a)`` differ): a fixed-width partial aggregate that collapses
+    copies and floods map-side.  Exact copies collapse in the map-side half
+    of the de-duplication, and the conflicting keys are joined back onto the
+    distinct rows, a join that adaptive execution broadcasts when they are
+    few and splits when one key is hot.
     """
-    # One hash partitioning on the business key serves this window and any later
-    # per-key window (such as an upsert's latest-row pick) without another shuffle.
-    distinct_rows = batch.dropDuplicates().repartition(*keys)
-    versions = F.count(F.lit(1)).over(Window.partitionBy(batch_column, *keys))
-    return distinct_rows.withColumn(status, F.when(versions > 1, F.lit(label)))
+    part = [batch_column, *keys]
+    payload = [c for c in batch.columns if c not in part]
+    marks = [F.col(c).isNull() for c in payload]
+    wide = F.xxhash64(*[F.col(c) for c in payload], *marks)
+    narrow = F.hash(*[F.col(c) for c in payload], *marks)
+    conflicts = (
+        batch.groupBy(*part)
+        .agg(F.min(wide).alias("_w0"), F.max(wide).alias("_w1"), F.min(narrow).alias("_n0"), F.max(narrow).alias("_n1"))
+        .where((F.col("_w0") != F.col("_w1")) | (F.col("_n0") != F.col("_n1")))
+        .select(*part, F.lit(label).alias(status))
+    )
+    distinct_rows = batch.dropDuplicates()
+    return distinct_rows.join(conflicts, part, "left").select(*distinct_rows.columns, status)
 
 
 def label_batch_rows(
