@@ -113,7 +113,7 @@ def delete_where(spark: SparkSession, tables_dir: str, reason: str = "Invalid Un
 # --- DuckDB statements ------------------------------------------------------------------
 
 _DATE_OK = f"({strict_date_sql('OrderDate')} IS NOT NULL)"
-_RULES_SQL = [
+RULE_CONDITIONS_SQL = [
     ("Invalid OrderDate", f"NOT {_DATE_OK}"),
     ("Invalid Quantity", "coalesce(NOT (Quantity > 0), true)"),
     ("Invalid Unit Price", "coalesce(NOT (UnitPrice > 0), true)"),
@@ -122,7 +122,7 @@ _RULES_SQL = [
     ("Invalid ProductID", "coalesce(NOT (ProductID > 0), true)"),
     ("Invalid StoreID", "coalesce(NOT (StoreID > 0), true)"),
 ]
-STATUS_SQL = "CASE " + " ".join(f"WHEN {cond} THEN '{label}'" for label, cond in _RULES_SQL) + " ELSE 'Valid' END"
+STATUS_SQL = "CASE " + " ".join(f"WHEN {cond} THEN '{label}'" for label, cond in RULE_CONDITIONS_SQL) + " ELSE 'Valid' END"
 
 LABEL_ROWS_SQL = f"SELECT BatchID, OrderID, OrderLineID, {STATUS_SQL} AS ValidationStatus FROM retail_stage"
 
@@ -133,11 +133,11 @@ FROM (SELECT *, {STATUS_SQL} AS ErrorReason FROM retail_stage) WHERE ErrorReason
 
 KEEP_VALID_SQL = f"SELECT {', '.join(STAGE_COLUMNS)} FROM retail_stage WHERE ({STATUS_SQL}) = 'Valid'"
 
-_COUNT_NAMES = ["InvalidOrderDate", "InvalidQuantity", "InvalidUnitPrice", "InvalidDiscountPct",
+RULE_COUNT_NAMES = ["InvalidOrderDate", "InvalidQuantity", "InvalidUnitPrice", "InvalidDiscountPct",
                 "InvalidCustomerID", "InvalidProductID", "InvalidStoreID"]
 VIOLATION_COUNTS_SQL = (
     "SELECT BatchID, count(*) AS TotalRows, "
-    + ", ".join(f"count(*) FILTER (WHERE {cond}) AS {name}" for (_, cond), name in zip(_RULES_SQL, _COUNT_NAMES))
+    + ", ".join(f"count(*) FILTER (WHERE {cond}) AS {name}" for (_, cond), name in zip(RULE_CONDITIONS_SQL, RULE_COUNT_NAMES))
     + " FROM retail_stage GROUP BY BatchID"
 )
 

@@ -247,19 +247,19 @@ SELECT MedallionID, DateID, PickupTimeID, PickupGeographyID, PassengerCount, Tot
 FROM ({_CONVERTED_SQL}) WHERE DateID IS NOT NULL
 """
 
-_CLEAN_SQL = f"SELECT * FROM ({_CONVERTED_SQL}) WHERE DateID IS NOT NULL AND ({_TRIP_STATUS_SQL}) = 'Valid'"
+CLEAN_TRIPS_SQL = f"SELECT * FROM ({_CONVERTED_SQL}) WHERE DateID IS NOT NULL AND ({_TRIP_STATUS_SQL}) = 'Valid'"
 
 SUMMARY_SQL = f"""
 SELECT DateID, PickupGeographyID AS GeographyID, count(*) AS TotalTrips,
        CAST(sum(TotalAmount) AS DECIMAL(18,2)) AS TotalRevenue,
        {exact_ratio_sql('sum(TripDistanceMiles)', 'count(*)', 2, to='DECIMAL(18,2)')} AS AvgDistance
-FROM ({_CLEAN_SQL}) GROUP BY DateID, PickupGeographyID
+FROM ({CLEAN_TRIPS_SQL}) GROUP BY DateID, PickupGeographyID
 """
 
 LAYER_COUNTS_SQL = f"""
 SELECT (SELECT count(*) FROM trip) AS SourceRows,
        (SELECT count(*) FROM trip WHERE DateID IS NOT NULL) AS StageRows,
-       (SELECT count(*) FROM ({_CLEAN_SQL})) AS CleanRows,
+       (SELECT count(*) FROM ({CLEAN_TRIPS_SQL})) AS CleanRows,
        (SELECT count(*) FROM ({SUMMARY_SQL})) AS SummaryRows
 """
 
