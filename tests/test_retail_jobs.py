@@ -111,3 +111,10 @@ def test_rows_breaking_two_rules_get_the_first(spark):
         rows.append(tuple(r))
     labels = {(r.OrderID, r.Quantity): r.ValidationStatus for r in label_stage(spark.createDataFrame(rows, STAGE_SCHEMA)).collect()}
     assert labels == {(1, -1): "Invalid Quantity", (2, 1): "Duplicate Key", (2, 2): "Duplicate Key"}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_change_log_matches_duckdb(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(rows_of_spark(rj.curated_change_log(spark, tables_dir)),
+                     rows_of_duck(duck_for(tables_dir), rj.CHANGE_LOG_SQL))

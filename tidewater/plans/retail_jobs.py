@@ -99,6 +99,40 @@ def rpt_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.wh.sql(CATEGORY_REVENUE_QUERY)
 
 
+# --- change log of curated corrections ---------------------------------------------------
+
+TRACKED_CURATED = [c for c in retail.CURATED_COLUMNS if c not in ("OrderID", "OrderLineID", "BatchID", "LoadDate",
+                                                                     "SourceSystem")]
+
+
+def change_log(valid_rows: DataFrame) -> DataFrame:
+    """Per key and later valid batch, the curated columns that batch changed.
+
+    Each valid row is compared with the key's previous valid row (a window
+    per business key; a key holds at most one valid row per batch).  Rows
+    that change nothing are listed with an empty change set, so re-sent
+    lines stay visible.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*retail.KEY).orderBy("BatchID")
+    prev = {f"_p_{c}": F.lag(c).over(w) for c in TRACKED_CURATED}
+    with_prev = valid_rows.withColumns(prev).withColumn("PreviousBatchID", F.lag("BatchID").over(w))
+    changed = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_p_{c}")), F.lit(c)) for c in TRACKED_CURATED]),
+        lambda x: x.isNotNull(),
+    )
+    return with_prev.where(F.col("PreviousBatchID").isNotNull()).select(
+        "OrderID", "OrderLineID", "BatchID", "PreviousBatchID", "LoadDate",
+        F.array_join(changed, ",").alias("ChangedColumns"),
+    )
+
+
+def curated_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    labeled = retail.label_stage(_stage(spark, tables_dir))
+    return change_log(retail.curated_rows(quality.keep_valid(labeled)))
+
+
 # --- JSON Lines medallion ----------------------------------------------------------------
 
 
@@ -463,6 +497,25 @@ _NULL_CHECKS = " ".join(f"WHEN {c.name} IS NULL THEN 'NULL {c.name}'" for c in D
 _LONG_CHECKS = " ".join(
     f"WHEN length({c.name}) > {c.max_length} THEN 'Too long {c.name}'" for c in DECLARED_STAGE if c.max_length
 )
+_TRACKED_SQL = [strict_date_sql("OrderDate") + " AS OrderDate" if c == "OrderDate" else c for c in TRACKED_CURATED]
+_LAG_SQL = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in TRACKED_CURATED)
+_CHANGED_SQL = ", ".join(
+    f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in TRACKED_CURATED
+)
+CHANGE_LOG_SQL = f"""
+WITH v AS (
+  SELECT OrderID, OrderLineID, BatchID, LoadDate, {strict_date_sql('OrderDate')} AS OrderDate,
+         CustomerID, CustomerName, ProductID, ProductName, CategoryName, StoreID, StoreName, Quantity, UnitPrice,
+         DiscountPct, {', '.join(f'{e} AS {n}' for n, e in _AMOUNTS.items())}
+  FROM ({_LABELED_BATCHES_SQL}) WHERE st = 'Valid'
+),
+x AS (SELECT *, lag(BatchID) OVER w AS PreviousBatchID, {_LAG_SQL}
+      FROM v WINDOW w AS (PARTITION BY OrderID, OrderLineID ORDER BY BatchID))
+SELECT OrderID, OrderLineID, BatchID, PreviousBatchID, LoadDate,
+       array_to_string(list_filter([{_CHANGED_SQL}], lambda c: c IS NOT NULL), ',') AS ChangedColumns
+FROM x WHERE PreviousBatchID IS NOT NULL
+"""
+
 TYPED_STAGE_REJECTS_SQL = f"""
 SELECT BatchID, OrderID, OrderLineID, Reason FROM (
   SELECT *, CASE {_NULL_CHECKS} WHEN {strict_date_sql('OrderDate')} IS NULL THEN 'Bad OrderDate'
