@@ -113,8 +113,16 @@ class CustomerDimensions:
                 nxt[name] = scd.type4_history(dim, self.table("scd_type4_current"), classified, day, batch, spec)
             elif name == "scd_type6":
                 nxt[name] = scd.type6(dim, classified, day, spec, opened_keys=opened_keys)
+        written: dict[str, str] = {}
         for name, df in nxt.items():
-            self.wh.overwrite(df.select(*SCHEMAS[name].fieldNames()), name)
+            if name == "scd_type4_current" and "scd_type1" in written:
+                # Same rows as type 1; version folders never change, so both tables share one.
+                self.wh.register(name, written["scd_type1"])
+                continue
+            path = self.wh.new_version_path(name)
+            df.select(*SCHEMAS[name].fieldNames()).write.mode("errorifexists").parquet(path)
+            self.wh.register(name, path)
+            written[name] = path
         classified.unpersist()
 
     def run(self, snapshots: DataFrame) -> dict[str, DataFrame]:
