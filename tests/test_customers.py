@@ -100,3 +100,19 @@ def test_change_dated_before_current_start_is_rejected(spark):
     d = _dims(spark, snaps.where("BatchID <= 2"), ["scd_type2"])
     with pytest.raises((PySparkException, Py4JJavaError)):
         d.apply(snaps.where("BatchID = 3"), 3, "2024-02-01")
+
+
+def test_restart_after_a_half_written_snapshot(spark):
+    from tidewater.sources.warehouse import Warehouse
+
+    snaps = _snapshots(spark)
+    whole = _dims(spark, snaps)
+    wh = Warehouse.fresh(spark, "t_scd_restart")
+    d = cu.CustomerDimensions(wh)
+    d.run(snaps.where("BatchID <= 2"))
+    # A stop inside snapshot 3: one table already rewritten, nothing recorded for the snapshot.
+    wh.overwrite(d.table("scd_type2").where("IsCurrent = 0"), "scd_type2")
+    again = cu.CustomerDimensions(wh)
+    again.run(snaps)
+    for n in cu.ALL_TABLES:
+        assert sorted(map(tuple, again.table(n).collect())) == sorted(map(tuple, whole.table(n).collect())), n

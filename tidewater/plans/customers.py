@@ -6,6 +6,12 @@ each table in the warehouse after every snapshot so the next snapshot's plan
 starts from stored state instead of a growing lineage.  Snapshots are few
 (one per extract), so the loop is over extracts, never over rows; each
 iteration is one change-classification join plus key numbering.
+
+A snapshot ledger records, after all tables of a snapshot are written, the
+version folder of every table.  A run that stops halfway through a snapshot
+restarts by pointing every table back at the last recorded versions and
+applying the unrecorded snapshots, so no table is ever one snapshot ahead of
+the others.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators import scd
 from tidewater.sources.tables import read_source
-from tidewater.sources.warehouse import Warehouse
+from tidewater.sources.warehouse import Warehouse, path_exists
 
 SPEC = scd.ScdSpec()
 
@@ -49,6 +55,13 @@ SCHEMAS = {
     "scd_type6": T.StructType(_KEYS + _TRACKED + _VERSION + [T.StructField("PreviousCity", T.StringType())]),
 }
 ALL_TABLES = list(SCHEMAS)
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("BatchID", T.IntegerType()),
+        T.StructField("TableName", T.StringType()),
+        T.StructField("Path", T.StringType()),
+    ]
+)
 
 
 class CustomerDimensions:
@@ -68,6 +81,7 @@ class CustomerDimensions:
         if kept <= {"scd_type0"}:
             kept.add("scd_type1")
         self._kept = sorted(kept, key=ALL_TABLES.index)
+        self.ledger_path = f"{warehouse.root}/_snapshot_ledger"
 
     def _current_values(self) -> DataFrame:
         for name in ("scd_type1", "scd_type4_current", "scd_type3"):
@@ -81,6 +95,24 @@ class CustomerDimensions:
             return self.wh.table(name)
         return self.spark.createDataFrame([], SCHEMAS[name])
 
+    def ledger(self) -> DataFrame:
+        if path_exists(self.spark, self.ledger_path):
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        return self.spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def restore(self) -> list[int]:
+        """Point every kept table at its last recorded version; returns the recorded snapshots."""
+        # One row per table per snapshot: metadata, not data.
+        by_batch: dict[int, dict[str, str]] = {}
+        for r in self.ledger().collect():
+            by_batch.setdefault(r["BatchID"], {})[r["TableName"]] = r["Path"]
+        # A snapshot counts as applied once every kept table recorded it.
+        done = sorted(b for b, tables in by_batch.items() if set(self._kept) <= set(tables))
+        if done:
+            for name in self._kept:
+                self.wh.register(name, by_batch[done[-1]][name])
+        return done
+
     def apply(self, snapshot: DataFrame, batch_id: int, snapshot_date) -> None:
         """Apply one snapshot (rows of one batch, copies allowed) to every kept table."""
         spec = self.spec
@@ -124,12 +156,21 @@ class CustomerDimensions:
             self.wh.register(name, path)
             written[name] = path
         classified.unpersist()
+        if "scd_type4_current" in nxt:
+            written["scd_type4_current"] = written.get("scd_type1", written.get("scd_type4_current"))
+        record = self.spark.createDataFrame(
+            [(int(batch_id), name, path) for name, path in written.items()], LEDGER_SCHEMA
+        )
+        record.coalesce(1).write.mode("append").parquet(self.ledger_path)
 
     def run(self, snapshots: DataFrame) -> dict[str, DataFrame]:
         """Apply every snapshot in BatchID order; returns the stored tables."""
         # One row per snapshot: the extract list is metadata, not data.
         batches = snapshots.groupBy("BatchID").agg(F.min("SourceEffectiveDate").alias("d")).orderBy("BatchID").collect()
+        done = set(self.restore())
         for b in batches:
+            if b["BatchID"] in done:
+                continue
             self.apply(snapshots.where(F.col("BatchID") == b["BatchID"]), b["BatchID"], b["d"])
         return {name: self.table(name) for name in self.tables}
 
