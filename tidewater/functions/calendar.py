@@ -46,4 +46,5 @@ def sunday_week_number(d: str | Column) -> Column:
 
 
 def is_weekend(d: str | Column) -> Column:
+    """True on Saturday and Sunday."""
     return F.dayofweek(_col(d)).isin(1, 7)

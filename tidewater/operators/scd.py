@@ -200,11 +200,13 @@ def versioned(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec
 
 def type2(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec,
           opened_keys: DataFrame | None = None) -> DataFrame:
+    """Type 2: close changed current versions the day before the snapshot and open new ones."""
     return versioned(dim, classified, snapshot_date, spec, opened_keys=opened_keys)
 
 
 def type6(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec: ScdSpec,
           previous: str = "PreviousCity", opened_keys: DataFrame | None = None) -> DataFrame:
+    """Type 6: as type 2, each version opened by a change also carrying the replaced version's city."""
     return versioned(dim, classified, snapshot_date, spec, previous, opened_keys)
 
 

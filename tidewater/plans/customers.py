@@ -181,48 +181,59 @@ class CustomerDimensions:
 
 
 def build(spark: SparkSession, tables_dir: str, tables: Sequence[str]) -> CustomerDimensions:
+    """Apply every customer snapshot to the chosen SCD tables in a fresh warehouse."""
     dims = CustomerDimensions(Warehouse.fresh(spark, "customers_scd"), tables)
     dims.run(read_source(spark, tables_dir, "customer_snapshot"))
     return dims
 
 
 def scd_type0(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 0 customer dimension after all snapshots: original name, city and tier, never changed."""
     return build(spark, tables_dir, ["scd_type0"]).table("scd_type0")
 
 
 def scd_type1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 1 customer dimension after all snapshots: latest values overwritten in place."""
     return build(spark, tables_dir, ["scd_type1"]).table("scd_type1")
 
 
 def scd_type2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 customer dimension after all snapshots: every dated version, one current per customer."""
     return build(spark, tables_dir, ["scd_type2"]).table("scd_type2")
 
 
 def scd_type3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 3 customer dimension after all snapshots: latest values plus the previous city."""
     return build(spark, tables_dir, ["scd_type3"]).table("scd_type3")
 
 
 def scd_type4_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 4 current-state table after all snapshots (overwritten in place, as type 1)."""
     return build(spark, tables_dir, ["scd_type4_current", "scd_type4_history"]).table("scd_type4_current")
 
 
 def scd_type4_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 4 history table after all snapshots: before-images of every change."""
     return build(spark, tables_dir, ["scd_type4_current", "scd_type4_history"]).table("scd_type4_history")
 
 
 def scd_type6(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 6 customer dimension after all snapshots: type 2 versions carrying the replaced city."""
     return build(spark, tables_dir, ["scd_type6"]).table("scd_type6")
 
 
 def scd_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every customer from the type 2 dimension."""
     return scd.current_rows(scd_type2(spark, tables_dir))
 
 
 def job_scd_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain all seven SCD tables over every snapshot and report their final row counts."""
     return build(spark, tables_dir, ALL_TABLES).row_counts()
 
 
 def snapshot_change_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot, customers new, changed, unchanged or absent against the state before it."""
     return scd.change_classes_by_snapshot(read_source(spark, tables_dir, "customer_snapshot"), SPEC)
 
 
@@ -248,6 +259,7 @@ def as_of_lookup(orders: DataFrame, versions: DataFrame, spec: scd.ScdSpec = SPE
 
 
 def scd_as_of_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with the type 2 customer version valid on its order date."""
     versions = scd_type2(spark, tables_dir)
     return as_of_lookup(read_source(spark, tables_dir, "order_header"), versions)
 

@@ -34,6 +34,7 @@ def rule_trend(stage: DataFrame) -> DataFrame:
 
 
 def stage_rule_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows and per-rule failures by source system and load week."""
     return rule_trend(read_source(spark, tables_dir, "retail_stage"))
 
 
@@ -87,6 +88,7 @@ def month_end_counts(versions: DataFrame) -> DataFrame:
 
 
 def scd_month_end_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per city and tier as of each month end, from the type 2 versions."""
     return month_end_counts(customers.scd_type2(spark, tables_dir))
 
 

@@ -52,6 +52,7 @@ def _final(curated: DataFrame | None, spark: SparkSession) -> DataFrame:
 
 
 def job_batch_elt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated table after loading every staged batch in order from scratch."""
     return _final(batch_load(spark, tables_dir).curated(), spark)
 
 
@@ -76,10 +77,12 @@ def batch_elt_resume(spark: SparkSession, tables_dir: str, batches_per_pass: int
 
 
 def batch_merge_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: rows received and rejected, keys inserted and updated by the upsert."""
     return batch_load(spark, tables_dir).metrics()
 
 
 def gold_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily sales summary refreshed from curated, read through its published view."""
     load = batch_load(spark, tables_dir)
     if not load.wh.exists(load.view):
         return retail.daily_summary(retail.empty_curated(spark))
@@ -129,6 +132,7 @@ def change_log(valid_rows: DataFrame) -> DataFrame:
 
 
 def curated_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key and later valid batch, the curated columns that batch changed."""
     labeled = retail.label_stage(_stage(spark, tables_dir))
     return change_log(retail.curated_rows(quality.keep_valid(labeled)))
 
@@ -155,6 +159,7 @@ def jsonl_medallion(spark: SparkSession, stage: DataFrame, wh: Warehouse,
 
 
 def job_jsonl_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold daily summary after the JSON Lines bronze, silver and error layers."""
     out = jsonl_medallion(spark, _stage(spark, tables_dir), Warehouse.fresh(spark, "jsonl"))
     return out["gold"]
 
@@ -213,6 +218,7 @@ def json_warehouse(spark: SparkSession, stage: DataFrame, wh: Warehouse,
 
 
 def job_json_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated table after the JSON array load with its nine-column partial merge."""
     out = json_warehouse(spark, _stage(spark, tables_dir), Warehouse.fresh(spark, "json_wh"))
     return out["curated"].select(*retail.CURATED_COLUMNS)
 
@@ -246,6 +252,7 @@ def category_sales(silver: DataFrame) -> DataFrame:
 
 
 def csv_medallion(spark: SparkSession, stage: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
+    """Land CSV, keep bronze, type silver with a sales amount, publish sales per category."""
     landing = f"{wh.root}/landing_csv"
     lines = stage.select(
         "OrderID", "OrderDate", "CustomerName", "ProductName", F.col("CategoryName").alias("Category"),
@@ -260,6 +267,7 @@ def csv_medallion(spark: SparkSession, stage: DataFrame, wh: Warehouse) -> dict[
 
 
 def job_csv_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per category from the CSV bronze and silver layers."""
     return csv_medallion(spark, _stage(spark, tables_dir), Warehouse.fresh(spark, "csv"))["gold"]
 
 
@@ -293,6 +301,7 @@ def text_stage_facts(stage: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def category_units(facts: DataFrame, product: DataFrame, category: DataFrame) -> DataFrame:
+    """Fact rows, units and net revenue per product category (unknown products drop out)."""
     joined = facts.join(product.select("ProductID", "CategoryID"), "ProductID").join(
         category.select("CategoryID", "CategoryName"), "CategoryID"
     )
@@ -304,6 +313,7 @@ def category_units(facts: DataFrame, product: DataFrame, category: DataFrame) ->
 
 
 def sales_detail(facts: DataFrame, shopper: DataFrame, product: DataFrame, category: DataFrame) -> DataFrame:
+    """Facts with customer name and tier and product name and category, by order date."""
     products = product.select("ProductID", "ProductName", "CategoryID").join(
         category.select("CategoryID", "CategoryName"), "CategoryID"
     )
@@ -318,6 +328,7 @@ def sales_detail(facts: DataFrame, shopper: DataFrame, product: DataFrame, categ
 
 
 def text_stage_load(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
+    """Split the text-dated stage into errors and keyed facts; write both and the category report."""
     s = read_sources(spark, tables_dir, "retail_stage", "shopper", "product", "product_category")
     errors, facts = text_stage_facts(s["retail_stage"])
     errors = wh.overwrite(errors, "stage_errors")
@@ -328,16 +339,19 @@ def text_stage_load(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict
 
 
 def job_text_stage_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed sales facts of the text-dated stage."""
     return text_stage_load(spark, tables_dir, Warehouse.fresh(spark, "text_stage"))["facts"]
 
 
 def rpt_category_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and net revenue per category over the text-dated stage's facts."""
     s = read_sources(spark, tables_dir, "retail_stage", "product", "product_category")
     _, valid = text_stage_split(s["retail_stage"])
     return category_units(valid, s["product"], s["product_category"])
 
 
 def rpt_sales_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text-dated stage's facts listed with customer and product attributes."""
     s = read_sources(spark, tables_dir, "retail_stage", "shopper", "product", "product_category")
     _, facts = text_stage_facts(s["retail_stage"])
     return sales_detail(facts, s["shopper"], s["product"], s["product_category"])

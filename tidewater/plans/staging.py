@@ -31,6 +31,7 @@ def label_stage_rows(stage: DataFrame) -> DataFrame:
 
 
 def dq_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged row's identity with its first failing rule, or Valid."""
     labeled = label_stage_rows(_stage(spark, tables_dir))
     return labeled.select("BatchID", "OrderID", "OrderLineID", "ValidationStatus")
 
@@ -50,18 +51,22 @@ def dq_quarantine(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_
 
 
 def dq_keep_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows that break no rule, all 16 columns unchanged."""
     return quality.keep_valid(label_stage_rows(_stage(spark, tables_dir))).select(*STAGE_COLUMNS)
 
 
 def dq_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch, total rows and rows failing each rule on its own."""
     return quality.violation_counts(_stage(spark, tables_dir), quality.retail_line_rules(), by=["BatchID"])
 
 
 def dq_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business keys held by two or more staged rows, with their row count."""
     return quality.duplicate_keys(_stage(spark, tables_dir), KEY)
 
 
 def sales_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross, discount and net amounts of every staged line, each rounded on its own."""
     measured = with_sales_measures(_stage(spark, tables_dir))
     return measured.select("BatchID", "OrderID", "OrderLineID", "GrossSalesAmount", "DiscountAmount",
                            "NetSalesAmount")
@@ -74,18 +79,22 @@ def assign_line_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the twelve source tables in one result."""
     return profile.table_counts(read_sources(spark, tables_dir, *SOURCE_TABLES))
 
 
 def profile_value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows per source system value as sent."""
     return profile.value_distribution(_stage(spark, tables_dir), "SourceSystem")
 
 
 def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total rows and NULL count of every stage column in one pass."""
     return profile.null_counts(_stage(spark, tables_dir), STAGE_COLUMNS)
 
 
 def profile_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows per batch and source system."""
     return profile.group_counts(_stage(spark, tables_dir), ["BatchID", "SourceSystem"], "StageRowCount")
 
 

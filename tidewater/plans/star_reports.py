@@ -228,6 +228,7 @@ def _fact_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rpt_category_state_3nf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and profit per category and store state from the normalized tables."""
     s = read_sources(spark, tables_dir, "order_line", "order_header", "product", "product_category",
                      "retail_store", "city")
     return category_state_3nf(s["order_line"], s["order_header"], s["product"], s["product_category"],
@@ -235,6 +236,7 @@ def rpt_category_state_3nf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rpt_category_state_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and profit per category and store state from the star."""
     s = read_sources(spark, tables_dir, *_STAR_SOURCES)
     fact = star.fact_lines(s["order_line"], s["order_header"], s["product"])
     return category_state_star(
@@ -246,16 +248,19 @@ def rpt_category_state_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_3nf_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows on which the normalized and star answers disagree (empty when the star is right)."""
     return reconcile(rpt_category_state_3nf(spark, tables_dir), rpt_category_state_star(spark, tables_dir))
 
 
 def rpt_monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units, gross, net, profit and margin per calendar year and month."""
     s = read_sources(spark, tables_dir, "order_line", "order_header", "product")
     fact = star.fact_lines(s["order_line"], s["order_header"], s["product"])
     return monthly_profit(fact, star.dim_date(s["order_header"]))
 
 
 def rpt_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-selling products by net revenue."""
     s = read_sources(spark, tables_dir, "order_line", "order_header", "product", "product_category",
                      "product_supplier")
     fact = star.fact_lines(s["order_line"], s["order_header"], s["product"])
@@ -263,24 +268,28 @@ def rpt_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rpt_store_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, net revenue and revenue per square foot per store location, type and size."""
     s = read_sources(spark, tables_dir, "order_line", "order_header", "product", "retail_store", "city")
     fact = star.fact_lines(s["order_line"], s["order_header"], s["product"])
     return store_productivity(fact, star.dim_store(s["retail_store"], s["city"]))
 
 
 def rpt_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, orders and revenue per loyalty tier and age group."""
     s = read_sources(spark, tables_dir, "order_line", "order_header", "product", "shopper", "city")
     fact = star.fact_lines(s["order_line"], s["order_header"], s["product"])
     return loyalty(fact, star.dim_customer(s["shopper"], s["city"]))
 
 
 def rpt_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, discount, net, profit and margin per promotion, no promotion as one row."""
     s = read_sources(spark, tables_dir, "order_line", "order_header", "product", "promotion")
     fact = star.fact_lines(s["order_line"], s["order_header"], s["product"])
     return promotions(fact, star.dim_promotion(s["promotion"]))
 
 
 def rpt_quarterly_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net, profit and units per year, quarter, category, department and store state."""
     s = read_sources(spark, tables_dir, *_STAR_SOURCES)
     fact = star.fact_lines(s["order_line"], s["order_header"], s["product"])
     dims = star.star_schema(s)
@@ -289,6 +298,7 @@ def rpt_quarterly_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_net_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line net per category."""
     s = read_sources(spark, tables_dir, "order_line", "order_header", "product", "product_category",
                      "product_supplier")
     fact = star.fact_lines(s["order_line"], s["order_header"], s["product"])
@@ -313,34 +323,41 @@ def build_star(sources: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFr
 
 
 def job_star_build(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the five dimensions and the fact in a warehouse; returns the stored fact."""
     wh = warehouse or Warehouse.fresh(spark, "star")
     return build_star(read_sources(spark, tables_dir, *_STAR_SOURCES), wh)["fact_sales"]
 
 
 def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order-line sales fact keyed 1..n in order-line order."""
     return _fact_only(spark, tables_dir)
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar dimension over every order date."""
     return star.dim_date(read_source(spark, tables_dir, "order_header"))
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension with category, supplier, list price and margin."""
     s = read_sources(spark, tables_dir, "product", "product_category", "product_supplier")
     return star.dim_product(s["product"], s["product_category"], s["product_supplier"])
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension with city, full name and age group."""
     s = read_sources(spark, tables_dir, "shopper", "city")
     return star.dim_customer(s["shopper"], s["city"])
 
 
 def dim_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store dimension with city and size category."""
     s = read_sources(spark, tables_dir, "retail_store", "city")
     return star.dim_store(s["retail_store"], s["city"])
 
 
 def dim_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The promotion dimension with duration and discount tier."""
     return star.dim_promotion(read_source(spark, tables_dir, "promotion"))
 
 

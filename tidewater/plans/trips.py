@@ -40,6 +40,7 @@ def trip_stage(trips: DataFrame) -> DataFrame:
 
 
 def label_trips(stage: DataFrame) -> DataFrame:
+    """Every staged trip with its first failing trip rule, or Valid."""
     return quality.label_rows(stage, quality.trip_rules())
 
 
@@ -78,6 +79,7 @@ def trip_summary(clean: DataFrame) -> DataFrame:
 
 
 def control_totals(summary: DataFrame) -> DataFrame:
+    """Summary rows, trips represented and revenue of a trip summary."""
     return summary.agg(
         F.count(F.lit(1)).alias("SummaryRows"),
         F.sum("TotalTrips").cast("bigint").alias("TripsRepresented"),
@@ -117,14 +119,17 @@ def trip_olap(spark: SparkSession, trips: DataFrame, wh: Warehouse) -> dict[str,
 
 
 def job_trip_olap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip summary after staging, checking, cleaning and merging."""
     return trip_olap(spark, _trips(spark, tables_dir), Warehouse.fresh(spark, "trips"))["summary"]
 
 
 def audit_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the source, stage, clean and summary trip layers."""
     return layer_counts(_trips(spark, tables_dir))
 
 
 def audit_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Control totals of the trip summary, to reconcile with the clean layer."""
     return control_totals(trip_summary(trip_clean(trip_stage(_trips(spark, tables_dir)))))
 
 
@@ -145,11 +150,13 @@ def top_cities(summary: DataFrame, city: DataFrame, n: int = 20) -> DataFrame:
 
 
 def rpt_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 pickup cities with the highest revenue."""
     summary = trip_summary(trip_clean(trip_stage(_trips(spark, tables_dir))))
     return top_cities(summary, read_source(spark, tables_dir, "city"))
 
 
 def trip_validation_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged trip with its first failing rule, or Valid."""
     return label_trips(trip_stage(_trips(spark, tables_dir))).select(
         "MedallionID", "DateID", "PickupTimeID", "PickupGeographyID", "PassengerCount", "TotalAmount",
         "TripDistanceMiles", "ValidationStatus",
@@ -170,6 +177,7 @@ def _hour(c: str = "PickupTimeID"):
 
 
 def trip_hourly_revenue_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup hours ranked densely by fare plus tip revenue."""
     conv = converted(_trips(spark, tables_dir)).where(F.col("PickupTimeID").isNotNull())
     hourly = conv.groupBy(_hour().alias("HourlyBucket")).agg(
         F.sum(F.col("FareAmount") + F.col("TipAmount")).cast(AMOUNT).alias("TotalRevenue")
@@ -180,6 +188,7 @@ def trip_hourly_revenue_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_weekday_hour_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip counts by weekday flag and hour, by weekday flag, and overall."""
     trips = _trips(spark, tables_dir).where(F.col("PickupTimeID").isNotNull() & F.col("DateID").isNotNull())
     dated = trips.select(
         F.dayofweek(date_from_key("DateID")).between(2, 6).alias("IsWeekday"), _hour().alias("HourlyBucket")
@@ -189,6 +198,7 @@ def trip_weekday_hour_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_daily_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare per calendar day and its running total."""
     conv = converted(_trips(spark, tables_dir)).where(F.col("DateID").isNotNull())
     daily = conv.groupBy(date_from_key("DateID").alias("CalendarDate")).agg(
         F.sum("FareAmount").cast(AMOUNT).alias("DailyFare")
@@ -199,10 +209,12 @@ def trip_daily_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_passenger_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per passenger count."""
     return profile.value_distribution(_trips(spark, tables_dir), "PassengerCount", count="TripCount")
 
 
 def trip_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with a missing fare or distance, and all trips, in one pass."""
     t = _trips(spark, tables_dir)
     return t.agg(
         F.count_if(F.col("FareAmount").isNull()).alias("NullFareAmountRows"),
@@ -217,6 +229,7 @@ def trip_preview(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFram
 
 
 def trip_calendar_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with calendar date, pickup hour and minute, passengers, distance and fare."""
     conv = converted(_trips(spark, tables_dir)).where(F.col("DateID").isNotNull() & F.col("PickupTimeID").isNotNull())
     return conv.select(
         date_from_key("DateID").alias("Date"),

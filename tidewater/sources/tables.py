@@ -17,4 +17,5 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several source tables by name."""
     return {n: read_source(spark, tables_dir, n) for n in names}

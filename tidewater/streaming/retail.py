@@ -183,10 +183,12 @@ def _run(spark: SparkSession, tables_dir: str, keep_summary: bool) -> StreamingU
 
 
 def stream_retail_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated table kept by streaming every staged batch through the upsert."""
     curated = _run(spark, tables_dir, keep_summary=False).curated()
     return (curated if curated is not None else retail.empty_curated(spark)).select(*retail.CURATED_COLUMNS)
 
 
 def stream_gold_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary kept current by the stream, touched groups only."""
     summary = _run(spark, tables_dir, keep_summary=True).summary()
     return summary if summary is not None else retail.daily_summary(retail.empty_curated(spark))

@@ -80,6 +80,7 @@ def land_trips(trip: DataFrame, path: str, files: int = 8) -> None:
 
 
 def stream_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip summary kept by a stateful streaming aggregation."""
     wh = Warehouse.fresh(spark, "stream_trips")
     landing = f"{wh.root}/landing_{uuid.uuid4().hex[:8]}"
     land_trips(read_source(spark, tables_dir, "trip"), landing)
