@@ -99,3 +99,76 @@ def test_two_snapshot_customer_dimensions(spark):
     assert set(history) == {1001, 1002} and str(history[1001].HistoryCapturedDate) == "2024-04-01"
     t6 = {r.CustomerKey: r.PreviousCity for r in dims.table("scd_type6").collect()}
     assert t6[4] == "New York" and t6[5] == "Los Angeles" and t6[6] is None and t6[1] is None
+
+
+def _line(batch, source, order, cust_id, cust, prod_id, prod, cat, store_id, store, qty, price, disc, day, load):
+    return (batch, source, order, 1, day, cust_id, cust, prod_id, prod, cat, store_id, store, qty, price, disc, load)
+
+
+ARRAY_BATCH = [
+    _line(7001, "WEB", 3001, 201, "James Wilson", 601, "Wireless Headphones", "Electronics", 10, "NYC Flagship", 2, "89.99", "0.00", "2024-02-01", "2024-02-02"),
+    _line(7001, "APP", 3002, 202, "Sophia Martinez", 602, "Smart Watch", "Electronics", 20, "LA Megastore", 1, "249.99", "10.00", "2024-02-03", "2024-02-04"),
+    _line(7001, "POS", 3003, 203, "Invalid Quantity Example", 603, "Bluetooth Speaker", "Electronics", 30, "Chicago Downtown", -1, "59.99", "0.00", "2024-02-04", "2024-02-05"),
+]
+LINES_BATCHES = [
+    _line(8001, "WEB", 4001, 301, "James Wilson", 701, "Wireless Headphones", "Electronics", 10, "NYC Flagship", 2, "89.99", "0.00", "2024-03-01", "2024-03-02"),
+    _line(8001, "APP", 4002, 302, "Sophia Martinez", 702, "Smart Watch", "Electronics", 20, "LA Megastore", 1, "249.99", "10.00", "2024-03-02", "2024-03-03"),
+    _line(8001, "POS", 4003, 303, "Ethan Brown", 704, "Running Jacket", "Clothing", 30, "Chicago Downtown", 2, "79.99", "5.00", "2024-03-03", "2024-03-04"),
+    _line(8001, "WEB", 4004, 304, "Invalid Quantity Example", 703, "Bluetooth Speaker", "Electronics", 10, "NYC Flagship", -1, "59.99", "0.00", "2024-03-04", "2024-03-05"),
+    _line(8001, "APP", 4005, 305, "Invalid Discount Example", 705, "Casual Jeans", "Clothing", 40, "Houston Mall", 1, "49.99", "120.00", "2024-03-05", "2024-03-06"),
+    _line(8002, "APP", 4002, 302, "Sophia Martinez", 702, "Smart Watch", "Electronics", 20, "LA Megastore", 2, "249.99", "10.00", "2024-03-02", "2024-03-10"),
+    _line(8002, "POS", 4006, 306, "New Customer", 706, "Running Shoes", "Sports", 50, "Miami Beach", 1, "99.99", "0.00", "2024-03-10", "2024-03-11"),
+]
+
+
+def test_json_array_load(spark):
+    from tidewater.plans.retail_jobs import json_warehouse
+
+    out = json_warehouse(spark, _stage(spark, ARRAY_BATCH), Warehouse.fresh(spark, "t_json_array"))
+    assert out["typed"].count() == 3
+    assert [(r.OrderID, r.ErrorReason) for r in out["errors"].collect()] == [(3003, "Invalid Quantity")]
+    assert sorted(str(r.NetSalesAmount) for r in out["curated"].collect()) == ["179.98", "224.99"]
+    assert out["gold"].count() == 2 and out["view"].count() == 2
+
+
+def test_json_array_files_written_by_hand(spark, tmp_path):
+    from tidewater.plans.retail import STAGE_SCHEMA
+    from tidewater.sources.files import read_json_arrays
+
+    # A pretty-printed array file of two made-up order lines.
+    (tmp_path / "batch.json").write_text(
+        '[\n  {"BatchID": 7001, "OrderID": 3001, "OrderLineID": 1, "Quantity": 2, "UnitPrice": 89.99,\n'
+        '   "OrderDate": "2024-02-01"},\n  {"BatchID": 7001, "OrderID": 3002, "OrderLineID": 1,\n'
+        '   "Quantity": 1, "UnitPrice": 249.99, "DiscountPct": 10.00}\n]\n'
+    )
+    rows = read_json_arrays(spark, str(tmp_path), STAGE_SCHEMA).orderBy("OrderID").collect()
+    assert [(r.OrderID, str(r.UnitPrice), r.DiscountPct) for r in rows] == [(3001, "89.99", None), (3002, "249.99", Decimal("10.00"))]
+
+
+def test_json_lines_medallion(spark):
+    from tidewater.plans.retail_jobs import jsonl_medallion
+
+    out = jsonl_medallion(spark, _stage(spark, LINES_BATCHES), Warehouse.fresh(spark, "t_jsonl"))
+    counts = {r.TableName: r.RowCount for r in out["counts"].collect()}
+    assert counts == {"bronze": 7, "silver": 4, "errors": 2, "gold": 4}
+    net = {r.CategoryName: r.n for r in out["gold"].groupBy("CategoryName").agg(F.sum("NetRevenue").alias("n")).collect()}
+    assert {k: str(v) for k, v in net.items()} == {"Electronics": "629.96", "Clothing": "151.98", "Sports": "99.99"}
+
+
+def test_csv_medallion(spark):
+    from tidewater.plans.retail_jobs import csv_medallion
+
+    rows = [
+        (1001, "2024-06-01", "James Wilson", "Wireless Headphones", "Electronics", 2, "89.99"),
+        (1002, "2024-06-02", "Sophia Martinez", "Smart Watch", "Electronics", 1, "249.99"),
+        (1003, "2024-06-03", "Ethan Brown", "Running Jacket", "Clothing", 2, "79.99"),
+        (1004, "2024-06-04", "Olivia Davis", "Yoga Mat", "Sports", 3, "29.99"),
+    ]
+    df = spark.createDataFrame(
+        [(*r[:6], Decimal(r[6])) for r in rows],
+        "OrderID long, OrderDate string, CustomerName string, ProductName string, CategoryName string, "
+        "Quantity int, UnitPrice decimal(10,2)",
+    )
+    out = csv_medallion(spark, df, Warehouse.fresh(spark, "t_csv"))
+    gold = {r.Category: (r.TotalOrders, r.TotalUnits, str(r.TotalSales)) for r in out["gold"].collect()}
+    assert gold == {"Electronics": (2, 3, "429.97"), "Clothing": (1, 2, "159.98"), "Sports": (1, 3, "89.97")}
