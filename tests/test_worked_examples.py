@@ -172,3 +172,28 @@ def test_csv_medallion(spark):
     out = csv_medallion(spark, df, Warehouse.fresh(spark, "t_csv"))
     gold = {r.Category: (r.TotalOrders, r.TotalUnits, str(r.TotalSales)) for r in out["gold"].collect()}
     assert gold == {"Electronics": (2, 3, "429.97"), "Clothing": (1, 2, "159.98"), "Sports": (1, 3, "89.97")}
+
+
+def test_text_dated_stage_to_facts(spark):
+    from tidewater.plans.retail_jobs import category_units, text_stage_facts
+
+    stage = spark.createDataFrame(
+        [
+            (9001, 5001, 1, "2024-04-01", 1, 101, 2, Decimal("89.99"), Decimal("0.00")),
+            (9001, 5002, 1, "2024-04-02", 2, 102, 1, Decimal("249.99"), Decimal("10.00")),
+            (9001, 5003, 1, "2024-04-03", 3, 103, -1, Decimal("79.99"), Decimal("5.00")),
+        ],
+        "BatchID int, OrderID long, OrderLineID int, OrderDate string, CustomerID long, ProductID int, "
+        "Quantity int, UnitPrice decimal(10,2), DiscountPct decimal(5,2)",
+    )
+    product = spark.createDataFrame(
+        [(101, "Wireless Headphones", 1), (102, "Smart Watch", 1), (103, "Running Jacket", 2)],
+        "ProductID int, ProductName string, CategoryID int",
+    )
+    category = spark.createDataFrame([(1, "Electronics"), (2, "Clothing")], "CategoryID int, CategoryName string")
+    errors, facts = text_stage_facts(stage)
+    assert [(r.OrderID, r.ErrorReason) for r in errors.collect()] == [(5003, "Invalid Quantity")]
+    assert sorted((r.SalesKey, str(r.NetSalesAmount), str(r.OrderDate)) for r in facts.collect()) == [
+        (1, "179.98", "2024-04-01"), (2, "224.99", "2024-04-02")]
+    report = [tuple(map(str, r)) for r in category_units(facts, product, category).collect()]
+    assert report == [("Electronics", "2", "3", "404.97")]
