@@ -53,7 +53,14 @@ class StreamingTripSummary:
             merged = fresh
         self.wh.overwrite(merged, "trip_group_totals")
 
-    def run(self, source_path: str, files_per_batch: int = 2) -> None:
+    def run(self, source_path: str, files_per_batch: int = 2, state_partitions: int = 16) -> None:
+        """Process every landed file not yet processed, then stop (restartable).
+
+        ``state_partitions`` is the number of state-store partitions of the
+        running totals.  Spark fixes it in the checkpoint when the query first
+        starts, so it is chosen here for the group count (dates times pickup
+        zones), not inherited from whatever the session's shuffle setting is.
+        """
         feed = (
             self.spark.readStream.schema(TRIP_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -61,13 +68,20 @@ class StreamingTripSummary:
         )
         clean = trips.trip_clean(trips.trip_stage(feed))
         totals = trips.group_totals(clean).withColumn("TotalRevenue", F.col("TotalRevenue").cast("decimal(28,2)"))
-        query = (
-            totals.writeStream.outputMode("update")
-            .foreachBatch(self._merge)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        # The stream runs on its own copy of the session taken at start, so the
+        # setting only needs to hold while the query starts.
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            query = (
+                totals.writeStream.outputMode("update")
+                .foreachBatch(self._merge)
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(availableNow=True)
+                .start()
+            )
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
         query.awaitTermination()
 
     def summary(self) -> DataFrame:
