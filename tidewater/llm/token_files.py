@@ -18,7 +18,6 @@ read without unpacking what lies before it.  Numbers are little-endian.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -152,7 +151,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` and ``ids`` per document; ``start`` counts all ids before it."""
+    """``doc_id``, ``start`` and ``ids`` per document.
+
+    ``start`` counts all ids before the document; ``ids`` are little-endian 32-bit numbers.
+    """
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +166,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     pa.array(np.full(len(ends) - 1, shard.as_py(), dtype=np.int32)),
                     doc_ids.values,
                     pa.array(first.as_py() + ends[:-1], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32))),
+                    pa.Array.from_buffers(
+                        pa.binary(), len(ends) - 1, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+                    ),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "place", "ids"])
 
@@ -173,22 +177,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     # One row per task that wrote files.
     shards = files.groupBy("shard").agg(F.sum(count).alias("n")).select("shard", F.coalesce(before, F.lit(0)).alias("before"))
-    found = files.mapInArrow(documents, "shard int, doc_id long, place long, ids array<int>")
+    found = files.mapInArrow(documents, "shard int, doc_id long, place long, ids binary")
     return found.join(F.broadcast(shards), "shard").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "ids")
 
 
 def token_file_digests(tokens: DataFrame) -> DataFrame:
-    """Token count and CRC-32 of the little-endian 32-bit ids for each document."""
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            ids, ends = lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_numpy()
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            columns = [*batch.columns[:2], pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return tokens.mapInArrow(digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    """Token count and CRC-32 of the ids for each document."""
+    count = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return tokens.select("doc_id", "start", count, F.crc32("ids").alias("ids_crc32"))
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

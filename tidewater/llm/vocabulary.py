@@ -2,14 +2,16 @@
 
 Encoding repeats itself: most words of a text have been encoded before.  A
 text is therefore cut where its tokenizer always cuts, whatever stands around:
-before the white space that follows a word, and between a letter and a
-punctuation mark.  Each distinct piece is encoded once by the library and
-remembered, and a text's ids are its pieces' ids in order.
+before the white space that follows a word.  Each distinct piece is encoded
+once by the library and remembered, and a text's ids are its pieces' ids in
+order.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -17,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Remembered pieces per Python worker; beyond it the memory starts afresh.
-REMEMBERED = 400_000
-BATCH_CHARS = 4_000_000
+#: Remembered pieces per Python worker, about 100 MB; beyond it the memory starts afresh.
+REMEMBERED = 500_000
+BATCH_CHARS = 6_000_000
 # A control character marks the cuts; texts that hold it are encoded whole.
 _CUT = "\x1f"
 _BEFORE_SPACE = r"([^\s\x0B\x1C-\x1F\x85\p{Z}])([ \n])"
-_BEFORE_MARK = r"([A-Za-z])([.,;:!?])"
+_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str) -> str:
@@ -31,6 +33,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_letters() -> dict[int, int]:
+    """The character that byte-level vocabularies write for each byte.
+
+    Visible Latin-1 characters stand for themselves; the other bytes take the
+    characters from U+0100 on, in order.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: 0x100 + i for i, byte in enumerate(hidden)}
+
+
 class Vocabulary:
     """One tokenizer file with its remembered pieces."""
 
@@ -41,40 +54,57 @@ class Vocabulary:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # A vocabulary that lowers its input gives "The" and "the" the same ids.
-        self.lowers = self.encode_whole("A b") == self.encode_whole("a b")
-        self.pieces: dict[str, np.ndarray] = {}
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        self.space = chr(self.letters[0x20])
+        # A vocabulary that drops white space and lowers its input needs fewer pieces.
+        self.plain_words = self.encode_whole(" A\nb ") == self.encode_whole("a b")
+        self.pieces: dict[str, bytes] = {}
 
     def encode_whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _remember(self, pieces: list[str]) -> list[np.ndarray]:
-        if len(self.pieces) > REMEMBERED:
-            self.pieces = {}
-        new = [p for p in pieces if p not in self.pieces]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.pieces[piece] = np.array(found.ids, dtype=np.uint32)
-        return [self.pieces[p] for p in pieces]
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece.  A single word goes to the library's model directly."""
+        if piece[-1] in _MARKS and len(piece) > 1 and piece[-2].isalpha():
+            return self._known(piece[:-1]) + self._known(piece[-1])
+        word = piece
+        if not self.plain_words:
+            if piece[0] == "\n" and piece[1:2].isalpha():
+                return self._known("\n") + self._known(piece[1:])
+            word = piece[1:] if piece[0] == " " else piece
+        if not word.isalpha():
+            return array("I", self.encode_whole(piece)).tobytes()
+        if not word.isascii():
+            if self.plain_words and (word != word.lower() or not unicodedata.is_normalized("NFC", word)):
+                return array("I", self.encode_whole(piece)).tobytes()
+            word = word.encode().decode("latin-1").translate(self.letters)
+        if word is not piece and len(piece) > 0 and piece[0] == " ":
+            word = self.space + word
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+
+    def _known(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = self.pieces[piece] = self._piece(piece) if piece else b""
+        return ids
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self.lowers:
-            texts = pc.ascii_lower(texts)
-        cut = pc.replace_substring_regex(texts, _BEFORE_SPACE, rf"\1{_CUT}\2")
-        cut = pc.replace_substring_regex(cut, _BEFORE_MARK, rf"\1{_CUT}\2")
-        parts = pc.split_pattern(cut, _CUT)
+        if self.plain_words:
+            parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        else:
+            parts = pc.split_pattern(pc.replace_substring_regex(texts, _BEFORE_SPACE, rf"\1{_CUT}\2"), _CUT)
         words = parts.flatten().dictionary_encode()
-        ids = self._remember(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        pool = np.concatenate(ids) if ids else np.empty(0, np.uint32)
-        codes = words.indices.to_numpy()
-        counts = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        begins = (np.cumsum(sizes) - sizes)[codes]
-        where = np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])
-        offsets = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-        return pool[where], ends[offsets]
+        if len(self.pieces) > REMEMBERED:
+            self.pieces = {}
+        known, each = self.pieces.get, words.dictionary.to_pylist()
+        ids = [known(piece) or self._known(piece) for piece in each]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        pool = pa.array(np.frombuffer(b"".join(ids), dtype=np.uint32))
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pool)
+        found = lists.take(words.indices)
+        ends = found.offsets.to_numpy()
+        return found.values.to_numpy(), ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()].astype(np.int64)
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids start, with the end."""
@@ -83,7 +113,7 @@ class Vocabulary:
         ids, starts = self._encode(pa.array(plain, pa.large_string()))
         if not special:
             return ids, starts
-        parts = np.split(ids, starts[1:-1]) if len(texts) > 1 else [ids]
+        parts = np.split(ids, starts[1:-1])
         for i in special:
             parts[i] = np.array(self.encode_whole(texts[i]), dtype=np.uint32)
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
