@@ -5,14 +5,21 @@ least 0.8, sets of a and b elements differ in at most (a + b) / 9.  So the
 domain of all shingles is partitioned into more parts than that.  At least one
 part then holds exactly the same elements in both sets, and the hash of a
 part's elements is a signature that they share.  Sets are compared within bands
-of similar size, which fix the number of parts; a set near its band's upper
-end also takes part in the next band.
+of similar size, which fix the number of parts, and once more across each
+border between two bands.
+
+A part that only holds shingles of some widespread passage says little, and so
+does an empty one.  A set leaves such parts out as long as more others remain
+than elements can differ: one of those must then be equal in both sets.  What
+counts as widespread is estimated from a sample.  It decides how many
+candidates there are, never which links are found.
 
 Sharing a signature only makes two sets candidates.  Comparing all pairs behind
 a frequent signature would take quadratic work, so a first round compares each
-set with the signature's smallest one only.  Whatever that connects needs no
-further pairs.  A second round compares the pairs of a signature that are still
-in different components, which leaves no link unseen.
+set with one other only: of the smallest sets behind its signatures, the one it
+meets most often.  Whatever that connects needs no further pairs.  A second
+round compares the pairs of a signature that are still in different components,
+which leaves no link unseen.
 
 Documents with equal shingle sets are one node from the start.  Nodes, shingles
 and signatures are 64-bit hashes.
@@ -25,6 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +46,8 @@ BAND_GROWTH = 1.5625
 SKETCH_WORDS = 8
 #: Up to so many sets (8 bytes each) are looked up by sending their keys to every task.
 MAX_SENT_KEYS = 2_000_000
+#: A shingle is widespread if it stands in so many texts of a sample of one in SAMPLE_EVERY.
+SAMPLE_EVERY, SAMPLE_TEXTS, MAX_WIDESPREAD, BITMAP_BITS = 16, 3, 500_000, 1 << 25
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
     _EDGES.append(int(np.ceil(_EDGES[-1] * BAND_GROWTH)))
@@ -49,26 +59,37 @@ def most_differences(size_a, size_b):
     return (100 - SIMILAR) * (size_a + size_b) // (100 + SIMILAR)
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
-    """The signatures of one sorted set, for its own size band and perhaps the next."""
-    size = len(shingles)
+def comparisons(size: int) -> list[tuple[int, int]]:
+    """The comparisons a set takes part in, each with the differences to allow for."""
     band = int(np.searchsorted(_BANDS, size, "right")) - 1
-    bands = [band, band + 1] if size * 100 // SIMILAR >= _BANDS[band + 1] else [band]
+    largest = int(_BANDS[band + 1]) - 1
+    found = [(2 * band, most_differences(largest, largest))]
+    across = lambda below: most_differences(below, below * 100 // SIMILAR)
+    if size * 100 // SIMILAR > largest:
+        found.append((2 * band + 1, across(largest)))
+    if band and (int(_BANDS[band]) - 1) * 100 >= size * SIMILAR:
+        found.append((2 * band - 1, across(int(_BANDS[band]) - 1)))
+    return found
+
+
+def signatures(shingles: np.ndarray, widespread: np.ndarray) -> np.ndarray:
+    """The signatures of one sorted set; ``widespread`` is a bitmap of shingles."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(shingles))])
+    bit = shingles & np.uint64(len(widespread) * 8 - 1)
+    rare = (widespread[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 0
+    rare_sums = np.concatenate([[0], np.cumsum(rare)])
     found = []
-    for b in bands:
-        differences = int(most_differences(_BANDS[b + 1] - 1, _BANDS[b + 1] - 1))
-        parts = differences + 1 + (differences + 1) // 12
+    for name, differences in comparisons(len(shingles)):
+        parts = differences + 1 + (differences + 1) // 8
         # Parts are equal ranges of the hash, so each is a stretch of the sorted set.
         number = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         ends = np.searchsorted(number, np.arange(parts + 1, dtype=np.uint64))
-        # An empty part says little.  It only counts for sets so sparse that every
-        # part with elements could hold a difference.
-        filled = np.flatnonzero(np.diff(ends))
-        if len(filled) <= differences:
-            filled = np.arange(parts)
-        held = sums[ends[filled + 1]] - sums[ends[filled]]
-        found.append(_mixed(held + _mixed(filled.astype(np.uint64) + np.uint64(b << 40))))
+        for telling in (rare_sums[ends[1:]] > rare_sums[ends[:-1]], ends[1:] > ends[:-1], ends[1:] >= 0):
+            used = np.flatnonzero(telling)
+            if len(used) > differences:
+                break
+        held = sums[ends[used + 1]] - sums[ends[used]]
+        found.append(_mixed(held + _mixed(used.astype(np.uint64) + np.uint64(name << 40))))
     return np.concatenate(found).view(np.int64)
 
 
@@ -100,19 +121,24 @@ def _document_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: set[int] = set()  # copies within a task add nothing
-    for batch in batches:
-        nodes, found = [], []
-        for shingles in shingle_sets(batch.column("text")):
-            node = node_of(shingles)
-            if node is not None and node not in seen:
-                seen.add(node)
-                nodes.append(node)
-                found.append(signatures(shingles))
-        if nodes:
-            repeated = np.repeat(np.array(nodes, dtype=np.int64), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(repeated)], ["signature", "node"])
+def _signature_rows(widespread: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies within a task add nothing
+        for batch in batches:
+            nodes, found = [], []
+            for shingles in shingle_sets(batch.column("text")):
+                node = node_of(shingles)
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    found.append(signatures(shingles, widespread.value))
+            if nodes:
+                repeated = np.repeat(np.array(nodes, dtype=np.int64), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found)), pa.array(repeated)], ["signature", "node"]
+                )
+
+    return run
 
 
 def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +192,28 @@ class JaccardJoin:
             F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("text_key").alias("text_key")
         )
 
+    def widespread_shingles(self) -> np.ndarray:
+        """A bitmap with the most frequent shingles in a sample of the texts."""
+        sample = self.texts.where(F.pmod("text_key", F.lit(SAMPLE_EVERY)) == 0).dropDuplicates(["text_key"]).select("text")
+        counts = sample.mapInArrow(_node_sets, "node long, shingles array<long>").select(
+            F.explode("shingles").alias("shingle")
+        ).groupBy("shingle").agg(F.count("*").alias("texts"))
+        often = counts.where(F.col("texts") >= SAMPLE_TEXTS).orderBy(F.desc("texts"), "shingle").limit(MAX_WIDESPREAD)
+        bits = often.select("shingle").toPandas().shingle.to_numpy(np.int64).view(np.uint64) & np.uint64(BITMAP_BITS - 1)
+        bitmap = np.zeros(BITMAP_BITS, dtype=np.uint8)
+        bitmap[bits] = 1
+        return np.packbits(bitmap, bitorder="little")
+
     def shared_signatures(self) -> DataFrame:
-        """``signature``, ``hub`` and ``node`` for each set that shares a signature with a smaller node."""
-        rows = self.texts.select("text").mapInArrow(_signature_rows, "signature long, node long")
-        hub = F.min("node").over(Window.partitionBy("signature"))
-        return stored(rows.withColumn("hub", hub).where("node != hub").distinct(), "shared-signatures")
+        """``signature``, ``hub`` and ``node`` for each set behind a signature of several sets.
+
+        The hub is the signature's smallest node.
+        """
+        widespread = self.texts.sparkSession.sparkContext.broadcast(self.widespread_shingles())
+        rows = self.texts.select("text").mapInArrow(_signature_rows(widespread), "signature long, node long")
+        group = Window.partitionBy("signature")
+        ends = {"hub": F.min("node").over(group), "last": F.max("node").over(group)}
+        return stored(rows.withColumns(ends).where("hub != last").drop("last").distinct(), "shared-signatures")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The linked ones of ``pairs`` (``a``, ``b``), by their whole sets."""
@@ -193,18 +236,17 @@ class JaccardJoin:
         shared = self.shared_signatures()
         nodes = stored(self.nodes, "nodes")
         of = lambda name: nodes.select(F.col("node").alias(name), F.struct("n_shingles", "sketch").alias(f"{name}_set"))
-        first = shared.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-        first = first.join(of("a"), "a").join(of("b"), "b").where(_may_link("a_set", "b_set"))
+        met = shared.where("node != hub").groupBy("hub", "node").agg(F.count("*").alias("times"))
+        met = met.select(F.col("hub").alias("a"), F.col("node").alias("b"), "times").join(of("a"), "a").join(of("b"), "b")
+        first = met.where(_may_link("a_set", "b_set")).groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a"))
         links = self.verified(first.select("a", "b"))
         label = components(links)
-        named = lambda name: label.select(F.col("node").alias(name), F.col("component").alias(f"{name}_label"))
-        labelled = shared.join(named("node"), "node", "left").join(named("hub"), "hub", "left").select(
-            "signature", "node", F.coalesce("node_label", "node").alias("label"), F.coalesce("hub_label", "hub").alias("hub_label")
+        labelled = shared.join(label, "node", "left").select(
+            "signature", "node", F.coalesce("component", "node").alias("label")
         )
-        # Pairs with the hub are settled; others matter where their labels differ.
-        open_groups = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        rest = labelled.join(open_groups.where("low != high").select("signature"), "signature")
-        rest = stored(rest.select("signature", "node", "label").join(of("node"), "node"), "open-signatures")
+        groups = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        rest = labelled.join(groups.where("low != high").select("signature"), "signature")
+        rest = stored(rest.join(of("node"), "node"), "open-signatures")
         a, b = (rest.select("signature", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "label", "node_set")]) for side in "ab")
         second = a.join(b, "signature").where("a_node < b_node AND a_label != b_label").where(_may_link("a_node_set", "b_node_set"))
         more = self.verified(second.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
