@@ -18,8 +18,9 @@ Sharing a signature only makes two sets candidates.  Comparing all pairs behind
 a frequent signature would take quadratic work, so a first round compares each
 set with one other only: of the smallest sets behind its signatures, the one it
 meets most often.  Whatever that connects needs no further pairs.  A second
-round compares the pairs of a signature that are still in different components,
-which leaves no link unseen.
+round does the same for large signatures whose sets are not yet connected, with
+several other sets to choose from.  The last round compares all pairs of a
+signature that are still in different components, which leaves no link unseen.
 
 Documents with equal shingle sets are one node from the start.  Nodes, shingles
 and signatures are 64-bit hashes.
@@ -48,6 +49,8 @@ SKETCH_WORDS = 8
 MAX_SENT_KEYS = 2_000_000
 #: A shingle is widespread if it stands in so many texts of a sample of one in SAMPLE_EVERY.
 SAMPLE_EVERY, SAMPLE_TEXTS, MAX_WIDESPREAD, BITMAP_BITS = 16, 3, 500_000, 1 << 25
+#: Signatures of more sets than LARGE_GROUP get a second round with HUBS sets to choose from.
+LARGE_GROUP, HUBS = 16, 8
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
     _EDGES.append(int(np.ceil(_EDGES[-1] * BAND_GROWTH)))
@@ -164,15 +167,17 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _sketch_distance(a: str, b: str) -> Column:
+    """Bits in which two sketches differ: never more than the sets differ in elements."""
+    bits = F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and sketches allow a link; never false for linked sets."""
     size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differences = F.aggregate(
-        F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-        F.lit(0), lambda total, n: total + n,
-    )
     close = (100 * size_a >= SIMILAR * size_b) & (100 * size_b >= SIMILAR * size_a)
-    return close & (differences * (100 + SIMILAR) <= (100 - SIMILAR) * (size_a + size_b))
+    return close & (_sketch_distance(a, b) * (100 + SIMILAR) <= (100 - SIMILAR) * (size_a + size_b))
 
 
 class JaccardJoin:
@@ -231,26 +236,44 @@ class JaccardJoin:
             "links",
         )
 
+    def unsettled(self, shared: DataFrame, links: DataFrame) -> DataFrame:
+        """Rows of the signatures whose sets ``links`` leave in several components.
+
+        Each row gets the ``label`` of its component and the signature's ``members``.
+        """
+        labelled = shared.join(components(links), "node", "left").select(
+            "signature", "node", F.coalesce("component", "node").alias("label")
+        )
+        groups = labelled.groupBy("signature").agg(
+            F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members")
+        )
+        rest = labelled.join(groups.where("low != high").select("signature", "members"), "signature")
+        return stored(rest, "unsettled-signatures")
+
+    def best_links(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """For each ``b`` in ``pairs`` the link to the most similar ``a`` by size and sketch, if it is one."""
+        of = lambda name: nodes.select(F.col("node").alias(name), F.struct("n_shingles", "sketch").alias(f"{name}_set"))
+        likely = pairs.join(of("a"), "a").join(of("b"), "b").where(_may_link("a_set", "b_set"))
+        nearest = F.min_by("a", F.struct(_sketch_distance("a_set", "b_set"), "a"))
+        return self.verified(likely.groupBy("b").agg(nearest.alias("a")).select("a", "b"))
+
     def links(self) -> DataFrame:
         """Links that connect every pair of similar sets, directly or through others."""
         shared = self.shared_signatures()
         nodes = stored(self.nodes, "nodes")
-        of = lambda name: nodes.select(F.col("node").alias(name), F.struct("n_shingles", "sketch").alias(f"{name}_set"))
-        met = shared.where("node != hub").groupBy("hub", "node").agg(F.count("*").alias("times"))
-        met = met.select(F.col("hub").alias("a"), F.col("node").alias("b"), "times").join(of("a"), "a").join(of("b"), "b")
-        first = met.where(_may_link("a_set", "b_set")).groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a"))
-        links = self.verified(first.select("a", "b"))
-        label = components(links)
-        labelled = shared.join(label, "node", "left").select(
-            "signature", "node", F.coalesce("component", "node").alias("label")
-        )
-        groups = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        rest = labelled.join(groups.where("low != high").select("signature"), "signature")
-        rest = stored(rest.join(of("node"), "node"), "open-signatures")
-        a, b = (rest.select("signature", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "label", "node_set")]) for side in "ab")
-        second = a.join(b, "signature").where("a_node < b_node AND a_label != b_label").where(_may_link("a_node_set", "b_node_set"))
-        more = self.verified(second.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-        return links.unionByName(more)
+        first = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+        links = self.best_links(first, nodes)
+
+        large = self.unsettled(shared, links).where(F.col("members") > LARGE_GROUP)
+        chosen = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(HUBS)]
+        hubs = large.groupBy("signature").agg(F.array_distinct(F.array(*chosen)).alias("hubs"))
+        met = large.join(hubs, "signature").select(F.explode("hubs").alias("a"), F.col("node").alias("b"))
+        links = links.unionByName(self.best_links(met.where("a != b").distinct(), nodes))
+
+        rest = self.unsettled(shared, links).join(nodes.select("node", F.struct("n_shingles", "sketch").alias("set")), "node")
+        a, b = (rest.select("signature", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "label", "set")]) for side in "ab")
+        last = a.join(b, "signature").where("a_node < b_node AND a_label != b_label").where(_may_link("a_set", "b_set"))
+        return links.unionByName(self.verified(last.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
