@@ -47,8 +47,11 @@ _SPELLED = re.compile(rf"\b{_NUMBER}(?:[ -]{_NUMBER}){{2,}}\b", re.I)
 _AT = r"(?: ?[(\[{] ?at ?[)\]}] ?)"
 _DOT = r"(?: ?[(\[{] ?dot ?[)\]}] ?| dot )"
 _NAME = r"[A-Za-z0-9_%+-]"
-# A bare " at " counts only where a written-out dot follows the next name.
-_DISGUISED_AT = re.compile(rf"(?<={_NAME})(?:{_AT}| at (?={_NAME}{{1,63}}{_DOT}{_NAME}))(?={_NAME})", re.I)
+# A bare " at " counts only before a name with a written-out dot and a usual ending.
+_ENDINGS = "(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at|us|ca)"
+_DISGUISED_AT = re.compile(
+    rf"(?<={_NAME})(?:{_AT}| at (?={_NAME}{{1,63}}(?:{_DOT}{_NAME}{{1,63}}){{0,3}}?{_DOT}{_ENDINGS}\b))(?={_NAME})", re.I
+)
 _DISGUISED_DOT = re.compile(rf"(?<={_NAME}){_DOT}(?={_NAME})", re.I)
 _DISGUISE = re.compile(r"[ (\[{](?:at|dot)[ )\]}]", re.I)
 
