@@ -19,6 +19,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tidewater-tests-")
+    # Python workers import the library from where the tests run it.
+    library = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [library, os.environ.get("PYTHONPATH")]))
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tidewater-tests")
