@@ -46,4 +46,6 @@ def test_net_quantiles_rank_error(spark, small_dir):
             spans = [(r.lo, r.hi) for r in rows if r.NetSalesAmount == value]
             assert spans, (cat, col, value)
             lo, hi = spans[0]
-            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1, (cat, col, lo, hi, n)
+            # Below 100 rows no rank may lie in the band, so either neighbour of q * n is right.
+            band = 0.01 * n if n >= 100 else 0.999999
+            assert lo - band <= q * n <= hi + band, (cat, col, lo, hi, n)

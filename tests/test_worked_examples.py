@@ -1,8 +1,6 @@
-"""Small worked examples with hand-checked results.
+"""Small worked examples with totals worked out by hand.
 
-The rows below are invented sample data: a first batch of thirteen order lines
-with three planted defects, a second batch that corrects one line and adds
-another, and two customer extracts.
+All rows are made up for these tests: a small shop for books and tools.
 """
 
 from __future__ import annotations
@@ -10,295 +8,166 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import customers as cu
+from tidewater.plans import retail_jobs, star
+from tidewater.plans import star_reports as sr
 from tidewater.plans.batch_load import BatchLoad
 from tidewater.plans.retail import STAGE_SCHEMA
 from tidewater.sources.warehouse import Warehouse
 
-FIRST = [
-    (6001, "POS", 2001, 1, "2024-01-05", 101, "James Wilson", 501, "Wireless Headphones", "Electronics", 10, "NYC Flagship", 2, "89.99", "0.00", "2024-01-06"),
-    (6001, "POS", 2001, 2, "2024-01-05", 101, "James Wilson", 508, "Yoga Mat", "Sports", 10, "NYC Flagship", 1, "29.99", "0.00", "2024-01-06"),
-    (6001, "WEB", 2002, 1, "2024-01-08", 102, "Sophia Martinez", 502, "Smart Watch", "Electronics", 20, "LA Megastore", 1, "249.99", "10.00", "2024-01-09"),
-    (6001, "POS", 2003, 1, "2024-01-09", 103, "Ethan Brown", 504, "Running Jacket", "Clothing", 30, "Chicago Downtown", 2, "79.99", "5.00", "2024-01-10"),
-    (6001, "APP", 2004, 1, "2024-01-11", 104, "Olivia Davis", 505, "Casual Jeans", "Clothing", 40, "Houston Mall", 3, "49.99", "15.00", "2024-01-12"),
-    (6001, "POS", 2005, 1, "2024-01-12", 105, "Liam Garcia", 509, "Running Shoes", "Sports", 50, "Miami Beach", 1, "99.99", "0.00", "2024-01-13"),
-    (6001, "WEB", 2006, 1, "2024-01-13", 106, "Emma Taylor", 503, "Bluetooth Speaker", "Electronics", 10, "NYC Flagship", 2, "59.99", "20.00", "2024-01-14"),
-    (6001, "POS", 2007, 1, "2024-01-14", 107, "Noah Anderson", 507, "LED Desk Lamp", "Home", 20, "LA Megastore", 2, "39.99", "0.00", "2024-01-15"),
-    (6001, "APP", 2008, 1, "2024-01-15", 108, "Ava Thomas", 510, "Protein Powder 2lb", "Grocery", 30, "Chicago Downtown", 4, "44.99", "10.00", "2024-01-16"),
-    (6001, "WEB", 2009, 1, "2024-01-16", 109, "Mason Jackson", 506, "Garden Hose 50ft", "Home", 40, "Houston Mall", 1, "34.99", "0.00", "2024-01-17"),
-    (6001, "POS", 2010, 1, "2024-01-17", 110, "Invalid Qty", 501, "Wireless Headphones", "Electronics", 10, "NYC Flagship", -1, "89.99", "0.00", "2024-01-18"),
-    (6001, "WEB", 2011, 1, "2024-01-18", 111, "Invalid Price", 502, "Smart Watch", "Electronics", 20, "LA Megastore", 1, "0.00", "0.00", "2024-01-19"),
-    (6001, "APP", 2012, 1, "2024-01-19", 112, "Invalid Discount", 503, "Bluetooth Speaker", "Electronics", 30, "Chicago Downtown", 1, "59.99", "120.00", "2024-01-20"),
-]
-SECOND = [
-    (6002, "WEB", 2002, 1, "2024-01-08", 102, "Sophia Martinez", 502, "Smart Watch", "Electronics", 20, "LA Megastore", 2, "249.99", "10.00", "2024-01-21"),
-    (6002, "APP", 2013, 1, "2024-01-21", 113, "New Customer", 504, "Running Jacket", "Clothing", 30, "Chicago Downtown", 1, "79.99", "0.00", "2024-01-22"),
-]
-
-
-def _stage(spark, rows):
-    typed = [
-        (*r[:13], Decimal(r[13]), Decimal(r[14]), date.fromisoformat(r[15])) for r in rows
-    ]
-    return spark.createDataFrame(typed, STAGE_SCHEMA)
-
-
-def _totals(curated):
-    r = curated.agg(
-        F.count(F.lit(1)), F.sum("Quantity"), F.sum("GrossSalesAmount"), F.sum("DiscountAmount"), F.sum("NetSalesAmount")
-    ).first()
-    return (r[0], r[1], str(r[2]), str(r[3]), str(r[4]))
-
 
-def test_two_batch_retail_load(spark):
-    load = BatchLoad(Warehouse.fresh(spark, "t_example"), "2024-01-31")
-    load.run(_stage(spark, FIRST))
-    assert _totals(load.curated()) == (10, 19, "1284.81", "97.50", "1187.31")
-    reasons = {r.OrderID: r.ErrorReason for r in load.errors().collect()}
-    assert reasons == {2010: "Invalid Quantity", 2011: "Invalid Unit Price", 2012: "Invalid Discount Percent"}
-    load.run(_stage(spark, FIRST + SECOND))
-    assert _totals(load.curated()) == (11, 21, "1614.79", "122.50", "1492.29")
-    net = {r.OrderID: str(r.NetSalesAmount) for r in load.curated().where("OrderLineID = 1").collect()}
-    assert net[2002] == "449.98" and net[2013] == "79.99"
-    assert load.wh.table(load.view).count() == 11
-    metrics = {r.BatchID: tuple(r)[1:] for r in load.metrics().collect()}
-    assert metrics == {6001: (13, 3, 10, 0), 6002: (2, 0, 1, 1)}
+def _line(batch, order, line, day, category, store, quantity, price, discount):
+    item = {"Books": (1, "Atlas"), "Tools": (2, "Rasp")}[category]
+    return (batch, "POS", order, line, day, 900 + order, f"Buyer {order}", *item, category, store, f"Shop {store}",
+            quantity, Decimal(price), Decimal(discount), date(2025, 2, batch - 490))
 
 
-SNAPSHOT_ROWS = [
-    (1, 1001, "James Wilson", "james.wilson@example.com", "New York", "Silver", date(2024, 1, 1)),
-    (1, 1002, "Sophia Martinez", "sophia.martinez@example.com", "Los Angeles", "Gold", date(2024, 1, 1)),
-    (1, 1003, "Ethan Brown", "ethan.brown@example.com", "Chicago", "Bronze", date(2024, 1, 1)),
-    (2, 1001, "James Wilson", "james.wilson@example.com", "Boston", "Gold", date(2024, 4, 1)),
-    (2, 1002, "Sophia Martinez", "s.martinez.new@example.com", "Los Angeles", "Gold", date(2024, 4, 1)),
-    (2, 1003, "Ethan Brown", "ethan.brown@example.com", "Chicago", "Bronze", date(2024, 4, 1)),
-    (2, 1004, "Olivia Davis", "olivia.davis@example.com", "Houston", "Silver", date(2024, 4, 1)),
-]
-
-
-def test_two_snapshot_customer_dimensions(spark):
-    schema = ("BatchID int, BusinessCustomerID long, FullName string, Email string, City string, "
-              "LoyaltyTier string, SourceEffectiveDate date")
-    dims = cu.CustomerDimensions(Warehouse.fresh(spark, "t_scd_example"))
-    dims.run(spark.createDataFrame(SNAPSHOT_ROWS, schema))
-    counts = {r.TableName: r.RowCount for r in dims.row_counts().collect()}
-    assert counts == {"scd_type0": 4, "scd_type1": 4, "scd_type2": 6, "scd_type3": 4, "scd_type4_current": 4,
-                      "scd_type4_history": 2, "scd_type6": 6}
-    t0 = {r.BusinessCustomerID: r for r in dims.table("scd_type0").collect()}
-    assert t0[1001].OriginalCity == "New York" and t0[1004].CustomerKey == 4
-    t1 = {r.BusinessCustomerID: r for r in dims.table("scd_type1").collect()}
-    assert (t1[1001].City, t1[1001].LoyaltyTier) == ("Boston", "Gold") and str(t1[1003].LastUpdatedDate) == "2024-01-01"
-    t2 = {r.CustomerKey: r for r in dims.table("scd_type2").collect()}
-    assert str(t2[1].EffectiveEndDate) == "2024-03-31" and str(t2[2].EffectiveEndDate) == "2024-03-31"
-    assert [t2[k].BusinessCustomerID for k in (4, 5, 6)] == [1001, 1002, 1004]
-    t3 = {r.BusinessCustomerID: r.PreviousCity for r in dims.table("scd_type3").collect()}
-    assert t3 == {1001: "New York", 1002: None, 1003: None, 1004: None}
-    history = {r.BusinessCustomerID: r for r in dims.table("scd_type4_history").collect()}
-    assert set(history) == {1001, 1002} and str(history[1001].HistoryCapturedDate) == "2024-04-01"
-    t6 = {r.CustomerKey: r.PreviousCity for r in dims.table("scd_type6").collect()}
-    assert t6[4] == "New York" and t6[5] == "Los Angeles" and t6[6] is None and t6[1] is None
-
-
-def _line(batch, source, order, cust_id, cust, prod_id, prod, cat, store_id, store, qty, price, disc, day, load):
-    return (batch, source, order, 1, day, cust_id, cust, prod_id, prod, cat, store_id, store, qty, price, disc, load)
-
-
-ARRAY_BATCH = [
-    _line(7001, "WEB", 3001, 201, "James Wilson", 601, "Wireless Headphones", "Electronics", 10, "NYC Flagship", 2, "89.99", "0.00", "2024-02-01", "2024-02-02"),
-    _line(7001, "APP", 3002, 202, "Sophia Martinez", 602, "Smart Watch", "Electronics", 20, "LA Megastore", 1, "249.99", "10.00", "2024-02-03", "2024-02-04"),
-    _line(7001, "POS", 3003, 203, "Invalid Quantity Example", 603, "Bluetooth Speaker", "Electronics", 30, "Chicago Downtown", -1, "59.99", "0.00", "2024-02-04", "2024-02-05"),
+FIRST = [
+    _line(501, 11, 1, "2025-02-03", "Books", 3, 3, "12.50", "10"),  # 37.50 - 3.75
+    _line(501, 11, 2, "2025-02-03", "Tools", 3, 1, "7.05", "0"),
+    _line(501, 12, 1, "2025-02-04", "Books", 5, 4, "2.25", "25"),  # 9.00 - 2.25
+    _line(501, 13, 1, "2025-02-04", "Books", 5, 0, "2.25", "0"),
+    _line(501, 14, 1, "2025-02-05", "Tools", 5, 2, "5.00", "-1"),
 ]
-LINES_BATCHES = [
-    _line(8001, "WEB", 4001, 301, "James Wilson", 701, "Wireless Headphones", "Electronics", 10, "NYC Flagship", 2, "89.99", "0.00", "2024-03-01", "2024-03-02"),
-    _line(8001, "APP", 4002, 302, "Sophia Martinez", 702, "Smart Watch", "Electronics", 20, "LA Megastore", 1, "249.99", "10.00", "2024-03-02", "2024-03-03"),
-    _line(8001, "POS", 4003, 303, "Ethan Brown", 704, "Running Jacket", "Clothing", 30, "Chicago Downtown", 2, "79.99", "5.00", "2024-03-03", "2024-03-04"),
-    _line(8001, "WEB", 4004, 304, "Invalid Quantity Example", 703, "Bluetooth Speaker", "Electronics", 10, "NYC Flagship", -1, "59.99", "0.00", "2024-03-04", "2024-03-05"),
-    _line(8001, "APP", 4005, 305, "Invalid Discount Example", 705, "Casual Jeans", "Clothing", 40, "Houston Mall", 1, "49.99", "120.00", "2024-03-05", "2024-03-06"),
-    _line(8002, "APP", 4002, 302, "Sophia Martinez", 702, "Smart Watch", "Electronics", 20, "LA Megastore", 2, "249.99", "10.00", "2024-03-02", "2024-03-10"),
-    _line(8002, "POS", 4006, 306, "New Customer", 706, "Running Shoes", "Sports", 50, "Miami Beach", 1, "99.99", "0.00", "2024-03-10", "2024-03-11"),
+SECOND = [
+    _line(502, 12, 1, "2025-02-04", "Books", 5, 6, "2.25", "25"),  # 13.50 - 3.375, each rounded on its own
+    _line(502, 15, 1, "2025-02-10", "Tools", 5, 1, "100.00", "50"),
 ]
 
 
-def test_json_array_load(spark):
-    from tidewater.plans.retail_jobs import json_warehouse
-
-    out = json_warehouse(spark, _stage(spark, ARRAY_BATCH), Warehouse.fresh(spark, "t_json_array"))
-    assert out["typed"].count() == 3
-    assert [(r.OrderID, r.ErrorReason) for r in out["errors"].collect()] == [(3003, "Invalid Quantity")]
-    assert sorted(str(r.NetSalesAmount) for r in out["curated"].collect()) == ["179.98", "224.99"]
-    assert out["gold"].count() == 2 and out["view"].count() == 2
-
-
-def test_json_array_files_written_by_hand(spark, tmp_path):
-    from tidewater.plans.retail import STAGE_SCHEMA
-    from tidewater.sources.files import read_json_arrays
-
-    # A pretty-printed array file of two made-up order lines.
-    (tmp_path / "batch.json").write_text(
-        '[\n  {"BatchID": 7001, "OrderID": 3001, "OrderLineID": 1, "Quantity": 2, "UnitPrice": 89.99,\n'
-        '   "OrderDate": "2024-02-01"},\n  {"BatchID": 7001, "OrderID": 3002, "OrderLineID": 1,\n'
-        '   "Quantity": 1, "UnitPrice": 249.99, "DiscountPct": 10.00}\n]\n'
-    )
-    rows = read_json_arrays(spark, str(tmp_path), STAGE_SCHEMA).orderBy("OrderID").collect()
-    assert [(r.OrderID, str(r.UnitPrice), r.DiscountPct) for r in rows] == [(3001, "89.99", None), (3002, "249.99", Decimal("10.00"))]
-
-
-def test_json_lines_medallion(spark):
-    from tidewater.plans.retail_jobs import jsonl_medallion
-
-    out = jsonl_medallion(spark, _stage(spark, LINES_BATCHES), Warehouse.fresh(spark, "t_jsonl"))
-    counts = {r.TableName: r.RowCount for r in out["counts"].collect()}
-    assert counts == {"bronze": 7, "silver": 4, "errors": 2, "gold": 4}
-    net = {r.CategoryName: r.n for r in out["gold"].groupBy("CategoryName").agg(F.sum("NetRevenue").alias("n")).collect()}
-    assert {k: str(v) for k, v in net.items()} == {"Electronics": "629.96", "Clothing": "151.98", "Sports": "99.99"}
-
-
-def test_csv_medallion(spark):
-    from tidewater.plans.retail_jobs import csv_medallion
-
+def _totals(curated):
+    sums = [F.sum(c) for c in ("Quantity", "GrossSalesAmount", "DiscountAmount", "NetSalesAmount")]
+    return tuple(map(str, curated.agg(F.count("*"), *sums).first()))
+
+
+def test_two_batches_load_and_a_reset_survives_a_new_session(spark):
+    warehouse = Warehouse.fresh(spark, "t_example")
+    load = BatchLoad(warehouse, "2025-02-28")
+    load.run(spark.createDataFrame(FIRST, STAGE_SCHEMA))
+    assert _totals(load.curated()) == ("3", "8", "53.55", "6.00", "47.55")
+    assert {r.OrderID: r.ErrorReason for r in load.errors().collect()} == {
+        13: "Invalid Quantity", 14: "Invalid Discount Percent"}
+    both = spark.createDataFrame(FIRST + SECOND, STAGE_SCHEMA)
+    BatchLoad(warehouse, "2025-02-28").run(both)
+    assert _totals(load.curated()) == ("4", "11", "158.05", "57.13", "100.93")
+    assert {r.BatchID: tuple(r)[1:] for r in load.metrics().collect()} == {501: (5, 2, 3, 0), 502: (2, 0, 1, 1)}
+    assert load.wh.table(load.view).count() == 4
+    load.reset()
+    again = BatchLoad(warehouse, "2025-02-28")
+    assert again.ledger().count() == 0
+    again.run(spark.createDataFrame(FIRST, STAGE_SCHEMA))
+    assert BatchLoad(warehouse, "2025-02-28").ledger().count() == 1
+
+
+def test_published_table_catches_up_after_a_stop_at_the_switch(spark, monkeypatch):
+    warehouse = Warehouse.fresh(spark, "t_switch")
+    BatchLoad(warehouse, "2025-02-28").run(spark.createDataFrame(FIRST, STAGE_SCHEMA))
+    stopped = BatchLoad(warehouse, "2025-02-28")
+    both = spark.createDataFrame(FIRST + SECOND, STAGE_SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "register", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            stopped.apply_pass(stopped.pending(both))
+    assert warehouse.table("curated_sales").count() == 3
+    BatchLoad(warehouse, "2025-02-28").run(both)
+    assert warehouse.table("curated_sales").count() == 4
+
+
+SNAPSHOT = ("BatchID int, BusinessCustomerID long, FullName string, Email string, City string, LoyaltyTier string, "
+            "SourceEffectiveDate date")
+
+
+def test_customer_moves_between_two_extracts(spark):
     rows = [
-        (1001, "2024-06-01", "James Wilson", "Wireless Headphones", "Electronics", 2, "89.99"),
-        (1002, "2024-06-02", "Sophia Martinez", "Smart Watch", "Electronics", 1, "249.99"),
-        (1003, "2024-06-03", "Ethan Brown", "Running Jacket", "Clothing", 2, "79.99"),
-        (1004, "2024-06-04", "Olivia Davis", "Yoga Mat", "Sports", 3, "29.99"),
+        (1, 71, "Ines Roth", "ines@mail.test", "Lyon", "Gold", date(2025, 1, 1)),
+        (1, 72, "Omar Falk", None, "Turin", "Bronze", date(2025, 1, 1)),
+        (2, 71, "Ines Roth", "ines@mail.test", "Metz", "Gold", date(2025, 3, 1)),
+        (2, 73, "Bo Lind", None, None, "Silver", date(2025, 3, 1)),
     ]
-    df = spark.createDataFrame(
-        [(*r[:6], Decimal(r[6])) for r in rows],
-        "OrderID long, OrderDate string, CustomerName string, ProductName string, CategoryName string, "
-        "Quantity int, UnitPrice decimal(10,2)",
-    )
-    out = csv_medallion(spark, df, Warehouse.fresh(spark, "t_csv"))
-    gold = {r.Category: (r.TotalOrders, r.TotalUnits, str(r.TotalSales)) for r in out["gold"].collect()}
-    assert gold == {"Electronics": (2, 3, "429.97"), "Clothing": (1, 2, "159.98"), "Sports": (1, 3, "89.97")}
-
-
-def test_text_dated_stage_to_facts(spark):
-    from tidewater.plans.retail_jobs import category_units, text_stage_facts
-
-    stage = spark.createDataFrame(
-        [
-            (9001, 5001, 1, "2024-04-01", 1, 101, 2, Decimal("89.99"), Decimal("0.00")),
-            (9001, 5002, 1, "2024-04-02", 2, 102, 1, Decimal("249.99"), Decimal("10.00")),
-            (9001, 5003, 1, "2024-04-03", 3, 103, -1, Decimal("79.99"), Decimal("5.00")),
-        ],
-        "BatchID int, OrderID long, OrderLineID int, OrderDate string, CustomerID long, ProductID int, "
-        "Quantity int, UnitPrice decimal(10,2), DiscountPct decimal(5,2)",
-    )
-    product = spark.createDataFrame(
-        [(101, "Wireless Headphones", 1), (102, "Smart Watch", 1), (103, "Running Jacket", 2)],
-        "ProductID int, ProductName string, CategoryID int",
-    )
-    category = spark.createDataFrame([(1, "Electronics"), (2, "Clothing")], "CategoryID int, CategoryName string")
-    errors, facts = text_stage_facts(stage)
-    assert [(r.OrderID, r.ErrorReason) for r in errors.collect()] == [(5003, "Invalid Quantity")]
-    assert sorted((r.SalesKey, str(r.NetSalesAmount), str(r.OrderDate)) for r in facts.collect()) == [
-        (1, "179.98", "2024-04-01"), (2, "224.99", "2024-04-02")]
-    report = [tuple(map(str, r)) for r in category_units(facts, product, category).collect()]
-    assert report == [("Electronics", "2", "3", "404.97")]
-
-
-def _star_sources(spark):
+    dims = cu.CustomerDimensions(Warehouse.fresh(spark, "t_scd_example"))
+    dims.run(spark.createDataFrame(rows, SNAPSHOT))
+    assert {r.TableName: r.RowCount for r in dims.row_counts().collect()} == {
+        "scd_type0": 3, "scd_type1": 3, "scd_type2": 4, "scd_type3": 3, "scd_type4_current": 3,
+        "scd_type4_history": 1, "scd_type6": 4}
+    versions = {r.CustomerKey: r for r in dims.table("scd_type2").collect()}
+    assert [versions[k].BusinessCustomerID for k in (1, 2, 3, 4)] == [71, 72, 71, 73]
+    assert versions[1].EffectiveEndDate == date(2025, 2, 28) and versions[2].EffectiveEndDate is None
+    assert {r.BusinessCustomerID: r.PreviousCity for r in dims.table("scd_type3").collect()} == {71: "Lyon", 72: None, 73: None}
+    assert {r.CustomerKey: r.PreviousCity for r in dims.table("scd_type6").collect()} == {1: None, 2: None, 3: "Lyon", 4: None}
+    backdated = [*rows, (3, 74, "Late Comer", None, "Graz", "Gold", date(2025, 2, 1))]
+    with pytest.raises(Exception, match="on or before a current version's start"):
+        dims.run(spark.createDataFrame(backdated, SNAPSHOT))
+
+
+def test_json_loads(spark):
+    stage = spark.createDataFrame(FIRST + SECOND, STAGE_SCHEMA)
+    lines = retail_jobs.jsonl_medallion(spark, stage, Warehouse.fresh(spark, "t_jsonl"))
+    assert {r.TableName: r.RowCount for r in lines["counts"].collect()} == {"bronze": 7, "silver": 4, "errors": 2, "gold": 4}
+    net = lines["gold"].groupBy("CategoryName").agg(F.sum("NetRevenue").alias("n")).collect()
+    assert {r.CategoryName: str(r.n) for r in net} == {"Books": "43.88", "Tools": "57.05"}
+    arrays = retail_jobs.json_warehouse(spark, spark.createDataFrame(FIRST[:4], STAGE_SCHEMA), Warehouse.fresh(spark, "t_arrays"))
+    assert arrays["typed"].count() == 4
+    assert [(r.OrderID, r.ErrorReason) for r in arrays["errors"].collect()] == [(13, "Invalid Quantity")]
+    assert sorted(r.NetSalesAmount for r in arrays["curated"].collect()) == [Decimal("6.75"), Decimal("7.05"), Decimal("33.75")]
+
+
+def test_csv_load_keeps_line_breaks_in_texts(spark):
+    rows = [(1, "2025-04-01", "Ada\nLee", "Atlas", "Books", 2, Decimal("3.10")),
+            (2, "2025-04-02", "Bo", "Atlas", "Books", 1, Decimal("4.05")),
+            (3, "2025-04-02", "Cy", "Rasp", "Tools", 5, Decimal("0.99"))]
+    schema = ("OrderID long, OrderDate string, CustomerName string, ProductName string, CategoryName string, "
+              "Quantity int, UnitPrice decimal(10,2)")
+    out = retail_jobs.csv_medallion(spark, spark.createDataFrame(rows, schema), Warehouse.fresh(spark, "t_csv"))
+    assert {r.Category: (r.TotalOrders, r.TotalUnits, str(r.TotalSales)) for r in out["gold"].collect()} == {
+        "Books": (2, 3, "10.25"), "Tools": (1, 5, "4.95")}
+
+
+def test_text_dated_stage(spark):
+    schema = ("BatchID int, OrderID long, OrderLineID int, OrderDate string, CustomerID long, ProductID int, "
+              "Quantity int, UnitPrice decimal(10,2), DiscountPct decimal(5,2)")
+    rows = [(1, 21, 1, "2025-07-09", 5, 1, 2, Decimal("3.35"), Decimal("50")),
+            (1, 22, 1, "2025-07-10", 6, 2, -2, Decimal("8.00"), Decimal("0"))]
+    errors, facts = retail_jobs.text_stage_facts(spark.createDataFrame(rows, schema))
+    assert [(r.OrderID, r.ErrorReason) for r in errors.collect()] == [(22, "Invalid Quantity")]
+    assert [(r.SalesKey, str(r.NetSalesAmount)) for r in facts.collect()] == [(1, "3.35")]
+
+
+def test_star_from_four_order_lines(spark):
     d = Decimal
-    return {
-        "product_category": spark.createDataFrame(
-            [(1, "Electronics", "Technology"), (2, "Clothing", "Apparel"), (3, "Home & Garden", "Living"),
-             (4, "Sports", "Recreation"), (5, "Food & Drink", "Grocery")],
-            "CategoryID int, CategoryName string, Department string"),
-        "product_supplier": spark.createDataFrame(
-            [(1, "TechSource Ltd", "USA"), (2, "FashionForward Co", "Italy"), (3, "HomeEssentials Inc", "Germany"),
-             (4, "SportZone Global", "China"), (5, "FreshFoods Corp", "USA")],
-            "SupplierID int, SupplierName string, Country string"),
-        "product": spark.createDataFrame(
-            [(1, "Wireless Headphones", 1, 1, d("45.00"), d("89.99"), "SoundWave"),
-             (2, "Smart Watch", 1, 1, d("120.00"), d("249.99"), "TechGear"),
-             (3, "Bluetooth Speaker", 1, 1, d("30.00"), d("59.99"), "SoundWave"),
-             (4, "Running Jacket", 2, 2, d("25.00"), d("79.99"), "SpeedWear"),
-             (5, "Casual Jeans", 2, 2, d("18.00"), d("49.99"), "DenimCo"),
-             (6, "Garden Hose 50ft", 3, 3, d("12.00"), d("34.99"), "GardenPro"),
-             (7, "LED Desk Lamp", 3, 3, d("15.00"), d("39.99"), "BrightHome"),
-             (8, "Yoga Mat", 4, 4, d("10.00"), d("29.99"), "FlexFit"),
-             (9, "Running Shoes", 4, 4, d("40.00"), d("99.99"), "SpeedWear"),
-             (10, "Protein Powder 2lb", 5, 5, d("18.00"), d("44.99"), "NutriMax")],
-            "ProductID int, ProductName string, CategoryID int, SupplierID int, UnitCost decimal(10,2), "
-            "UnitPrice decimal(10,2), Brand string"),
-        "city": spark.createDataFrame(
-            [(1, "New York", "New York", "USA"), (2, "Los Angeles", "California", "USA"),
-             (3, "Chicago", "Illinois", "USA"), (4, "Houston", "Texas", "USA"), (5, "Miami", "Florida", "USA")],
-            "CityID int, CityName string, StateProvince string, Country string"),
-        "retail_store": spark.createDataFrame(
-            [(1, "NYC Flagship", 1, "Flagship", date(2015, 3, 1), 12000),
-             (2, "LA Megastore", 2, "Megastore", date(2017, 6, 15), 18000),
-             (3, "Chicago Downtown", 3, "Standard", date(2018, 9, 1), 8500),
-             (4, "Houston Mall", 4, "Mall Kiosk", date(2020, 1, 10), 3200),
-             (5, "Miami Beach", 5, "Standard", date(2019, 11, 20), 7800)],
-            "StoreID int, StoreName string, CityID int, StoreType string, OpenDate date, SquareFootage int"),
-        "shopper": spark.createDataFrame(
-            [(1, "James", "Wilson", "jwilson@email.com", 1, "Gold", 1985, "M"),
-             (2, "Sophia", "Martinez", "smartinez@email.com", 2, "Platinum", 1990, "F"),
-             (3, "Ethan", "Brown", "ebrown@email.com", 3, "Silver", 1978, "M"),
-             (4, "Olivia", "Davis", "odavis@email.com", 4, "Bronze", 2000, "F"),
-             (5, "Liam", "Garcia", "lgarcia@email.com", 5, "Gold", 1995, "M"),
-             (6, "Emma", "Taylor", "etaylor@email.com", 1, "Platinum", 1988, "F"),
-             (7, "Noah", "Anderson", "nanderson@email.com", 2, "Silver", 1975, "M"),
-             (8, "Ava", "Thomas", "athomas@email.com", 3, "Bronze", 2003, "F"),
-             (9, "Mason", "Jackson", "mjackson@email.com", 4, "Gold", 1993, "M"),
-             (10, "Isabella", "White", "iwhite@email.com", 5, "Silver", 1982, "F")],
-            "CustomerID long, FirstName string, LastName string, Email string, CityID int, LoyaltyTier string, "
-            "BirthYear int, Gender string"),
-        "promotion": spark.createDataFrame(
-            [(1, "Summer Sale", d("15.00"), date(2024, 6, 1), date(2024, 8, 31), "In-Store"),
-             (2, "Black Friday", d("30.00"), date(2024, 11, 29), date(2024, 11, 30), "Online & In-Store"),
-             (3, "Loyalty Reward", d("10.00"), date(2024, 1, 1), date(2024, 12, 31), "App"),
-             (4, "Clearance", d("40.00"), date(2024, 7, 15), date(2024, 7, 31), "In-Store"),
-             (5, "New Year Kickoff", d("20.00"), date(2024, 1, 1), date(2024, 1, 7), "Online")],
-            "PromotionID int, PromotionName string, DiscountPct decimal(5,2), StartDate date, EndDate date, "
-            "Channel string"),
-        "order_header": spark.createDataFrame(
-            [(1001, date(2024, 1, 3), 1, 1, 5), (1002, date(2024, 1, 15), 2, 2, None),
-             (1003, date(2024, 2, 20), 3, 3, 3), (1004, date(2024, 3, 5), 4, 4, None),
-             (1005, date(2024, 6, 12), 5, 5, 1), (1006, date(2024, 7, 22), 6, 1, 4),
-             (1007, date(2024, 8, 8), 7, 2, 1), (1008, date(2024, 9, 18), 8, 3, 3),
-             (1009, date(2024, 11, 29), 9, 4, 2), (1010, date(2024, 12, 15), 10, 5, None)],
-            "OrderID long, OrderDate date, CustomerID long, StoreID int, PromotionID int"),
-        "order_line": spark.createDataFrame(
-            [(1, 1001, 1, 2, d("89.99"), d("0.00")), (2, 1001, 8, 1, d("29.99"), d("0.00")),
-             (3, 1002, 2, 1, d("249.99"), d("0.00")), (4, 1002, 4, 2, d("79.99"), d("0.00")),
-             (5, 1003, 5, 3, d("49.99"), d("10.00")), (6, 1003, 6, 1, d("34.99"), d("10.00")),
-             (7, 1004, 7, 2, d("39.99"), d("0.00")), (8, 1005, 9, 1, d("99.99"), d("15.00")),
-             (9, 1005, 3, 2, d("59.99"), d("15.00")), (10, 1006, 10, 4, d("44.99"), d("40.00")),
-             (11, 1007, 1, 1, d("89.99"), d("15.00")), (12, 1008, 2, 1, d("249.99"), d("10.00")),
-             (13, 1009, 9, 2, d("99.99"), d("30.00")), (14, 1009, 8, 3, d("29.99"), d("30.00")),
-             (15, 1010, 4, 2, d("79.99"), d("0.00"))],
-            "OrderLineID long, OrderID long, ProductID int, Quantity int, UnitPrice decimal(10,2), "
-            "Discount decimal(5,2)"),
+    make = lambda rows, schema: spark.createDataFrame(rows, schema)
+    source = {
+        "product_category": make([(1, "Lights", "Home"), (2, "Seeds", "Garden")], "CategoryID int, CategoryName string, Department string"),
+        "product_supplier": make([(1, "Nord", "Norway")], "SupplierID int, SupplierName string, Country string"),
+        "product": make([(1, "Lamp", 1, 1, d("4.00"), d("10.00"), "Lux"), (2, "Clover", 2, 1, d("0.50"), d("1.20"), "Feld")],
+                        "ProductID int, ProductName string, CategoryID int, SupplierID int, UnitCost decimal(10,2), "
+                        "UnitPrice decimal(10,2), Brand string"),
+        "city": make([(1, "Bergen", "Vestland", "Norway")], "CityID int, CityName string, StateProvince string, Country string"),
+        "retail_store": make([(8, "Quay", 1, "Standard", date(2020, 2, 2), 900)],
+                             "StoreID int, StoreName string, CityID int, StoreType string, OpenDate date, SquareFootage int"),
+        "shopper": make([(5, "Ada", "Lee", None, 1, "Gold", 1990, "F")],
+                        "CustomerID long, FirstName string, LastName string, Email string, CityID int, LoyaltyTier string, "
+                        "BirthYear int, Gender string"),
+        "promotion": make([(4, "Spring", d("20"), date(2025, 5, 1), date(2025, 5, 31), "App")],
+                          "PromotionID int, PromotionName string, DiscountPct decimal(5,2), StartDate date, EndDate date, Channel string"),
+        "order_header": make([(31, date(2025, 5, 4), 5, 8, None), (32, date(2025, 5, 20), 5, 8, 4), (33, date(2025, 6, 1), 5, 8, None)],
+                             "OrderID long, OrderDate date, CustomerID long, StoreID int, PromotionID int"),
+        "order_line": make([(1, 31, 1, 2, d("10.00"), d("0")), (2, 31, 2, 10, d("1.20"), d("5")),
+                            (3, 32, 1, 1, d("9.50"), d("20")), (4, 33, 2, 5, d("1.00"), d("0"))],
+                           "OrderLineID long, OrderID long, ProductID int, Quantity int, UnitPrice decimal(10,2), Discount decimal(5,2)"),
     }
-
-
-def test_star_from_normalized_sample(spark):
-    from tidewater.plans import star, star_reports as sr
-
-    # Invented sample of a small normalized order system: ten orders, fifteen lines.
-    src = _star_sources(spark)
-    built = star.star_schema(src)
+    built = star.star_schema(source)
     fact = built["fact_sales"]
-    t = fact.agg(*[F.sum(c) for c in ("QuantitySold", "GrossSalesAmount", "DiscountAmount", "NetSalesAmount",
-                                      "CostAmount", "GrossProfit")]).first()
-    assert [str(x) for x in t] == ["28", "2074.72", "248.96", "1825.76", "863.00", "962.76"]
-    assert sorted(r.SalesKey for r in fact.collect()) == list(range(1, 16))
-    monthly = {r.MonthNumber: r for r in sr.monthly_profit(fact, built["dim_date"]).collect()}
-    assert len(monthly) == 9 and monthly[1].TotalOrders == 2 and str(monthly[1].NetRevenue) == "619.94"
-    top = [(r.Rank, r.ProductName, str(r.NetRevenue)) for r in sr.top_products(fact, built["dim_product"]).collect()]
-    assert sorted(top) == [(1, "Smart Watch", "474.98"), (2, "Running Jacket", "319.96"),
-                           (3, "Wireless Headphones", "256.47"), (4, "Running Shoes", "224.98"),
-                           (5, "Casual Jeans", "134.97")]
-    promo = {r.Promotion: str(r.NetRevenue) for r in sr.promotions(fact, built["dim_promotion"]).collect()}
-    assert promo == {"No Promotion": "649.93", "Loyalty Reward": "391.45", "Summer Sale": "263.46",
-                     "New Year Kickoff": "209.97", "Black Friday": "202.97", "Clearance": "107.98"}
-    normalized = sr.category_state_3nf(src["order_line"], src["order_header"], src["product"],
-                                       src["product_category"], src["retail_store"], src["city"])
+    measures = ("QuantitySold", "GrossSalesAmount", "DiscountAmount", "NetSalesAmount", "CostAmount", "GrossProfit")
+    assert [str(x) for x in fact.agg(*map(F.sum, measures)).first()] == ["18", "46.50", "2.50", "44.00", "19.50", "24.50"]
+    monthly = {r.MonthNumber: (r.TotalOrders, str(r.NetRevenue)) for r in sr.monthly_profit(fact, built["dim_date"]).collect()}
+    assert monthly == {5: (2, "39.00"), 6: (1, "5.00")}
+    top = sorted((r.Rank, r.ProductName, str(r.NetRevenue)) for r in sr.top_products(fact, built["dim_product"]).collect())
+    assert top == [(1, "Lamp", "27.60"), (2, "Clover", "16.40")]
+    promotions = {r.Promotion: str(r.NetRevenue) for r in sr.promotions(fact, built["dim_promotion"]).collect()}
+    assert promotions == {"No Promotion": "36.40", "Spring": "7.60"}
+    parts = [source[t] for t in ("order_line", "order_header", "product", "product_category", "retail_store", "city")]
     starred = sr.category_state_star(fact, built["dim_date"], built["dim_product"], built["dim_store"])
-    assert sr.reconcile(normalized, starred).count() == 0
-    week = built["dim_date"].where("FullDate = DATE'2024-12-15'").first()
-    assert week.WeekNumber == 51 and week.DayOfWeek == "Sunday"
+    assert sr.reconcile(sr.category_state_3nf(*parts), starred).count() == 0

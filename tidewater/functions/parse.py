@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO calendar date text, nothing before or after it.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# ISO calendar date text, nothing before or after it; unlike $, \z also rejects a final line break.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Optional minus sign, digits, optionally a point and one or two digits.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c: str | Column) -> Column:

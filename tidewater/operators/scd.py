@@ -165,24 +165,24 @@ def versioned(dim: DataFrame, classified: DataFrame, snapshot_date: Column, spec
 
     A changed key's current version closes the day before the snapshot and
     a new version opens; new keys open their first version.  Changed and new
-    keys share one key sequence in business-key order.  A change dated on or
-    before the current version's start fails the job.
+    keys share one key sequence in business-key order.  A snapshot that would add
+    or change rows fails the job if dated on or before any current version's start.
     """
     bk = spec.business_key
     changed = classified.where(F.col("Change") == CHANGED).select(bk).withColumn("_hit", F.lit(True))
     joined = dim.join(changed, bk, "left")
     closing = F.coalesce(F.col("_hit"), F.lit(False)) & (F.col("IsCurrent") == 1)
-    too_early = closing & (F.col("EffectiveStartDate") >= snapshot_date)
-    guard = F.when(too_early, F.raise_error(F.lit("snapshot dated on or before a current version's start")))
-    closed = joined.withColumn("_guard", guard).select(
-        *[
-            F.when(closing, F.date_sub(snapshot_date, 1)).otherwise(F.col(c)).alias(c) if c == "EffectiveEndDate"
-            else F.when(closing, F.lit(0)).otherwise(F.col(c)).alias(c) if c == "IsCurrent"
-            else F.col(c)
-            for c in dim.columns
-        ],
-        "_guard",
-    ).where(F.col("_guard").isNull()).drop("_guard")
+    closed = joined.select(*[
+        F.when(closing, F.date_sub(snapshot_date, 1)).otherwise(F.col(c)).alias(c) if c == "EffectiveEndDate"
+        else F.when(closing, F.lit(0)).otherwise(F.col(c)).alias(c) if c == "IsCurrent"
+        else F.col(c)
+        for c in dim.columns
+    ])
+    latest = dim.where("IsCurrent = 1").agg(F.max("EffectiveStartDate")).scalar()
+    too_early = F.raise_error(F.lit("snapshot dated on or before a current version's start")).cast("boolean")
+    classified = classified.where(
+        ~F.col("Change").isin(NEW, CHANGED) | F.when(latest >= snapshot_date, too_early).otherwise(F.lit(True))
+    )
     opened = _new_values(classified, spec, [NEW, CHANGED])
     extra = {
         "EffectiveStartDate": snapshot_date,

@@ -41,6 +41,8 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+RESET_SCHEMA = "ResetOrder long, Folder string"
+
 
 class BatchLoad:
     """One warehouse's staged order-line load and its outputs."""
@@ -57,7 +59,7 @@ class BatchLoad:
         self.run_date = run_date
         self.rules = list(rules) if rules is not None else quality.retail_line_rules()
         self.view = view
-        self._use_folders("load")
+        self._use_folders(self._current_folder())
 
     # -- state ---------------------------------------------------------------------------
 
@@ -66,10 +68,28 @@ class BatchLoad:
 
         Tables and the view are dropped from the catalog and the ledger is
         abandoned by moving the load to fresh folders; nothing is deleted.
+        The move is recorded in the warehouse, so later sessions follow it.
         """
         self.wh.drop(self.view, "daily_sales_summary", "curated_sales", "stage_errors", "batch_metrics",
                      "stage_batches")
-        self._use_folders(f"load_{uuid.uuid4().hex[:8]}")
+        name = f"load_{uuid.uuid4().hex[:8]}"
+        order = self._resets().count() + 1
+        self.spark.createDataFrame([(order, name)], RESET_SCHEMA).coalesce(1).write.mode("append").parquet(self._resets_path)
+        self._use_folders(name)
+
+    @property
+    def _resets_path(self) -> str:
+        return f"{self.wh.root}/_load_resets"
+
+    def _resets(self) -> DataFrame:
+        """One row per reset, with the folder that the load moved to."""
+        if self._exists(self._resets_path):
+            return self.spark.read.schema(RESET_SCHEMA).parquet(self._resets_path)
+        return self.spark.createDataFrame([], RESET_SCHEMA)
+
+    def _current_folder(self) -> str:
+        last = self._resets().orderBy(F.col("ResetOrder").desc()).first()
+        return last.Folder if last else "load"
 
     def _use_folders(self, name: str) -> None:
         """Pass folders and the ledger live apart from the published tables' versions."""
@@ -153,6 +173,10 @@ class BatchLoad:
 
     def run(self, stage: DataFrame, batches_per_pass: int | None = None, max_passes: int | None = None) -> DataFrame:
         """Apply every pending batch in rising BatchID order; refresh the summary and view."""
+        recorded = self.ledger().orderBy(F.col("PassOrder").desc()).first()
+        if recorded:
+            # A stop between the ledger row and the switch leaves the published table behind.
+            self.wh.register("curated_sales", recorded.CuratedPath)
         todo = self.pending(stage)
         if batches_per_pass is None:
             passes = [todo] if todo.limit(1).count() else []

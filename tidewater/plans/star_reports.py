@@ -190,20 +190,15 @@ def quarterly_star(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def net_quantiles(fact: DataFrame, dim_product: DataFrame, accuracy: int = 100000,
-                  rank_tolerance: float = 0.01) -> DataFrame:
+def net_quantiles(fact: DataFrame, dim_product: DataFrame, accuracy: int = 100000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line net per category.
 
     ``percentile_approx`` keeps a bounded sketch per group and merges the
-    sketches after a map-side partial aggregate; ``accuracy`` bounds its rank
-    error at ``n / accuracy``.  It answers with the element of rank
-    ``ceil(q * n)``, up to one rank above ``q * n``; asking for ``q`` minus
-    just under the tolerated rank share centres that answer in the band
-    ``q * n +- rank_tolerance * n`` for small groups as well as large ones.
+    sketches after a map-side partial aggregate.  It answers with the element
+    of rank ``ceil(q * n)``, give or take ``n / accuracy`` ranks.
     """
     joined = fact.join(dim_product.select("ProductKey", "CategoryName"), "ProductKey")
-    shift = rank_tolerance * 0.99
-    q = F.percentile_approx("NetSalesAmount", [0.5 - shift, 0.9 - shift, 0.99 - shift], accuracy)
+    q = F.percentile_approx("NetSalesAmount", [0.5, 0.9, 0.99], accuracy)
     return joined.groupBy("CategoryName").agg(q.alias("_q")).select(
         "CategoryName",
         F.col("_q")[0].cast(AMOUNT).alias("P50"),

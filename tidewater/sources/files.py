@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text columns keep leading and trailing spaces and empty strings round-trip as NULL.
+# A text may hold line breaks, so each file is read by one task; the row limit keeps files small.
 _CSV_WRITE_OPTIONS = {
+    "maxRecordsPerFile": "1000000",
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -39,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     Reading text keeps the landed values exactly as written, so typing is a
     separate, explicit step; ``inferSchema`` would cost a full extra pass.
     """
-    reader = spark.read.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option(
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false").option(
         "ignoreTrailingWhiteSpace", "false"
     )
     if schema is not None:
@@ -50,8 +52,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """One JSON object per line; NULL properties are left out of the object."""
-    writer = df.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd")
+    """One JSON object per line, with every column as a property, also where it is NULL."""
+    writer = df.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd").option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -75,7 +77,7 @@ def write_json_arrays(df: DataFrame, path: str, batch_column: str, order: Sequen
     n = F.count(F.lit(1)).over(Window.partitionBy(batch_column))
     pos = F.row_number().over(w)
     props = [F.col(c) for c in df.columns if c != batch_column]
-    obj = F.to_json(F.struct(*props), {"dateFormat": "yyyy-MM-dd"})
+    obj = F.to_json(F.struct(*props), {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"})
     line = F.concat(
         F.when(pos == 1, F.lit("[")).otherwise(F.lit("")),
         obj,

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,18 +58,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the session's Hadoop file system."""
+    """Whether a file or folder exists, through the session's Hadoop file system.
+
+    Any other answer of the storage, such as a refused or lost connection, is
+    raised: taking it for "does not exist" would make a load start afresh.
+    """
     try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    except Exception:
-        # Without a JVM gateway (Spark Connect), probe the path with a listing read.
+        context = spark.sparkContext
+    except PySparkException:
+        # Spark Connect has no JVM gateway: probe the path with a listing read.
         try:
             spark.read.format("binaryFile").load(path).limit(1).collect()
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+    p = context._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(context._jsc.hadoopConfiguration()).exists(p)
 
 
 class Warehouse:
