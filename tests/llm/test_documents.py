@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm import bpe, decontaminate, jaccard, line_quality, pii, sharding, token_files
@@ -132,6 +133,19 @@ def test_encoding_equals_the_library(spark, odd_docs):
     for part_chars in (400, 32_768):
         encoded = bpe.encode_documents(odd_docs, path, part_chars).collect()
         assert Counter((r.doc_id, hashlib.sha256(",".join(map(str, r.ids)).encode()).hexdigest()) for r in encoded) == want
+    digests = bpe.token_digests(odd_docs, path).collect()
+    assert Counter((r.doc_id, r.ids_sha256) for r in digests) == want
+    texts = Counter((r.doc_id, hashlib.sha256((r.text or "").encode()).hexdigest()) for r in odd_docs.collect())
+    assert Counter((r.doc_id, r.decoded_sha256) for r in digests) == texts
+
+
+def test_decoding_equals_the_library_for_any_ids():
+    words = vocabulary(tokenizer_file("byte_bpe_50k.json"))
+    half_a_character = words.encode_whole("\u6f22")[:1]
+    whole = words.encode_whole("caf\u00e9 <|endoftext|> \u6f22")
+    for lists in ([whole, [], whole], [whole, half_a_character], [[]], []):
+        found = words.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist()
+        assert found == words.tokenizer.decode_batch(lists, skip_special_tokens=False)
 
 
 def test_joined_parts_equal_the_whole():

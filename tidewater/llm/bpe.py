@@ -12,10 +12,12 @@ in one of the three encodings.  So the result equals the encoding of the whole.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,25 +141,42 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     """``encoded`` with the ``text`` that each row's ``ids`` stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = vocabulary(path).tokenizer
+        words = vocabulary(path)
         for batch in batches:
-            lists = batch.column("ids")
-            for part in portions(lists):
-                ids = lists.slice(part.start, part.stop - part.start)
-                texts = tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False)
-                rest = [column.slice(part.start, len(ids)) for column in batch.columns]
-                yield pa.RecordBatch.from_arrays([*rest, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for part in portions(batch.column("ids")):
+                rows = batch.slice(part.start, part.stop - part.start)
+                yield pa.RecordBatch.from_arrays([*rows.columns, words.decode(rows.column("ids"))], [*rows.schema.names, "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
 
+def _sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.as_buffer() or b"").hexdigest() for text in texts], pa.string())
+
+
 def token_digests(docs: DataFrame, path: str) -> DataFrame:
     """Encode and decode ``docs``: token count and digests of ids and text per row."""
-    return decode_documents(encode_documents(docs, path), path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary(path)
+        for batch in batches:
+            for part in portions(batch.column("ids")):
+                rows = batch.slice(part.start, part.stop - part.start)
+                ids = rows.column("ids")
+                offsets = pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py())
+                numbers = pa.ListArray.from_arrays(offsets, ids.flatten().cast(pa.string()))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        rows.column("doc_id"),
+                        pc.list_value_length(ids).cast(pa.int64()),
+                        _sha256(pc.binary_join(numbers, ",")),
+                        _sha256(words.decode(ids)),
+                    ],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                )
+
+    return encode_documents(docs, path).mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 

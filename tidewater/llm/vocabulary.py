@@ -60,6 +60,16 @@ class Vocabulary:
         # A vocabulary that drops white space and lowers its input needs fewer pieces.
         self.plain_words = self.encode_whole(" A\nb ") == self.encode_whole("a b")
         self.pieces: dict[str, bytes] = {}
+        self.token_bytes = self._token_bytes() if type(self.tokenizer.decoder).__name__ == "ByteLevel" else None
+
+    def _token_bytes(self) -> pa.Array:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        byte_of = {chr(self.letters.get(byte, byte)): byte for byte in range(256)}
+        tokens = self.tokenizer.get_vocab()
+        held = [b""] * (max(tokens.values()) + 1)
+        for token, i in tokens.items():
+            held[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+        return pa.array(held, pa.binary())
 
     def encode_whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -118,6 +128,19 @@ class Vocabulary:
             parts[i] = np.array(self.encode_whole(texts[i]), dtype=np.uint32)
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, special tokens included."""
+        if self.token_bytes is not None:
+            pieces = self.token_bytes.take(lists.flatten())
+            _, ends, data = pieces.buffers()
+            offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            ends = np.frombuffer(ends, np.int32)[offsets] if len(pieces) else offsets
+            try:
+                return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), data]).cast(pa.string())
+            except pa.ArrowInvalid:  # ids that stop inside a character; the library marks the gap
+                pass
+        return pa.array(self.tokenizer.decode_batch(lists.to_pylist(), skip_special_tokens=False), pa.string())
+
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:
