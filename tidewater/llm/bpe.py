@@ -21,9 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.vocabulary import Vocabulary, portions, tokenizer_file, vocabulary
+from tidewater.llm.vocabulary import BATCH_CHARS, Vocabulary, portions, tokenizer_file, vocabulary
 
 PART_CHARS = 32_768
+#: Token ids that are decoded and digested at a time.
+BATCH_IDS = 1_000_000
 #: Bytes next to a cut that a truncated special token or contraction may have changed.
 MARGIN = 32
 
@@ -93,7 +95,7 @@ def _with_ids(path: str):
         words = vocabulary(path)
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for part in portions(texts):
+            for part in portions(texts, BATCH_CHARS // 2):
                 ids, starts = words.encode(texts[part])
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view(np.int32)))
                 rest = [column.slice(part.start, part.stop - part.start) for column in batch.columns[:-1]]
@@ -143,7 +145,7 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(path)
         for batch in batches:
-            for part in portions(batch.column("ids")):
+            for part in portions(batch.column("ids"), BATCH_IDS):
                 rows = batch.slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([*rows.columns, words.decode(rows.column("ids"))], [*rows.schema.names, "text"])
 
@@ -160,7 +162,7 @@ def token_digests(docs: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(path)
         for batch in batches:
-            for part in portions(batch.column("ids")):
+            for part in portions(batch.column("ids"), BATCH_IDS):
                 rows = batch.slice(part.start, part.stop - part.start)
                 ids = rows.column("ids")
                 offsets = pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py())
