@@ -50,7 +50,7 @@ def odd_dir() -> str:
 
 def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in [*SOURCE_TABLES, "line_cancellation"]:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -202,6 +202,11 @@ def scd_type2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build(spark, tables_dir, ["scd_type2"]).table("scd_type2")
 
 
+def scd_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's type 2 versions in time order, without the version key."""
+    return scd_type2(spark, tables_dir).drop("CustomerKey").orderBy("BusinessCustomerID", "EffectiveStartDate")
+
+
 def scd_type3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 3 customer dimension after all snapshots: latest values plus the previous city."""
     return build(spark, tables_dir, ["scd_type3"]).table("scd_type3")
@@ -347,6 +352,8 @@ SELECT row_number() OVER (ORDER BY BatchID, BusinessCustomerID) AS HistoryKey, B
 FROM v WHERE pBatch IS NOT NULL
 """
 
+HISTORY_SQL = f"SELECT * EXCLUDE (CustomerKey) FROM ({TYPE2_SQL}) ORDER BY BusinessCustomerID, EffectiveStartDate"
+
 CURRENT_SQL = f"SELECT * FROM ({TYPE2_SQL}) WHERE IsCurrent = 1"
 
 JOB_COUNTS_SQL = " UNION ALL ".join(

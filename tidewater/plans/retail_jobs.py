@@ -404,6 +404,9 @@ SELECT *, CASE WHEN count(*) OVER (PARTITION BY BatchID, OrderID, OrderLineID) >
 FROM (SELECT DISTINCT * FROM retail_stage)
 """
 
+# Every valid row of every batch, as the curated table would hold it.
+VALID_ROWS_SQL = f"SELECT {_CURATED_SELECT} FROM ({_LABELED_BATCHES_SQL}) WHERE st = 'Valid'"
+
 CURATED_SQL = f"""
 SELECT {_CURATED_SELECT}
 FROM (SELECT *, row_number() OVER (PARTITION BY OrderID, OrderLineID ORDER BY BatchID DESC) AS rn
