@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.money import AMOUNT, PERCENT_1, exact_ratio
+from tidewater.functions.money import AMOUNT, exact_ratio
 from tidewater.functions.sql_text import exact_ratio_sql
 from tidewater.plans import customers, star
 from tidewater.plans.star_reports import DIM_STORE_SQL, FACT_LINES_SQL
@@ -74,7 +74,7 @@ def bought_together(fact: DataFrame, partners: int = 3) -> DataFrame:
         "PairRank",
         "PartnerProductKey",
         "SharedOrders",
-        exact_ratio("SharedOrders", "Orders", places=1, multiplier=100, to=PERCENT_1, input_scale=0).alias("SharedPct"),
+        exact_ratio("SharedOrders", "Orders", places=1, multiplier=100, to="decimal(5,1)", input_scale=0).alias("SharedPct"),
     )
 
 
@@ -117,7 +117,7 @@ def cohort_retention(order_header: DataFrame) -> DataFrame:
         "MonthsSince",
         "CohortCustomers",
         "ActiveCustomers",
-        exact_ratio("ActiveCustomers", "CohortCustomers", places=1, multiplier=100, to=PERCENT_1, input_scale=0).alias(
+        exact_ratio("ActiveCustomers", "CohortCustomers", places=1, multiplier=100, to="decimal(5,1)", input_scale=0).alias(
             "RetentionPct"
         ),
     )
