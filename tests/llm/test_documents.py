@@ -231,3 +231,25 @@ def test_edited_passages_are_found_and_clean_texts_are_not(spark, odd_docs):
     docs = odd_docs.unionByName(spark.createDataFrame([(500, f"x {items[2][1].upper()}!", "s", 1, 1)], SCHEMA))
     assert [(r.doc_id, r.item_id, r.edits) for r in decontaminate.find_passages(docs, benchmark).collect()] == [(500, 2, 0)]
     assert decontaminate.drop_contaminated(docs, benchmark).count() == odd_docs.count()
+
+
+def test_excerpts_and_short_items_are_found():
+    rnd = random.Random(5)
+    prose = lambda n: " ".join("".join(rnd.choices("abcdefghij", k=rnd.randint(2, 8))) for _ in range(n))
+    item = prose(200)
+    known = decontaminate.Passages([(1, item), (2, "Who wrote it?"), (3, "of"), (4, prose(60))])
+    words = item.split()
+    for first in (0, 1, 77, 140):
+        excerpt = " ".join(words[first : first + 60])
+        before = prose(50) + " "
+        (place,) = known.find(f"{before}{excerpt} {prose(50)}")
+        # The pieces at both ends may reach past the excerpt within their edits, or miss up to a step of it.
+        assert place[0] == 1 and place[3] <= 8
+        assert -12 <= place[1] - len(before) <= 40 and -12 <= len(before + excerpt) - place[2] <= 40
+        edited = excerpt[:150] + "X" + excerpt[151:]
+        (again,) = known.find(f"{before}{edited} {prose(50)}")
+        assert again[0] == 1 and 1 <= again[3] <= 9
+    assert known.find(f"{prose(9)} {item} {prose(9)}")[0][3] == 0 and len(known.find(item)) == 1
+    assert known.find("So: who  wrote it") == [(2, 4, 17, 0)]
+    assert known.find("often who wrote its end") == []
+    assert known.find("of") == [(3, 0, 2, 0)]

@@ -8,6 +8,11 @@ of 2e diagonals, with bands overlapping by half so that some band holds them
 all.  Bands that reach the bound are verified by a banded alignment, which
 accepts exactly the stretches within the edit budget.
 
+Excerpts count as well.  So each item is searched for whole and in overlapping
+pieces of ``PIECE_CHARS`` characters, and neighbouring pieces that a document
+holds in a row are reported as one place.  Items too short to tell an edit from
+another text must stand in a document exactly, as whole words.
+
 Documents stay where they are: the benchmark is small, travels to every task,
 and nothing is shuffled.  A benchmark over ``BLOCK_CHARS`` characters is taken
 in blocks of that size, one pass over the documents each.
@@ -25,9 +30,11 @@ from pyspark.sql import functions as F
 Q = 12
 #: Edits allowed per hundred characters of a passage.
 EDITS_PER_100 = 6
-#: Passages shorter than this say too little to accuse a document.
+#: Items shorter than this are found only where they stand unchanged.
 MIN_CHARS = 40
-BLOCK_CHARS = 32_000_000
+#: An excerpt of ``PIECE_CHARS + PIECE_STEP`` characters holds a whole piece wherever it begins.
+PIECE_CHARS, PIECE_STEP = 80, 40
+BLOCK_CHARS = 10_000_000
 _TABLE_BITS = 22
 _FOUND = "doc_id long, item_id long, start long, end long, edits int"
 
@@ -57,19 +64,72 @@ def grams(codes: np.ndarray) -> np.ndarray:
     return (run[:-8] * power(4) + run[4:-4]) * power(4) + run[8:]
 
 
+class ShortItems:
+    """Items that are found only as they are, as whole words."""
+
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self):
+        self.ids: dict[int, dict[bytes, list[int]]] = {}  # by length and characters
+        self.hashes: dict[int, np.ndarray] = {}
+
+    def add(self, item_id: int, codes: np.ndarray) -> None:
+        if len(codes) and codes[-1] == 32:
+            codes = codes[:-1]
+        if len(codes):
+            self.ids.setdefault(len(codes), {}).setdefault(codes.tobytes(), []).append(item_id)
+
+    def close(self) -> None:
+        """Prepare the look-up, once all items are added."""
+        for size, known in self.ids.items():
+            rows = np.frombuffer(b"".join(known), dtype=np.uint32).reshape(-1, size)
+            self.hashes[size] = np.unique((rows * self._powers(self.BASE, size)).sum(axis=1, dtype=np.uint64))
+
+    @staticmethod
+    def _powers(base: int, n: int) -> np.ndarray:
+        return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))[:n]
+
+    def find(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item_id, start, end) for each place."""
+        if not self.ids or not len(codes):
+            return []
+        gap = np.concatenate([[True], codes == 32, [True]])  # before each character, and after the last
+        starts = np.flatnonzero(gap[:-2] & ~gap[1:-1])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * self._powers(self.BASE, len(codes)))])
+        back = self._powers(pow(self.BASE, -1, 1 << 64), len(codes))
+        found = []
+        for size, known in self.ids.items():
+            at = starts[starts + size <= len(codes)]
+            at = at[gap[at + size + 1]]
+            for s in at[np.isin((sums[at + size] - sums[at]) * back[at], self.hashes[size])].tolist():
+                found += [(item_id, s, s + size) for item_id in known.get(codes[s : s + size].tobytes(), ())]
+        return found
+
+
 class Passages:
-    """Benchmark items with their q-grams, sorted for look-up."""
+    """Benchmark items and their pieces with their q-grams, sorted for look-up."""
 
     def __init__(self, items: list[tuple[int, str]], edits_per_100: int = EDITS_PER_100):
-        self.items = []
+        self.short = ShortItems()
+        self.texts: list[tuple[int, np.ndarray]] = []
+        self.items: list[np.ndarray] = []  # whole items and pieces
+        origin = []  # of each: its text, where it begins there, whether it is whole
         for item_id, text in items:
             codes = normalised(text or "")[0]
-            if len(codes) >= MIN_CHARS:
-                self.items.append((item_id, codes))
-        self.sizes = np.array([len(c) for _, c in self.items], dtype=np.int64)
+            if len(codes) < MIN_CHARS:
+                self.short.add(item_id, codes)
+                continue
+            last = len(codes) - PIECE_CHARS
+            begins = [*range(0, last, PIECE_STEP), last] if last > 0 else []
+            self.items += [codes, *[codes[b : b + PIECE_CHARS] for b in begins]]
+            origin += [(len(self.texts), 0, True), *[(len(self.texts), b, False) for b in begins]]
+            self.texts.append((item_id, codes))
+        self.short.close()
+        self.origin = origin
+        self.sizes = np.array([len(c) for c in self.items], dtype=np.int64)
         self.edits = self.sizes * edits_per_100 // 100
         self.bounds = np.maximum(1, self.sizes + 1 - Q - Q * self.edits)
-        every = [grams(c) for _, c in self.items]
+        every = [grams(c) for c in self.items]
         hashes = np.concatenate(every) if every else np.empty(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -79,18 +139,24 @@ class Passages:
         self.known[self.hashes >> np.uint64(64 - _TABLE_BITS)] = True
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
-        """(item_id, start, end, edits) for each place that holds a passage."""
-        if not self.items or len(text) < MIN_CHARS:
-            return []
+        """(item_id, start, end, edits) for each place that holds an item or an excerpt of one."""
         codes, positions = normalised(text)
+        places = [(item_id, s, e, 0) for item_id, s, e in self.short.find(codes)]
+        if self.items:
+            places += self._joined(codes, self._places(codes))
+        spans = {(item_id, int(positions[s]), int(positions[e - 1]) + 1, edits) for item_id, s, e, edits in places}
+        return sorted(spans, key=lambda span: (span[1], span[0]))
+
+    def _places(self, codes: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
+        """Start, end and edits of the places that hold each whole item or piece."""
         here = grams(codes)
         at = np.flatnonzero(self.known[here >> np.uint64(64 - _TABLE_BITS)])
         if len(at) < self.bounds.min():
-            return []
+            return {}
         first = np.searchsorted(self.hashes, here[at])
         count = np.searchsorted(self.hashes, here[at], "right") - first
         if count.sum() < self.bounds.min():
-            return []
+            return {}
         hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         item, spot = self.item[hit], np.repeat(at, count)
         diagonal = spot - self.place[hit] + self.sizes[item]  # not negative
@@ -105,19 +171,50 @@ class Passages:
                 i = int(key >> 40)
                 low = int(((key & ((1 << 40) - 1)) * 2 - shift) * max(1, self.edits[i]) - self.sizes[i])
                 found.append((i, low))
-        places: list[tuple[int, int, int, int]] = []
-        for i, low in found:
-            if any(i == k and low - self.edits[i] <= start <= low + 3 * self.edits[i] for k, start, _, _ in places):
+        places: dict[int, list[tuple[int, int, int]]] = {}
+        wholes: dict[int, list[tuple[int, int, int]]] = {}
+        for i, low in sorted(found, key=lambda f: not self.origin[f[0]][2]):  # whole items first
+            text, _, whole = self.origin[i]
+            edits = int(self.edits[i])
+            if any(low - edits <= start <= low + 3 * edits for start, _, _ in places.get(i, ())):
                 continue  # the overlapping band has found this place already
-            match = self._aligned(codes, i, low)
+            if not whole and any(start <= low + PIECE_CHARS // 2 < end for start, end, _ in wholes.get(text, ())):
+                continue  # a piece of an item found whole
+            match = self._aligned(codes, self.items[i], edits, low)
             if match:
-                places.append((i, *match))
-        spans = {(self.items[i][0], int(positions[s]), int(positions[e - 1]) + 1, edits) for i, s, e, edits in places}
-        return sorted(spans, key=lambda span: (span[1], span[0]))
+                places.setdefault(i, []).append(match)
+                if whole:
+                    wholes.setdefault(text, []).append(match)
+        return places
+
+    def _joined(self, codes: np.ndarray, places: dict[int, list[tuple[int, int, int]]]) -> list[tuple[int, int, int, int]]:
+        """(item_id, start, end, edits) with pieces that follow each other as one place."""
+        found, pieces = [], []
+        for i, matches in places.items():
+            text, begin, whole = self.origin[i]
+            if whole:
+                found += [(self.texts[text][0], *match) for match in matches]
+            else:
+                pieces += [(text, start, begin, end, edits) for start, end, edits in matches]
+        runs: list[list[int]] = []  # text, start, end, first and last piece's begin, diagonal, edits, pieces
+        for text, start, begin, end, edits in sorted(pieces):
+            if runs:
+                run = runs[-1]
+                shift = abs(start - begin - run[5])
+                if run[0] == text and run[4] < begin <= run[4] + PIECE_CHARS and shift <= PIECE_STEP // 2:
+                    run[2], run[4:] = end, [begin, start - begin, run[6] + edits + shift, run[7] + 1]
+                    continue
+            runs.append([text, start, end, begin, begin, start - begin, edits, 1])
+        for text, start, end, first, last, _, edits, count in runs:
+            item_id, whole = self.texts[text]
+            # Pieces overlap, so their edits are counted anew over the whole stretch.
+            match = self._aligned(codes, whole[first : last + PIECE_CHARS], edits, start) if count > 1 else None
+            found.append((item_id, *(match or (start, end, edits))))
+        return found
 
-    def _aligned(self, codes: np.ndarray, i: int, low: int) -> tuple[int, int, int] | None:
-        """Best alignment of item ``i`` on the diagonals from ``low`` on, if within its budget."""
-        passage, edits = self.items[i][1], int(self.edits[i])
+    @staticmethod
+    def _aligned(codes: np.ndarray, passage: np.ndarray, edits: int, low: int) -> tuple[int, int, int] | None:
+        """Best alignment of ``passage`` on the diagonals from ``low`` on, if within ``edits``."""
         band = 4 * edits + 1
         first = low - edits
         padded = np.zeros(len(passage) + band + 1, dtype=np.uint32)
@@ -149,12 +246,13 @@ class Passages:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, edits_per_100: int = EDITS_PER_100) -> DataFrame:
-    """Every place where a row of ``docs`` holds a passage of ``benchmark``.
+    """Every place where a row of ``docs`` holds an item of ``benchmark`` or an excerpt of one.
 
     Returns ``doc_id``, ``item_id``, the place in code points (end exclusive)
     and the number of edits.  Case, punctuation and spacing do not count.
-    NULL and empty texts hold nothing, items under ``MIN_CHARS`` characters are
-    left out, and repeated documents or items are reported each.
+    NULL and empty texts hold nothing, items under ``MIN_CHARS`` characters count
+    only where they stand without edits, and repeated documents or items are
+    reported each.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text IS NOT NULL")
