@@ -124,6 +124,15 @@ def test_disguises_map_back_to_the_source(disguised, kind, span):
         assert disguised[spans[0][1] : spans[0][2]] == span
 
 
+@pytest.mark.parametrize("text, want", [
+    # Made-up addresses with a look-alike letter in the name, then in the domain.
+    ("mail john.sm\u0456th@example.com now", "mail [EMAIL] now"),
+    ("mail john.smith@example.c\u043em now", "mail [EMAIL] now"),
+])
+def test_masks_cover_all_of_a_partly_disguised_address(text, want):
+    assert pii.masked(text, pii.find_spans(text)[1]) == want
+
+
 def test_encoding_equals_the_library(spark, odd_docs):
     path = tokenizer_file("byte_bpe_50k.json")
     words = vocabulary(path)

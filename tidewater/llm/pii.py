@@ -157,10 +157,11 @@ def find_disguised(text: str) -> list[Span]:
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and all spans: disguised ones join where they overlap no plain one."""
+    """Plain spans, and all spans: disguised ones join unless a plain one of their kind covers them."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     plain = sorted(find_plain(text), key=order)
-    more = [s for s in find_disguised(text) if not any(s[1] < p[2] and p[1] < s[2] for p in plain)]
+    covers = lambda p, s: p[0] == s[0] and p[1] <= s[1] and s[2] <= p[2]
+    more = [s for s in find_disguised(text) if not any(covers(p, s) for p in plain)]
     return plain, sorted(plain + more, key=order)
 
 
