@@ -115,6 +115,7 @@ def test_plain_personal_data_follows_the_patterns():
     ("mail jane at example dot org now", "email", "jane at example dot org"),
     ("mail jаne@exаmple.org now", "email", "jаne@exаmple.org"),
     ("ring +one two one two five five five zero one nine nine now", "phone", None),
+    ("seen from 203 (dot) 0 (dot) 113 (dot) 9 now", "ip", "203 (dot) 0 (dot) 113 (dot) 9"),  # made up
     ("look at the dot on the wall", None, None),
 ])
 def test_disguises_map_back_to_the_source(disguised, kind, span):

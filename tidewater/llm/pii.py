@@ -53,6 +53,7 @@ _DISGUISED_AT = re.compile(
     rf"(?<={_NAME})(?:{_AT}| at (?={_NAME}{{1,63}}(?:{_DOT}{_NAME}{{1,63}}){{0,3}}?{_DOT}{_ENDINGS}\b))(?={_NAME})", re.I
 )
 _DISGUISED_DOT = re.compile(rf"(?<={_NAME}){_DOT}(?={_NAME})", re.I)
+_DOT_IN_NUMBER = re.compile(rf"(?<=[0-9]){_DOT}(?=[0-9])", re.I)
 _DISGUISE = re.compile(r"[ (\[{](?:at|dot)[ )\]}]", re.I)
 
 
@@ -149,8 +150,8 @@ def find_disguised(text: str) -> list[Span]:
     copy = Rewritten(text.translate(HOMOGLYPHS) if strange else text)
     copy.replace(_SPELLED, _spelled_digits)
     copy.replace(_DISGUISED_AT, lambda _: "@")
-    if "@" in copy.text:
-        copy.replace(_DISGUISED_DOT, lambda _: ".")
+    # Without an "@" only numbers can gain from a dot.
+    copy.replace(_DISGUISED_DOT if "@" in copy.text else _DOT_IN_NUMBER, lambda _: ".")
     if not (strange or copy.changed):
         return []
     return [(kind, copy.source(start), copy.source(end, True)) for kind, start, end in find_plain(copy.text)]
