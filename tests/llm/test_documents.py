@@ -96,6 +96,15 @@ def test_capacity_is_the_smallest_feasible(spark):
         assert ends.smallest_capacity(shards) == want
 
 
+@pytest.mark.parametrize("before", [6, 13, 19])
+def test_a_group_of_a_third_of_all_bytes_leaves_the_shards_even(spark, before):
+    sizes = [10] * before + [100] + [10] * (20 - before)
+    ends = sharding.GroupEnds(spark.createDataFrame(list(enumerate(sizes)), "group long, size long"))
+    assert ends.smallest_capacity(8) == 100
+    cuts = [0, *ends.cuts(8), 300]
+    assert max(b - a for a, b in zip(cuts, cuts[1:])) == 100
+
+
 def test_plain_personal_data_follows_the_patterns():
     # Made-up addresses and numbers.
     text = "Write a.b+c@mail.example.org, call +1 (212) 555-0199 or pay 4111 1111 1111 1111 from 10.0.0.255 or 1.2.3.999."

@@ -49,6 +49,7 @@ class GroupEnds:
 
     def last_at_most(self, targets: list[int]) -> list[int]:
         """For each target, the last group end that does not pass it; 0 if none."""
+        targets = [min(t, self.total) for t in targets]  # beyond the last group there is nothing to find
         marks = sorted(set(targets))
         near = self.ends.where((F.col("end") > marks[0] - self.largest) & (F.col("end") <= marks[-1]))
         slot = F.size(F.filter(F.lit(marks), lambda mark: mark < F.col("end")))
