@@ -236,6 +236,15 @@ def test_near_duplicates_take_odd_rows(spark, odd_docs):
     assert jaccard.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = lambda k: " ".join(f"{k}w{i}" for i in range(40))
+    rows = [(None, text("a")), (7, text("a")), (5, text("a") + " end"), (5, text("a") + " end"), (5, text("b"))]
+    rows += [(None, text("c"))] * 3 + [(8, text("d"))] * 2 + [(9, None)]
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(5, text("a") + " end"), (5, text("b")), (None, text("c")), (8, text("d")), (9, None)]
+    assert Counter(map(tuple, kept)) == Counter(want)
+
+
 def test_edited_passages_are_found_and_clean_texts_are_not(spark, odd_docs):
     rnd = random.Random(8)
     prose = lambda n: " ".join("".join(rnd.choices("abcdefghij", k=rnd.randint(2, 8))) for _ in range(n))

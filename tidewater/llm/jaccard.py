@@ -299,9 +299,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(first.doc_id), "left_semi")
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, so repeated ids and NULL ids
+    are no exception.  A NULL id comes after all others.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("component")
+    )
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    ranked = rows.select("row", order.alias("order")).join(groups, "row")
+    first = ranked.groupBy("component").agg(F.min_by("row", "order").alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
