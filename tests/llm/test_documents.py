@@ -60,6 +60,22 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert all("\n" not in kept[i] for i in range(12))
 
 
+def test_pages_that_are_mostly_menu_go_but_edited_copies_stay(spark):
+    rnd = random.Random(6)
+    own = lambda n: " ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(n))
+    menu = "\n".join(own(12) for _ in range(5))
+    rows = [(i, f"{menu}\n{own(40)}", "a") for i in range(30)]
+    text = [own(40).split() for _ in range(5)]
+    for i in range(30):  # one changed word in one or two of five lines
+        lines = [list(line) for line in text]
+        for k in rnd.sample(range(5), 1 + i % 2):
+            lines[k][rnd.randrange(40)] = own(1)
+        rows.append((100 + i, "\n".join(map(" ".join, lines)), "a"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in line_quality.clean_documents(docs).collect()}
+    assert kept == {i: text for i, text, _ in rows if i >= 100}
+
+
 def test_shards_are_even_and_keep_copies_together(spark, odd_docs):
     rnd = random.Random(2)
     texts = ["x" * rnd.randrange(400) for _ in range(300)]

@@ -4,9 +4,12 @@ Boilerplate (menus, licence notes, cookie banners) recurs line by line in
 documents that otherwise differ.  Every line is normalised and hashed together
 with its host, and the documents that hold it are counted.  Copies of one text
 also share all their lines, yet they are no boilerplate: finding them is the
-job of de-duplication.  So a document counts towards a line only if at least half of its
-words stand in lines of its own.  Lines above the limit are removed, and a
-document that loses more than half of its words is rejected as depleted.
+job of de-duplication.  So a document counts towards a line only if at least a
+tenth of its words are its own.  A copy with a few edits has many lines of its
+own but hardly any words: words are therefore no longer its own if they stand in
+a short phrase that a frequent line or enough other documents hold as well.
+Lines above the limit are removed, and a document that loses more than half of
+its words is rejected as depleted.
 
 Line keys are 64 bits wide; two lines that collide add up their counts, which
 matters only if their sum passes the limit.
@@ -27,6 +30,11 @@ from tidewater.llm.tables import row_key, stored
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 WINDOW = 8
+PHRASE = 5
+#: Documents with fewer own words than one in OWN_PART are copies.
+OWN_PART = 10
+#: Up to so many documents (8 bytes each) are picked by sending their keys to every task.
+MAX_SENT_KEYS = 2_000_000
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _FACTS = (
     "row_key long, doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long,"
@@ -96,6 +104,66 @@ def _facts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=[f.split()[0] for f in _FACTS.split(", ")] if rows else None)
 
 
+def _phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The phrases of each document's own lines with the places of their words.
+
+    Phrases of frequent lines come without a document, once per task.
+    """
+    seen: set[int] = set()
+    for batch in batches:
+        rows = []
+        for key, host, text, frequent in zip(batch.row_key, batch.host, batch.text, batch.frequent):
+            seed, common, at = host_seed(host), set(frequent), 0
+            own: dict[int, set[int]] = {}
+            # Phrases keep their digits: numbers that differ are own words.
+            for line, words in zip(normalised_lines(text), text.lower().encode().split(b"\n")):
+                whole = line_key(line, seed)
+                if not line or whole in seen:
+                    continue
+                words, size = words.split(), min(PHRASE, len(line))
+                phrases = [line_key(words[i : i + size], seed) for i in range(len(line) - size + 1)]
+                if whole in common:
+                    seen.add(whole)
+                    rows += [(None, phrase, []) for phrase in phrases]
+                    continue
+                for i, phrase in enumerate(phrases, at):
+                    own.setdefault(phrase, set()).update(range(i, i + size))
+                at += len(line)
+            rows += [(key, phrase, list(places)) for phrase, places in own.items()]
+        yield pd.DataFrame({
+            "row_key": pd.array([r[0] for r in rows], "Int64"),
+            "phrase": np.array([r[1] for r in rows], np.int64),
+            "places": pd.Series([r[2] for r in rows], dtype=object),
+        })
+
+
+def _borrowed_words(source: DataFrame, shared: DataFrame, max_documents: int) -> DataFrame:
+    """Per ``row_key`` the words outside frequent lines that stand in frequent phrases.
+
+    Only documents with a tenth of their words in frequent lines are looked at:
+    the others have enough lines of their own.
+    """
+    doubtful = stored(
+        shared.where(OWN_PART * F.col("shared_words") > F.col("n_words")).select(
+            "row_key", F.col("held.line").alias("frequent")
+        ).dropDuplicates(["row_key"]),
+        "doubtful-documents",
+    )
+    keys = doubtful.select("row_key")
+    if keys.count() <= MAX_SENT_KEYS:  # the other texts then stay where they are
+        keys = F.broadcast(keys)
+    texts = source.join(keys, "row_key", "left_semi")
+    phrases = stored(
+        texts.join(doubtful, "row_key").mapInPandas(_phrases, "row_key long, phrase long, places array<int>"), "phrases"
+    )
+    often = phrases.groupBy("phrase").agg(F.count("row_key").alias("documents"), F.count("*").alias("all")).where(
+        (F.col("documents") > max_documents) | (F.col("all") > F.col("documents"))
+    )
+    return phrases.where("row_key IS NOT NULL").join(often.select("phrase"), "phrase").groupBy("row_key").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("borrowed_words")
+    )
+
+
 def judge_documents(
     docs: DataFrame, host: str = "source", max_documents: int = 10, min_words: int = 20, max_repeated: int = 30
 ) -> DataFrame:
@@ -117,17 +185,21 @@ def judge_documents(
     )
     facts = stored(source.mapInPandas(_facts, _FACTS).withColumn("row", F.monotonically_increasing_id()), "line-facts")
     lines = facts.select(
-        "row", "n_words", F.explode(F.arrays_zip(F.col("line_keys").alias("line"), F.col("line_words").alias("words"))).alias("l")
-    ).select("row", "n_words", "l.line", "l.words")
+        "row", "row_key", "n_words", F.explode(F.arrays_zip(F.col("line_keys").alias("line"), F.col("line_words").alias("words"))).alias("l")
+    ).select("row", "row_key", "n_words", "l.line", "l.words")
     over = F.col("documents") > max_documents
     frequent = lines.groupBy("line").agg(F.count("*").alias("documents")).where(over).select("line")
     shared = stored(
         lines.join(frequent, "line")
-        .groupBy("row", "n_words")
+        .groupBy("row", "row_key", "n_words")
         .agg(F.sum("words").alias("shared_words"), F.collect_list(F.struct("line", "words")).alias("held")),
         "shared-lines",
     )
-    held = shared.select("row", (2 * F.col("shared_words") <= F.col("n_words")).alias("own_text"), F.inline("held"))
+    borrowed = _borrowed_words(source, shared, max_documents)
+    own_words = F.col("n_words") - F.col("shared_words") - F.coalesce("borrowed_words", F.lit(0))
+    held = shared.join(borrowed, "row_key", "left").select(
+        "row", (OWN_PART * own_words >= F.col("n_words")).alias("own_text"), F.inline("held")
+    )
     common = (
         held.where("own_text").groupBy("line").agg(F.count("*").alias("documents")).where(over).select("line")
     )
