@@ -56,9 +56,9 @@ def test_manifest_equals_the_plain_version_and_finds_changed_rows(spark):
         found = merkle.manifest(docs, fanout).withColumns({
             "digest": merkle.proof_digest(F.col("proof")),
             "folded": merkle.folded_root(F.col("leaf"), F.col("proof")),
-            "wrong": merkle.folded_root(F.lit("0" * 64), F.col("proof")),
+            "wrong": merkle.folded_root(F.lit(b"0" * 32), F.col("proof")),
         }).collect()
-        got = sorted((-1 if r.doc_id is None else r.doc_id, r.leaf, r.subroot, r.root, r.digest) for r in found)
+        got = sorted((-1 if r.doc_id is None else r.doc_id, *(bytes(h).hex() for h in (r.leaf, r.subroot, r.root, r.digest))) for r in found)
         assert got == plain_manifest(rows, fanout)
         assert all(r.folded == r.root != r.wrong for r in found)
 
