@@ -1,26 +1,30 @@
 """Near-duplicate documents by an exact Jaccard join on word shingles.
 
 Two sets that overlap enough differ in few elements: with a similarity of at
-least 0.8, sets of a and b elements differ in at most (a + b) / 9.  So the
-domain of all shingles is partitioned into more parts than that.  At least one
-part then holds exactly the same elements in both sets, and the hash of a
-part's elements is a signature that they share.  Sets are compared within bands
-of similar size, which fix the number of parts, and once more across each
+least 0.8, sets of a and b elements differ in at most (a + b) / 9.  So the domain
+of all shingles is partitioned into a little more than half as many parts as that,
+and each part into ``SMALLER`` smaller ones.  At least one part then holds no more
+than one of the differences, and all its smaller parts but one are equal in both
+sets.  Each choice of all smaller parts but one is a subset whose elements make a
+signature, and linked sets share at least one signature.  Sets are compared within
+bands of similar size, which fix the number of parts, and once more across each
 border between two bands.
 
-A part that only holds shingles of some widespread passage says little, and so
-does an empty one.  A set leaves such parts out as long as more others remain
-than elements can differ: one of those must then be equal in both sets.  What
-counts as widespread is estimated from a sample.  It decides how many
-candidates there are, never which links are found.
+A subset that only holds shingles of some widespread passage says little, and so
+does an empty one.  A set leaves such subsets out as long as enough parts remain
+of which every subset tells something.  What counts as widespread is estimated from
+a sample.  It decides how many candidates there are, never which links are found.
 
 Sharing a signature only makes two sets candidates.  Comparing all pairs behind
 a frequent signature would take quadratic work, so a first round compares each
 set with one other only: of the smallest sets behind its signatures, the one it
 meets most often.  Whatever that connects needs no further pairs.  A second
 round does the same for large signatures whose sets are not yet connected, with
-several other sets to choose from.  The last round compares all pairs of a
-signature that are still in different components, which leaves no link unseen.
+several other sets to choose from.  The last round takes all sets of signatures
+that are still in different components.  Two of them meet if they also share one of
+their rarest shingles, as linked sets must: pages of one template that are too
+different to link share the template's shingles, but not those.  That leaves no
+link unseen.
 
 Documents with equal shingle sets are one node from the start.  Nodes, shingles
 and signatures are 64-bit hashes.
@@ -39,11 +43,15 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.shingles import _mixed, shingle_sets
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import portions, stored
 
 #: Two sets link when 100 * shared >= SIMILAR * all.
 SIMILAR = 80
 BAND_GROWTH = 1.5625
+#: Smaller parts of each part of the domain.
+SMALLER = 3
+#: Bytes of text that a worker turns into shingle sets at a time.
+PORTION = 2_000_000
 SKETCH_WORDS = 8
 #: Up to so many sets (8 bytes each) are looked up by sending their keys to every task.
 MAX_SENT_KEYS = 2_000_000
@@ -75,27 +83,49 @@ def comparisons(size: int) -> list[tuple[int, int]]:
     return found
 
 
-def signatures(shingles: np.ndarray, widespread: np.ndarray) -> np.ndarray:
-    """The signatures of one sorted set; ``widespread`` is a bitmap of shingles."""
+def _widespread(shingles: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Which shingles are in the bitmap."""
+    bit = shingles & np.uint64(len(bitmap) * 8 - 1)
+    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def signatures(shingles: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """The signatures of one sorted set; ``bitmap`` holds the widespread shingles."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(shingles))])
-    bit = shingles & np.uint64(len(widespread) * 8 - 1)
-    rare = (widespread[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 0
-    rare_sums = np.concatenate([[0], np.cumsum(rare)])
+    rare_sums = np.concatenate([[0], np.cumsum(~_widespread(shingles, bitmap))])
     found = []
     for name, differences in comparisons(len(shingles)):
-        parts = differences + 1 + (differences + 1) // 8
+        enough = differences // 2 + 1  # of so many parts, one has a single difference at most
+        parts = enough + enough // 8
         # Parts are equal ranges of the hash, so each is a stretch of the sorted set.
-        number = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        ends = np.searchsorted(number, np.arange(parts + 1, dtype=np.uint64))
-        for telling in (rare_sums[ends[1:]] > rare_sums[ends[:-1]], ends[1:] > ends[:-1], ends[1:] >= 0):
-            used = np.flatnonzero(telling)
-            if len(used) > differences:
+        number = ((shingles >> np.uint64(32)) * np.uint64(parts * SMALLER)) >> np.uint64(32)
+        ends = np.searchsorted(number, np.arange(parts * SMALLER + 1, dtype=np.uint64))
+        # One row per part; column k stands for all its smaller parts but the k-th.
+        without = lambda held: held.reshape(parts, SMALLER).sum(axis=1, keepdims=True, dtype=held.dtype) - held.reshape(parts, SMALLER)
+        rare, any_held = without(rare_sums[ends[1:]] - rare_sums[ends[:-1]]) > 0, without(np.diff(ends)) > 0
+        for telling in (rare, any_held, np.ones_like(rare)):
+            if telling.all(axis=1).sum() >= enough:
                 break
-        held = sums[ends[used + 1]] - sums[ends[used]]
-        found.append(_mixed(held + _mixed(used.astype(np.uint64) + np.uint64(name << 40))))
+        place = np.arange(parts * SMALLER, dtype=np.uint64).reshape(parts, SMALLER) + np.uint64(name << 40)
+        # The smaller parts' places count too, so that elements cannot change places unseen.
+        held = _mixed(sums[ends[1:]] - sums[ends[:-1]] + _mixed(place.ravel()))
+        found.append(_mixed(without(held) + _mixed(place))[telling])
     return np.concatenate(found).view(np.int64)
 
 
+def rarest(shingles: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, int]:
+    """The first shingles of a sorted set, rare ones before widespread ones, and how many count for the smaller set.
+
+    Of two linked sets the larger shares one of these with the first ones of the
+    smaller: otherwise too few would be left to share.
+    """
+    often = _widespread(shingles, bitmap)
+    size = len(shingles)
+    first = size - -(-SIMILAR * size // 100) + 1
+    fewer = size - -(-2 * SIMILAR * size // (100 + SIMILAR)) + 1
+    return np.concatenate([shingles[~often], shingles[often]])[:first], fewer
+
+
 def node_of(shingles: np.ndarray) -> int | None:
     """Signed 64-bit key of a set; None for the empty set."""
     if not len(shingles):
@@ -111,7 +141,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _document_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches, PORTION):
         sets = shingle_sets(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
             [
@@ -124,49 +154,58 @@ def _document_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Nodes and sets, a portion at a time; copies within a task come once."""
+    seen: set[int] = set()
+    for batch in portions(batches, PORTION):
+        found = []
+        for shingles in shingle_sets(batch.column("text")):
+            node = node_of(shingles)
+            if node is not None and node not in seen:
+                seen.add(node)
+                found.append((node, shingles))
+        if found:
+            yield found
+
+
 def _signature_rows(widespread: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # copies within a task add nothing
-        for batch in batches:
-            nodes, found = [], []
-            for shingles in shingle_sets(batch.column("text")):
-                node = node_of(shingles)
-                if node is not None and node not in seen:
-                    seen.add(node)
-                    nodes.append(node)
-                    found.append(signatures(shingles, widespread.value))
-            if nodes:
-                repeated = np.repeat(np.array(nodes, dtype=np.int64), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found)), pa.array(repeated)], ["signature", "node"]
-                )
+        for sets in _distinct_sets(batches):
+            found = [signatures(shingles, widespread.value) for _, shingles in sets]
+            nodes = np.repeat(np.array([node for node, _ in sets], dtype=np.int64), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(nodes)], ["signature", "node"])
+
+    return run
+
+
+def _rarest_rows(widespread: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in _distinct_sets(batches):
+            found = [rarest(shingles, widespread.value) for _, shingles in sets]
+            sizes = [len(first) for first, _ in found]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(np.array([node for node, _ in sets], dtype=np.int64), sizes)),
+                    pa.array(np.concatenate([first for first, _ in found]).view(np.int64)),
+                    pa.array(np.concatenate([np.arange(len(first)) < fewer for first, fewer in found])),
+                ],
+                ["node", "shingle", "leading"],
+            )
 
     return run
 
 
 def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = shingle_sets(batch.column("text"))
+    for sets in _distinct_sets(batches):
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([node_of(s) for s in sets], pa.int64()),
-                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                pa.array([node for node, _ in sets], pa.int64()),
+                pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64())),
             ],
             ["node", "shingles"],
         )
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose sets are similar enough."""
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-            a, b = a.values.to_numpy(), b.values.to_numpy()
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * shared >= SIMILAR * (len(a) + len(b) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
 def _sketch_distance(a: str, b: str) -> Column:
     """Bits in which two sketches differ: never more than the sets differ in elements."""
     bits = F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
@@ -196,6 +235,7 @@ class JaccardJoin:
         self.nodes = self.documents.where("node IS NOT NULL").groupBy("node").agg(
             F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("text_key").alias("text_key")
         )
+        self.widespread = docs.sparkSession.sparkContext.broadcast(self.widespread_shingles())
 
     def widespread_shingles(self) -> np.ndarray:
         """A bitmap with the most frequent shingles in a sample of the texts."""
@@ -214,25 +254,31 @@ class JaccardJoin:
 
         The hub is the signature's smallest node.
         """
-        widespread = self.texts.sparkSession.sparkContext.broadcast(self.widespread_shingles())
-        rows = self.texts.select("text").mapInArrow(_signature_rows(widespread), "signature long, node long")
+        rows = self.texts.select("text").mapInArrow(_signature_rows(self.widespread), "signature long, node long")
         group = Window.partitionBy("signature")
         ends = {"hub": F.min("node").over(group), "last": F.max("node").over(group)}
         return stored(rows.withColumns(ends).where("hub != last").drop("last").distinct(), "shared-signatures")
 
+    def texts_of(self, nodes: DataFrame) -> DataFrame:
+        """One text for each node in ``nodes``, possibly more than once."""
+        keys = stored(self.nodes.join(nodes, "node", "left_semi").select("text_key").distinct(), "wanted-texts")
+        if keys.count() <= MAX_SENT_KEYS:
+            keys = F.broadcast(keys)
+        return self.texts.join(keys, "text_key", "left_semi").select("text")
+
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The linked ones of ``pairs`` (``a``, ``b``), by their whole sets."""
         pairs = stored(pairs, "candidate-pairs")
         ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-        keys = stored(self.nodes.join(ends, "node", "left_semi").select("text_key").distinct(), "wanted-texts")
-        if keys.count() <= MAX_SENT_KEYS:
-            keys = F.broadcast(keys)
-        sets = self.texts.join(keys, "text_key", "left_semi").select("text").mapInArrow(_node_sets, "node long, shingles array<long>")
+        sets = self.texts_of(ends).mapInArrow(_node_sets, "node long, shingles array<long>")
         sets = stored(sets.dropDuplicates(["node"]), "node-sets")
+        shared = F.size(F.array_intersect("set_a", "set_b"))
+        every = F.size("set_a") + F.size("set_b") - shared
         return stored(
             pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .mapInArrow(_links, "a long, b long"),
+            .where(100 * shared >= SIMILAR * every)
+            .select("a", "b"),
             "links",
         )
 
@@ -270,10 +316,21 @@ class JaccardJoin:
         met = large.join(hubs, "signature").select(F.explode("hubs").alias("a"), F.col("node").alias("b"))
         links = links.unionByName(self.best_links(met.where("a != b").distinct(), nodes))
 
-        rest = self.unsettled(shared, links).join(nodes.select("node", F.struct("n_shingles", "sketch").alias("set")), "node")
-        a, b = (rest.select("signature", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "label", "set")]) for side in "ab")
-        last = a.join(b, "signature").where("a_node < b_node AND a_label != b_label").where(_may_link("a_set", "b_set"))
-        return links.unionByName(self.verified(last.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()))
+        return links.unionByName(self.verified(self.remaining_pairs(self.unsettled(shared, links), nodes)))
+
+    def remaining_pairs(self, unsettled: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Pairs of sets in different components that share one of their rarest shingles."""
+        labels = stored(unsettled.select("node", "label").distinct().join(nodes.select("node", "n_shingles"), "node"), "unsettled-sets")
+        rows = self.texts_of(labels).mapInArrow(_rarest_rows(self.widespread), "node long, shingle long, leading boolean")
+        rows = stored(rows.distinct().join(labels, "node"), "rarest-shingles")
+        a, b = (rows.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "label", "n_shingles", "leading")])
+                for side in "ab")
+        smaller = F.struct("a_n_shingles", "a_node") < F.struct("b_n_shingles", "b_node")
+        close = 100 * F.col("a_n_shingles") >= SIMILAR * F.col("b_n_shingles")
+        met = a.where("a_leading").join(b, "shingle").where("a_label != b_label").where(smaller & close)
+        pairs = met.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+        of = lambda name: nodes.select(F.col("node").alias(name), F.struct("n_shingles", "sketch").alias(f"{name}_set"))
+        return pairs.join(of("a"), "a").join(of("b"), "b").where(_may_link("a_set", "b_set")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import portions
+
 #: Phrases that name a licence wherever they stand.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -62,7 +64,6 @@ TEMPLATES = [
 
 #: Words looked up for a text and a template, and how many places a template's words may be off.
 RARE_WORDS, DRIFT = 4, 3
-PORTION_BYTES = 4_000_000
 _LONGEST = 16  # bytes of a template word
 
 _PLAIN = np.full(256, 0x20, dtype=np.uint8)
@@ -192,23 +193,11 @@ class LicenceIndex:
         return float((near == notice[:, None]).any(axis=1).mean())
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``PORTION_BYTES`` of text, one row at least."""
-    for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < len(sizes):
-            before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + PORTION_BYTES, "right")))
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def _texts_with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per task: how many texts hold each template word."""
     index = LicenceIndex()
     texts = np.zeros(len(index.words), dtype=np.int64)
-    for batch in _portions(batches):
+    for batch in portions(batches):
         words = Words(batch.column("text"), index.vocabulary)
         known = np.flatnonzero(words.numbers >= 0)
         pairs = np.unique(words.text_of(known) * len(texts) + words.numbers[known])
@@ -243,7 +232,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = LicenceIndex()
-        for batch in _portions(batches):
+        for batch in portions(batches):
             words = Words(batch.column("text"), index.vocabulary)
             rows = len(batch)
             count, first, last = np.zeros(rows, np.int64), np.full(rows, 1 << 62), np.full(rows, -1)
