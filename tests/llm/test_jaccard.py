@@ -22,7 +22,8 @@ def test_linked_sets_share_a_signature_and_a_rare_shingle():
             continue
         for widespread in (0, 255, 0b01010101):  # no shingle, every one, and half of them
             bitmap = np.full(1 << 12, widespread, dtype=np.uint8)
-            assert len(np.intersect1d(jaccard.signatures(a, bitmap), jaccard.signatures(b, bitmap)))
+            found, owner = jaccard.signatures(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), bitmap)
+            assert len(np.intersect1d(found[owner == 0], found[owner == 1]))
             small, large = sorted((a, b), key=len)
             first, leading = jaccard.rarest(small, bitmap)
             assert len(np.intersect1d(first[:leading], jaccard.rarest(large, bitmap)[0]))

@@ -70,17 +70,19 @@ def most_differences(size_a, size_b):
     return (100 - SIMILAR) * (size_a + size_b) // (100 + SIMILAR)
 
 
-def comparisons(size: int) -> list[tuple[int, int]]:
-    """The comparisons a set takes part in, each with the differences to allow for."""
-    band = int(np.searchsorted(_BANDS, size, "right")) - 1
-    largest = int(_BANDS[band + 1]) - 1
-    found = [(2 * band, most_differences(largest, largest))]
-    across = lambda below: most_differences(below, below * 100 // SIMILAR)
-    if size * 100 // SIMILAR > largest:
-        found.append((2 * band + 1, across(largest)))
-    if band and (int(_BANDS[band]) - 1) * 100 >= size * SIMILAR:
-        found.append((2 * band - 1, across(int(_BANDS[band]) - 1)))
-    return found
+def comparisons(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The comparisons that sets of these sizes take part in: set, name and differences to allow for."""
+    band = np.searchsorted(_BANDS, sizes, "right") - 1
+    below, largest = _BANDS[band] - 1, _BANDS[band + 1] - 1
+    across = lambda border: most_differences(border, border * 100 // SIMILAR)
+    every = np.ones(len(sizes), dtype=bool)
+    rows = [
+        (every, 2 * band, most_differences(largest, largest)),
+        (sizes * 100 // SIMILAR > largest, 2 * band + 1, across(largest)),
+        ((band > 0) & (below * 100 >= sizes * SIMILAR), 2 * band - 1, across(below)),
+    ]
+    parts = [(np.flatnonzero(taken), name[taken], differences[taken]) for taken, name, differences in rows]
+    return tuple(np.concatenate(column) for column in zip(*parts))
 
 
 def _widespread(shingles: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
@@ -89,28 +91,41 @@ def _widespread(shingles: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def signatures(shingles: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    """The signatures of one sorted set; ``bitmap`` holds the widespread shingles."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(shingles))])
-    rare_sums = np.concatenate([[0], np.cumsum(~_widespread(shingles, bitmap))])
-    found = []
-    for name, differences in comparisons(len(shingles)):
-        enough = differences // 2 + 1  # of so many parts, one has a single difference at most
-        parts = enough + enough // 8
-        # Parts are equal ranges of the hash, so each is a stretch of the sorted set.
-        number = ((shingles >> np.uint64(32)) * np.uint64(parts * SMALLER)) >> np.uint64(32)
-        ends = np.searchsorted(number, np.arange(parts * SMALLER + 1, dtype=np.uint64))
-        # One row per part; column k stands for all its smaller parts but the k-th.
-        without = lambda held: held.reshape(parts, SMALLER).sum(axis=1, keepdims=True, dtype=held.dtype) - held.reshape(parts, SMALLER)
-        rare, any_held = without(rare_sums[ends[1:]] - rare_sums[ends[:-1]]) > 0, without(np.diff(ends)) > 0
-        for telling in (rare, any_held, np.ones_like(rare)):
-            if telling.all(axis=1).sum() >= enough:
-                break
-        place = np.arange(parts * SMALLER, dtype=np.uint64).reshape(parts, SMALLER) + np.uint64(name << 40)
-        # The smaller parts' places count too, so that elements cannot change places unseen.
-        held = _mixed(sums[ends[1:]] - sums[ends[:-1]] + _mixed(place.ravel()))
-        found.append(_mixed(without(held) + _mixed(place))[telling])
-    return np.concatenate(found).view(np.int64)
+def signatures(shingles: np.ndarray, bounds: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of many sets, and the number of the set that each belongs to.
+
+    ``shingles`` has all sets one after the other, each sorted and none empty, set i
+    from ``bounds[i]`` on; ``bitmap`` holds the widespread shingles.
+    """
+    sizes = np.diff(bounds)
+    owner, name, differences = comparisons(sizes)
+    enough = differences // 2 + 1  # of so many parts, one has a single difference at most
+    parts = enough + enough // 8
+    smaller = parts * SMALLER
+    base = np.concatenate([[0], np.cumsum(smaller)])
+    # Every comparison goes through its set's elements.
+    taken = sizes[owner]
+    comparison = np.repeat(np.arange(len(owner)), taken)
+    at = np.arange(len(comparison)) + np.repeat(bounds[owner] - np.cumsum(taken) + taken, taken)
+    each = shingles[at]
+    # Parts are equal ranges of the hash, so each is a stretch of the sorted set.
+    number = ((each >> np.uint64(32)) * smaller.astype(np.uint64)[comparison]) >> np.uint64(32)
+    count = np.bincount(number.astype(np.int64) + base[comparison], minlength=base[-1])
+    ends = np.concatenate([[0], np.cumsum(count)])
+    total = lambda values: np.diff(np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])[ends])
+    # One row per part; column k stands for all its smaller parts but the k-th.
+    rows = lambda values: values.reshape(-1, SMALLER)
+    without = lambda held: rows(held).sum(axis=1, keepdims=True, dtype=held.dtype) - rows(held)
+    rare = without(total((~_widespread(each, bitmap)).astype(np.int64))) > 0
+    held_any = without(count) > 0
+    first_part = base[:-1] // SMALLER
+    reached = lambda telling: np.add.reduceat(telling.all(axis=1).astype(np.int64), first_part) >= enough
+    level = np.repeat(np.where(reached(rare), 0, np.where(reached(held_any), 1, 2)), parts)[:, None]
+    telling = np.where(level == 0, rare, (level == 2) | held_any)
+    # The smaller parts' places count too, so that elements cannot change places unseen.
+    place = _mixed((np.arange(base[-1]) - np.repeat(base[:-1], smaller) + np.repeat(name << 40, smaller)).astype(np.uint64))
+    found = _mixed(without(_mixed(total(_mixed(each)) + place)) + rows(place))
+    return found[telling].view(np.int64), np.repeat(np.repeat(owner, parts), telling.sum(axis=1))
 
 
 def rarest(shingles: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, int]:
@@ -171,9 +186,10 @@ def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int
 def _signature_rows(widespread: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _distinct_sets(batches):
-            found = [signatures(shingles, widespread.value) for _, shingles in sets]
-            nodes = np.repeat(np.array([node for node, _ in sets], dtype=np.int64), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(nodes)], ["signature", "node"])
+            bounds = np.concatenate([[0], np.cumsum([len(shingles) for _, shingles in sets])])
+            found, owner = signatures(np.concatenate([shingles for _, shingles in sets]), bounds, widespread.value)
+            nodes = np.array([node for node, _ in sets], dtype=np.int64)[owner]
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(nodes)], ["signature", "node"])
 
     return run
 
@@ -320,17 +336,16 @@ class JaccardJoin:
 
     def remaining_pairs(self, unsettled: DataFrame, nodes: DataFrame) -> DataFrame:
         """Pairs of sets in different components that share one of their rarest shingles."""
-        labels = stored(unsettled.select("node", "label").distinct().join(nodes.select("node", "n_shingles"), "node"), "unsettled-sets")
+        labels = stored(
+            unsettled.select("node", "label").distinct().join(nodes.select("node", F.struct("n_shingles", "sketch").alias("set")), "node"),
+            "unsettled-sets",
+        )
         rows = self.texts_of(labels).mapInArrow(_rarest_rows(self.widespread), "node long, shingle long, leading boolean")
-        rows = stored(rows.distinct().join(labels, "node"), "rarest-shingles")
-        a, b = (rows.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "label", "n_shingles", "leading")])
-                for side in "ab")
-        smaller = F.struct("a_n_shingles", "a_node") < F.struct("b_n_shingles", "b_node")
-        close = 100 * F.col("a_n_shingles") >= SIMILAR * F.col("b_n_shingles")
-        met = a.where("a_leading").join(b, "shingle").where("a_label != b_label").where(smaller & close)
-        pairs = met.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-        of = lambda name: nodes.select(F.col("node").alias(name), F.struct("n_shingles", "sketch").alias(f"{name}_set"))
-        return pairs.join(of("a"), "a").join(of("b"), "b").where(_may_link("a_set", "b_set")).select("a", "b")
+        rows = stored(rows.distinct(), "rarest-shingles").join(labels, "node")
+        a, b = (rows.select("shingle", "leading", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "label", "set")]) for side in "ab")
+        smaller = F.struct("a_set.n_shingles", "a_node") < F.struct("b_set.n_shingles", "b_node")
+        met = a.where("leading").drop("leading").join(b.drop("leading"), "shingle").where("a_label != b_label")
+        return met.where(smaller & _may_link("a_set", "b_set")).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import portions
+from tidewater.llm.words import WordSpans, letters
 
 #: Phrases that name a licence wherever they stand.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -66,47 +66,28 @@ TEMPLATES = [
 RARE_WORDS, DRIFT = 4, 3
 _LONGEST = 16  # bytes of a template word
 
-_PLAIN = np.full(256, 0x20, dtype=np.uint8)
-for _byte in [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]:
-    _PLAIN[_byte] = _byte
-for _byte in range(0x41, 0x5B):
-    _PLAIN[_byte] = _byte + 0x20
-_MASKS = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
+_TABLE = letters({*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)})
 
 
 def words_in(text: str) -> list[str]:
     """The words of a notice or phrase."""
-    return bytes(_PLAIN[np.frombuffer(text.encode(), np.uint8)]).decode().split()
+    return bytes(_TABLE[np.frombuffer(text.encode(), np.uint8)]).decode().split()
 
 
-def _word_keys(plain: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _word_keys(spans: WordSpans) -> np.ndarray:
     """Two 64-bit numbers per word that hold its first 16 bytes; longer words get zeros."""
-    padded = np.concatenate([plain, np.zeros(_LONGEST, np.uint8)])
-    eight = np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded.data, strides=(1,))
-    head = eight[starts] & _MASKS[np.minimum(sizes, 8)]
-    tail = eight[starts + np.minimum(sizes, 8)] & _MASKS[np.clip(sizes - 8, 0, 8)]
-    short = sizes <= _LONGEST
-    return np.stack([np.where(short, head, 0), np.where(short, tail, 0)])
+    short = spans.sizes <= _LONGEST
+    return np.stack([np.where(short, spans.eight_bytes(0), 0), np.where(short, spans.eight_bytes(8), 0)])
 
 
 class Words:
     """The numbered words of a batch of texts: -1 for words that no template holds."""
 
     def __init__(self, texts: pa.Array, vocabulary: np.ndarray):
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        held = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.empty(0, np.uint8)
-        plain, edges = _PLAIN[held], offsets - offsets[0]
-        inside = np.concatenate([[False], plain != 0x20, [False]])
-        cut = np.zeros(len(plain) + 1, dtype=bool)  # a text also ends a word
-        cut[edges] = True
-        starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
-        ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
-        self.first = np.searchsorted(starts, edges)  # of each text, and the end
-        keys = _word_keys(plain, starts, ends - starts)
+        spans = WordSpans(texts, _TABLE)
+        keys, self.first = _word_keys(spans), spans.first
         at = np.minimum(np.searchsorted(vocabulary[0], keys[0]), vocabulary.shape[1] - 1)
-        self.numbers = np.full(len(starts), -1, dtype=np.int32)
+        self.numbers = np.full(len(spans.starts), -1, dtype=np.int32)
         # Words that share their first eight bytes stand next to each other.
         for step in range(vocabulary.shape[1]):
             near = np.minimum(at + step, vocabulary.shape[1] - 1)
@@ -137,9 +118,7 @@ class LicenceIndex:
         notices = [words_in(notice) for _, _, notice in TEMPLATES]
         phrases = [words_in(p) for _, keys, _ in TEMPLATES for p in keys] + [words_in(p) for p in BASE_PHRASES]
         words = sorted({word for part in notices + phrases for word in part})
-        plain = np.frombuffer(" ".join(words).encode(), np.uint8)
-        sizes = np.array([len(w) for w in words])
-        keys = _word_keys(plain, np.concatenate([[0], np.cumsum(sizes + 1)[:-1]]), sizes)
+        keys = _word_keys(WordSpans(pa.array(words), _TABLE))
         order = np.lexsort(keys[::-1])
         self.vocabulary = keys[:, order]
         self.words = [words[i] for i in order]
