@@ -59,6 +59,8 @@ MAX_SENT_KEYS = 2_000_000
 SAMPLE_EVERY, SAMPLE_TEXTS, MAX_WIDESPREAD, BITMAP_BITS = 16, 3, 500_000, 1 << 25
 #: Signatures of more sets than LARGE_GROUP get a second round with HUBS sets to choose from.
 LARGE_GROUP, HUBS = 16, 8
+#: A set is compared with so many of the sets it was dealt to, those it shares most signatures with.
+CHOICES = 3
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
     _EDGES.append(int(np.ceil(_EDGES[-1] * BAND_GROWTH)))
@@ -312,8 +314,15 @@ class JaccardJoin:
         rest = labelled.join(groups.where("low != high").select("signature", "members"), "signature")
         return stored(rest, "unsettled-signatures")
 
-    def best_links(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """For each ``b`` in ``pairs`` the link to the most similar ``a`` by size and sketch, if it is one."""
+    def best_links(self, met: DataFrame, nodes: DataFrame) -> DataFrame:
+        """For each ``b`` the link to the most similar ``a`` by size and sketch, if it is one.
+
+        ``met`` has a row for each signature that ``a`` and ``b`` share.  The sets chosen
+        from for one ``b`` are no more than its signatures.
+        """
+        often = F.sort_array(F.collect_list(F.struct("count", "a")), asc=False)
+        pairs = met.groupBy("b", "a").count().groupBy("b").agg(F.slice(often, 1, CHOICES).alias("often"))
+        pairs = pairs.select("b", F.explode("often.a").alias("a"))
         of = lambda name: nodes.select(F.col("node").alias(name), F.struct("n_shingles", "sketch").alias(f"{name}_set"))
         likely = pairs.join(of("a"), "a").join(of("b"), "b").where(_may_link("a_set", "b_set"))
         nearest = F.min_by("a", F.struct(_sketch_distance("a_set", "b_set"), "a"))
@@ -323,14 +332,14 @@ class JaccardJoin:
         """Links that connect every pair of similar sets, directly or through others."""
         shared = self.shared_signatures()
         nodes = stored(self.nodes, "nodes")
-        first = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+        first = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
         links = self.best_links(first, nodes)
 
         large = self.unsettled(shared, links).where(F.col("members") > LARGE_GROUP)
         chosen = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(HUBS)]
         hubs = large.groupBy("signature").agg(F.array_distinct(F.array(*chosen)).alias("hubs"))
         met = large.join(hubs, "signature").select(F.explode("hubs").alias("a"), F.col("node").alias("b"))
-        links = links.unionByName(self.best_links(met.where("a != b").distinct(), nodes))
+        links = links.unionByName(self.best_links(met.where("a != b"), nodes))
 
         return links.unionByName(self.verified(self.remaining_pairs(self.unsettled(shared, links), nodes)))
 
