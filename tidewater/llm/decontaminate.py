@@ -21,6 +21,7 @@ in blocks of that size, one pass over the documents each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,8 @@ EDITS_PER_100 = 6
 MIN_CHARS = 40
 #: An excerpt of ``PIECE_CHARS + PIECE_STEP`` characters holds a whole piece wherever it begins.
 PIECE_CHARS, PIECE_STEP = 80, 40
-BLOCK_CHARS = 10_000_000
+#: The index of a block takes about 160 bytes of memory a character.
+BLOCK_CHARS = 2_000_000
 _TABLE_BITS = 22
 _FOUND = "doc_id long, item_id long, start long, end long, edits int"
 
@@ -147,6 +149,10 @@ class Passages:
         spans = {(item_id, int(positions[s]), int(positions[e - 1]) + 1, edits) for item_id, s, e, edits in places}
         return sorted(spans, key=lambda span: (span[1], span[0]))
 
+    def holds_passage(self, text: str) -> bool:
+        """Whether the text holds an item or excerpt that is long enough to be told from other texts."""
+        return bool(self.items) and bool(self._places(normalised(text)[0]))
+
     def _places(self, codes: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
         """Start, end and edits of the places that hold each whole item or piece."""
         here = grams(codes)
@@ -245,6 +251,21 @@ class Passages:
         return max(0, start), min(len(codes), stop), int(cost[last])
 
 
+@lru_cache(maxsize=1)
+def passages_of(items: tuple[tuple[int, str], ...], edits_per_100: int) -> Passages:
+    """The index of a block of items, built once per Python worker."""
+    return Passages(list(items), edits_per_100)
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
+    """The benchmark's items in blocks of about ``BLOCK_CHARS`` characters."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
+    blocks = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // BLOCK_CHARS + 1
+    for block in range(blocks):
+        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield tuple(tuple(row) for row in part.collect())
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, edits_per_100: int = EDITS_PER_100) -> DataFrame:
     """Every place where a row of ``docs`` holds an item of ``benchmark`` or an excerpt of one.
 
@@ -254,17 +275,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edits_per_100: int = ED
     only where they stand without edits, and repeated documents or items are
     reported each.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text IS NOT NULL")
-    chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    blocks = chars // BLOCK_CHARS + 1
     found = None
-    for block in range(blocks):
-        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        passages = [tuple(row) for row in part.collect()]
+    for passages in _blocks(benchmark):
 
         def search(batches: Iterator[pd.DataFrame], passages=passages) -> Iterator[pd.DataFrame]:
-            known = Passages(passages, edits_per_100)
+            known = passages_of(passages, edits_per_100)
             for batch in batches:
                 ids = batch.doc_id.astype("Int64") if batch.doc_id.hasnans else batch.doc_id
                 rows = [(d, *place) for d, text in zip(ids, batch.text) for place in known.find(text)]
@@ -275,12 +291,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edits_per_100: int = ED
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage.
+def _is_clean(passages: tuple[tuple[int, str], ...], edits_per_100: int):
+    """A column function: whether a text holds no long item of one block; true for NULL."""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        known = passages_of(passages, edits_per_100)
+        return pd.Series([not text or not known.holds_passage(text) for text in texts], dtype=bool)
+
+    return clean
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits_per_100: int = EDITS_PER_100) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage of ``MIN_CHARS`` characters or more.
 
-    Rows with a NULL ``doc_id`` are kept: their finds name no document.
+    Each row is judged by its own text, so NULL and repeated ids make no difference.
+    Shorter items are too common to accuse a document; :func:`find_passages` reports them.
     """
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    for passages in _blocks(benchmark):
+        docs = docs.where(_is_clean(passages, edits_per_100)("text"))
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def find_plain(text: str) -> list[Span]:
     spans = list(find_emails(text))
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+            parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+            if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                 spans.append(("ip", *m.span()))
         for m in _CARD.finditer(text):
             digits = _digits(m[0])
@@ -161,8 +162,15 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans: disguised ones join unless a plain one of their kind covers them."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     plain = sorted(find_plain(text), key=order)
-    covers = lambda p, s: p[0] == s[0] and p[1] <= s[1] and s[2] <= p[2]
-    more = [s for s in find_disguised(text) if not any(covers(p, s) for p in plain)]
+    # Plain spans of one kind do not overlap, so only the last one to start before a span can cover it.
+    kinds = {kind: [s for s in plain if s[0] == kind] for kind in KINDS}
+    starts = {kind: [s[1] for s in spans] for kind, spans in kinds.items()}
+
+    def covered(span: Span) -> bool:
+        i = bisect_right(starts[span[0]], span[1]) - 1
+        return i >= 0 and span[2] <= kinds[span[0]][i][2]
+
+    more = [s for s in find_disguised(text) if not covered(s)]
     return plain, sorted(plain + more, key=order)
 
 

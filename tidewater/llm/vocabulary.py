@@ -76,7 +76,8 @@ class Vocabulary:
 
     def _piece(self, piece: str) -> bytes:
         """Ids of a piece.  A single word goes to the library's model directly."""
-        if piece[-1] in _MARKS and len(piece) > 1 and piece[-2].isalpha():
+        # Other letters may be rewritten together with the mark that follows.
+        if piece[-1] in _MARKS and len(piece) > 1 and piece[-2].isascii() and piece[-2].isalpha():
             return self._known(piece[:-1]) + self._known(piece[-1])
         word = piece
         if not self.plain_words:
