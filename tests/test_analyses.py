@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
-from tidewater.plans import curated_jobs, customer_master, customers, references, sales_analysis
+from tidewater.plans import curated_jobs, customer_master, customers, references, retail, sales_analysis
 from tidewater.sources.warehouse import Warehouse
 
 CASES = [
@@ -49,7 +49,7 @@ def test_a_line_sent_again_survives_an_older_cancellation(spark):
     # Made-up lines and cancellations.
     lines = spark.createDataFrame([(1, 1, 5), (1, 2, 3), (2, 1, 3), (3, 1, 3)], "OrderID long, OrderLineID int, BatchID int")
     cancelled = spark.createDataFrame([(1, None, 4), (2, 1, 3), (3, 9, 8)], "OrderID long, OrderLineID int, BatchID int")
-    kept = curated_jobs.without_cancelled(lines, cancelled).collect()
+    kept = retail.without_cancelled(lines, cancelled).collect()
     assert sorted(map(tuple, kept)) == [(1, 1, 5), (3, 1, 3)]
 
 

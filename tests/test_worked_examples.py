@@ -68,7 +68,7 @@ def test_published_table_catches_up_after_a_stop_at_the_switch(spark, monkeypatc
     stopped = BatchLoad(warehouse, "2025-02-28")
     both = spark.createDataFrame(FIRST + SECOND, STAGE_SCHEMA)
     with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "register", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        patch.setattr(Warehouse, "register_ranges", lambda *_: (_ for _ in ()).throw(InterruptedError()))
         with pytest.raises(InterruptedError):
             stopped.apply_pass(stopped.pending(both))
     assert warehouse.table("curated_sales").count() == 3

@@ -1,7 +1,11 @@
 """Dense surrogate keys without a single-partition window.
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task.
-Here rows are range-partitioned and sorted on the key order, each range is
+:func:`numbered_by` is for wide rows ordered by a whole number first: it counts the
+rows per range of that number from the one column, and the rows themselves are
+numbered where they are written, range by range.
+
+:func:`dense_keys` takes any order.  Rows are range-partitioned and sorted on the key order, each range is
 counted, and the running offsets (one small row per range, a size bounded by
 the partition count) are broadcast back.  A key is then its range's offset
 plus its position inside the range.  The sorted and tagged rows are
@@ -12,6 +16,7 @@ from the same materialised layout even if a task is retried.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,6 +55,27 @@ def dense_keys(
     return keyed.drop("_row_id", "_range", "_offset")
 
 
+def numbered_by(df: DataFrame, order: Sequence[str], key: str, ranges: int = 10_000) -> DataFrame:
+    """Add ``key`` numbering the rows ``1 .. n`` in ``order``, whose first column is a whole number.
+
+    ``order`` must be a total order.  The first column is split into up to ``ranges``
+    equal ranges, which are counted first; that reads no other column.  The result
+    depends on neither partitions nor files, and no row is stored before its number
+    is known.  NULLs come first.
+    """
+    first = F.col(order[0]).cast("decimal(20,0)")
+    low, high = df.agg(F.min(first), F.max(first)).first()
+    width = Decimal(1 if low is None else (int(high) - int(low)) // ranges + 1)
+    split = F.coalesce(F.floor((first - F.lit(low)) / width), F.lit(-1)).cast("bigint").alias("_range")
+    # One row per range, so the global window and the broadcast stay small.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(split).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    placed = df.select("*", split).withColumn("_place", place).join(F.broadcast(offsets), "_range")
+    return placed.withColumn(key, (F.col("_offset") + F.col("_place")).cast("bigint")).drop("_range", "_place", "_offset")
+
+
 def max_key(df: DataFrame, key: str) -> Column:
     """The highest ``key`` in ``df`` as a scalar, 0 for an empty table."""
     value = df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).first()[0]

@@ -2,8 +2,9 @@
 
 State lives in a :class:`~tidewater.sources.warehouse.Warehouse`.  A ledger
 table records every batch the load has fully applied, together with the
-version folders of the curated table it produced; the ledger row is written
-last, so it is the commit point.  A load that stops anywhere (between
+state of the curated table it produced; the ledger row is written last, so it is
+the commit point.  The curated table's files are kept apart by ranges of OrderID,
+and a pass rewrites only the ranges that its lines or cancellations fall into.  A load that stops anywhere (between
 batches or halfway through writing one) restarts from the last recorded
 state and redoes unrecorded batches in full.  Staged rows, error rows and
 metrics are written to one ``pass=<id>`` folder per pass and read back only
@@ -23,12 +24,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators import quality
 from tidewater.plans import retail
+from tidewater.sources.ranges import RangedFiles
 from tidewater.sources.warehouse import Warehouse, path_exists
 
 LEDGER_SCHEMA = T.StructType(
@@ -50,15 +52,19 @@ class BatchLoad:
     def __init__(
         self,
         warehouse: Warehouse,
-        run_date: str,
+        run_date: str | Column,
         rules: Sequence[quality.Rule] | None = None,
         view: str = "v_daily_sales_summary",
+        orders_per_range: int = 2_000_000,
     ):
         self.wh = warehouse
         self.spark = warehouse.spark
         self.run_date = run_date
         self.rules = list(rules) if rules is not None else quality.retail_line_rules()
         self.view = view
+        self.curated_files = RangedFiles(
+            self.spark, f"{warehouse.root}/curated_sales", retail.empty_curated(self.spark).schema, "OrderID", orders_per_range
+        )
         self._use_folders(self._current_folder())
 
     # -- state ---------------------------------------------------------------------------
@@ -109,8 +115,12 @@ class BatchLoad:
 
     def curated(self) -> DataFrame | None:
         """The curated table as of the last recorded pass (None before the first)."""
-        last = self.ledger().orderBy(F.col("PassOrder").desc()).select("CuratedPath").limit(1).collect()
-        return self.spark.read.parquet(last[0][0]) if last else None
+        state = self._curated_state()
+        return self.curated_files.read(state) if state else None
+
+    def _curated_state(self) -> str | None:
+        last = self.ledger().orderBy(F.col("PassOrder").desc()).select("CuratedPath").first()
+        return last.CuratedPath if last else None
 
     def _committed(self, root: str, columns: list[str]) -> DataFrame | None:
         """Rows of ``root`` written by passes the ledger records (None before the first)."""
@@ -133,20 +143,19 @@ class BatchLoad:
 
     # -- one pass ------------------------------------------------------------------------
 
-    def apply_pass(self, stage: DataFrame, interrupt_before_commit: bool = False) -> None:
-        """Validate and upsert the whole batches in ``stage``, then record them."""
+    def apply_pass(
+        self, stage: DataFrame, interrupt_before_commit: bool = False, cancellations: DataFrame | None = None
+    ) -> None:
+        """Validate and upsert the whole batches in ``stage``, apply their cancellations, then record them."""
         pass_id = uuid.uuid4().hex
         folder = f"pass={pass_id}"
         stage = retail.conform_stage(stage)
         stage.write.mode("errorifexists").parquet(f"{self.stage_path}/{folder}")
         stage = self.spark.read.parquet(f"{self.stage_path}/{folder}")
-        current = self.curated()
         # Curated rows, errors and metrics all read the labels: keep them for the pass.
         labeled = retail.label_stage(stage, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
         valid = retail.curated_rows(quality.keep_valid(labeled))
-        nxt = retail.fold_full_upserts(current, valid)
-        curated_path = self.wh.new_version_path("curated_sales")
-        nxt.write.mode("errorifexists").parquet(curated_path)
+        current, curated_path = retail.upserted(self.curated_files, self._curated_state(), valid, cancellations)
         errors = retail.errors_from_labels(labeled, self.run_date)
         errors.write.mode("errorifexists").parquet(f"{self.errors_path}/{folder}")
         metrics = retail.merge_metrics(stage, labeled, current)
@@ -155,7 +164,10 @@ class BatchLoad:
         if interrupt_before_commit:
             raise InterruptedError("load stopped before recording the pass")
         order = self.ledger().agg(F.coalesce(F.max("PassOrder"), F.lit(0))).first()[0] + 1
-        ledger_rows = stage.select("BatchID").distinct().select(
+        batches = stage.select("BatchID")
+        if cancellations is not None:
+            batches = batches.unionByName(cancellations.select("BatchID"))
+        ledger_rows = batches.distinct().select(
             F.col("BatchID").cast("int"),
             F.lit(pass_id).alias("PassID"),
             F.lit(order).cast("bigint").alias("PassOrder"),
@@ -163,32 +175,43 @@ class BatchLoad:
             F.current_timestamp().alias("AppliedAt"),
         )
         ledger_rows.coalesce(1).write.mode("append").parquet(self.ledger_path)
-        self.wh.register("curated_sales", curated_path)
+        self.wh.register_ranges("curated_sales", self.curated_files, curated_path)
 
     # -- the whole load ------------------------------------------------------------------
 
-    def pending(self, stage: DataFrame) -> DataFrame:
-        """Stage rows of batches the ledger has not recorded."""
-        return stage.join(self.ledger().select("BatchID"), "BatchID", "left_anti")
+    def pending(self, rows: DataFrame) -> DataFrame:
+        """Rows of batches the ledger has not recorded."""
+        return rows.join(self.ledger().select("BatchID"), "BatchID", "left_anti")
 
-    def run(self, stage: DataFrame, batches_per_pass: int | None = None, max_passes: int | None = None) -> DataFrame:
-        """Apply every pending batch in rising BatchID order; refresh the summary and view."""
-        recorded = self.ledger().orderBy(F.col("PassOrder").desc()).first()
+    def run(
+        self, stage: DataFrame, batches_per_pass: int | None = None, max_passes: int | None = None,
+        cancellations: DataFrame | None = None,
+    ) -> DataFrame:
+        """Apply every pending batch in rising BatchID order; refresh the summary and view.
+
+        ``cancellations`` (BatchID, OrderID, OrderLineID) apply after the lines of their
+        batch; a batch may hold only lines or only cancellations.
+        """
+        recorded = self._curated_state()
         if recorded:
             # A stop between the ledger row and the switch leaves the published table behind.
-            self.wh.register("curated_sales", recorded.CuratedPath)
+            self.wh.register_ranges("curated_sales", self.curated_files, recorded)
         todo = self.pending(stage)
+        removals = None if cancellations is None else self.pending(cancellations)
+        batches = todo.select("BatchID")
+        if removals is not None:
+            batches = batches.unionByName(removals.select("BatchID"))
         if batches_per_pass is None:
-            passes = [todo] if todo.limit(1).count() else []
+            passes = [(todo, removals)] if not batches.isEmpty() else []
         else:
             # The batch list is metadata: one value per load batch, never per row.
-            ids = [r[0] for r in todo.select("BatchID").distinct().orderBy("BatchID").collect()]
-            chunks = [ids[i:i + batches_per_pass] for i in range(0, len(ids), batches_per_pass)]
-            passes = [todo.where(F.col("BatchID").isin(c)) for c in chunks]
-        for i, part in enumerate(passes):
+            ids = [r[0] for r in batches.distinct().orderBy("BatchID").collect()]
+            chunks = [F.col("BatchID").isin(ids[i:i + batches_per_pass]) for i in range(0, len(ids), batches_per_pass)]
+            passes = [(todo.where(c), None if removals is None else removals.where(c)) for c in chunks]
+        for i, (lines, removed) in enumerate(passes):
             if max_passes is not None and i >= max_passes:
                 return self.curated()
-            self.apply_pass(part)
+            self.apply_pass(lines, cancellations=removed)
         self.refresh_summary()
         return self.curated()
 

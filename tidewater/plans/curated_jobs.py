@@ -13,43 +13,25 @@ from pyspark.sql import functions as F
 from tidewater.functions.money import AMOUNT
 from tidewater.operators import quality
 from tidewater.plans import retail, star
+from tidewater.plans.batch_load import BatchLoad
 from tidewater.plans.retail_jobs import CURATED_SQL, VALID_ROWS_SQL, job_batch_elt
 from tidewater.plans.star_reports import FACT_LINES_SQL
 from tidewater.sources.tables import read_source, read_sources
 from tidewater.sources.warehouse import Warehouse
 
 
-def without_cancelled(curated: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """Curated lines that no cancellation of their own or a later batch removed.
-
-    A cancellation without an OrderLineID removes all lines of its order.  One
-    from an earlier batch came before the line was sent again and leaves it.
-    """
-    last = F.max("BatchID")
-    lines = cancellations.where("OrderLineID IS NOT NULL").groupBy("OrderID", "OrderLineID").agg(last.alias("_line"))
-    orders = cancellations.where("OrderLineID IS NULL").groupBy("OrderID").agg(last.alias("_order"))
-    kept = F.coalesce(F.greatest("_line", "_order") < F.col("BatchID"), F.lit(True))
-    return curated.join(lines, ["OrderID", "OrderLineID"], "left").join(orders, "OrderID", "left").where(kept).select(
-        *curated.columns
-    )
-
-
 def load_with_cancellations(
     stage: DataFrame, cancellations: DataFrame, warehouse: Warehouse, run_date: str | Column | None = None
 ) -> DataFrame:
-    """Load all staged batches with their cancellations; returns the stored curated table.
+    """Apply the batches not yet loaded, with their cancellations; returns the stored curated table.
 
     Also stores rejected lines, stamped with today's date unless ``run_date`` is
-    given, and the daily sales summary with its view.
+    given, and the daily sales summary with its view.  Batches that an earlier run
+    in the same warehouse applied are left alone.
     """
-    labels = warehouse.overwrite(retail.label_stage(retail.conform_stage(stage)), "stage_labels")
-    errors = retail.errors_from_labels(labels, F.current_date() if run_date is None else run_date)
-    warehouse.overwrite(errors, "stage_errors")
-    latest = retail.fold_full_upserts(None, retail.curated_rows(quality.keep_valid(labels)))
-    curated = warehouse.overwrite(without_cancelled(latest, cancellations), "curated_sales")
-    warehouse.overwrite(retail.daily_summary(curated), "daily_sales_summary")
-    warehouse.publish_view("v_daily_sales_summary", "daily_sales_summary")
-    return curated
+    load = BatchLoad(warehouse, F.current_date() if run_date is None else run_date)
+    curated = load.run(retail.conform_stage(stage), cancellations=cancellations)
+    return (retail.empty_curated(warehouse.spark) if curated is None else curated).select(*retail.CURATED_COLUMNS)
 
 
 def closing_batches(stage: DataFrame, months: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tidewater.functions.money import AMOUNT, sales_amount_columns
 from tidewater.functions.parse import strict_date
 from tidewater.operators import quality
+from tidewater.sources.ranges import FILE, RANGE, RangedFiles
 
 KEY = ["OrderID", "OrderLineID"]
 
@@ -111,6 +112,36 @@ def fold_full_upserts(current: DataFrame | None, rows: DataFrame, keys: Sequence
     return pool.withColumn("_pick", F.row_number().over(latest)).where("_pick = 1").drop("_pick")
 
 
+def without_cancelled(curated: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Curated lines that no cancellation of their own or a later batch removed.
+
+    A cancellation without an OrderLineID removes all lines of its order.  One
+    from an earlier batch came before the line was sent again and leaves it.
+    """
+    last = F.max("BatchID")
+    lines = cancellations.where("OrderLineID IS NOT NULL").groupBy("OrderID", "OrderLineID").agg(last.alias("_line"))
+    orders = cancellations.where("OrderLineID IS NULL").groupBy("OrderID").agg(last.alias("_order"))
+    kept = F.coalesce(F.greatest("_line", "_order") < F.col("BatchID"), F.lit(True))
+    return curated.join(lines, ["OrderID", "OrderLineID"], "left").join(orders, "OrderID", "left").where(kept).select(
+        *curated.columns
+    )
+
+
+def upserted(files: RangedFiles, state: str | None, rows: DataFrame, cancellations: DataFrame | None = None) -> tuple[DataFrame, str]:
+    """Upsert whole batches into a state of the curated files; only ranges they touch are read and written.
+
+    Cancellations of the same batches then remove lines.  Returns the touched
+    ranges' rows as they were, and the new state.
+    """
+    ranges = files.touched(rows) if cancellations is None else files.touched(rows, cancellations)
+    current = files.read(state, ranges)
+    pool = files.arranged(current.unionByName(rows.select(*current.columns)))
+    latest = fold_full_upserts(None, pool, [RANGE, FILE, *KEY])
+    if cancellations is not None:
+        latest = files.arranged(without_cancelled(latest.select(*current.columns), cancellations))
+    return current, files.replace(state, latest, ranges)
+
+
 def fold_partial_upserts(current: DataFrame | None, rows: DataFrame, update_columns: Sequence[str],
                          keys: Sequence[str] = KEY, order: str = "BatchID") -> DataFrame:
     """Apply batches as successive partial merges.

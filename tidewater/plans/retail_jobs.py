@@ -15,6 +15,8 @@ folder, and returns its final table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,16 +144,22 @@ def curated_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def jsonl_medallion(spark: SparkSession, stage: DataFrame, wh: Warehouse,
                     run_date: str = DEFAULT_RUN_DATE) -> dict[str, DataFrame]:
-    """Land each batch as JSON Lines, then bronze, errors, silver (upserted by batch) and gold."""
-    landing = f"{wh.root}/landing_jsonl"
-    files.write_json_lines(stage.withColumn("LandingBatch", F.col("BatchID")), landing, ["LandingBatch"])
-    raw = files.read_json_lines(spark, landing, retail.STAGE_SCHEMA).select(*retail.STAGE_COLUMNS)
-    bronze = wh.overwrite(raw, "bronze_sales")
-    labeled = retail.label_stage(bronze)
-    errors = wh.overwrite(retail.errors_from_labels(labeled, run_date), "sales_errors")
-    silver = wh.overwrite(retail.fold_full_upserts(None, retail.curated_rows(quality.keep_valid(labeled))),
-                          "silver_sales")
-    gold = wh.overwrite(retail.daily_summary(silver), "gold_daily_sales")
+    """Land new batches as JSON Lines, then bronze, errors, silver (upserted by batch) and gold.
+
+    The batch load's ledger tells which batches of ``stage`` an earlier run in the
+    same warehouse has loaded; only the others are landed and folded into the
+    stored silver table.
+    """
+    load = BatchLoad(wh, run_date)
+    landing = f"{wh.root}/landing_jsonl/{uuid.uuid4().hex}"
+    files.write_json_lines(load.pending(stage).withColumn("LandingBatch", F.col("BatchID")), landing, ["LandingBatch"])
+    load.run(files.read_json_lines(spark, landing, retail.STAGE_SCHEMA).select(*retail.STAGE_COLUMNS))
+    silver = _final(load.curated(), spark)
+    if load.ledger().isEmpty():
+        bronze = spark.createDataFrame([], retail.STAGE_SCHEMA)
+        errors, gold = retail.errors_from_labels(retail.label_stage(bronze), run_date), retail.daily_summary(silver)
+    else:
+        bronze, errors, gold = load.staged(), load.errors(), wh.table("daily_sales_summary")
     counts = wh.overwrite(
         profile.table_counts({"bronze": bronze, "silver": silver, "errors": errors, "gold": gold}), "layer_counts"
     )
@@ -296,7 +304,7 @@ def text_stage_split(stage: DataFrame) -> tuple[DataFrame, DataFrame]:
 def text_stage_facts(stage: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(errors, facts keyed 1..n by SalesKey in the documented order)."""
     errors, valid = text_stage_split(stage)
-    facts = key_ops.dense_keys(valid, TEXT_FACT_ORDER, "SalesKey").select(*TEXT_FACT_COLUMNS)
+    facts = key_ops.numbered_by(valid, TEXT_FACT_ORDER, "SalesKey").select(*TEXT_FACT_COLUMNS)
     return errors, facts
 
 
@@ -334,7 +342,8 @@ def text_stage_load(spark: SparkSession, tables_dir: str, wh: Warehouse) -> dict
     errors = wh.overwrite(errors, "stage_errors")
     facts = wh.overwrite(facts, "fact_sales")
     units = wh.overwrite(category_units(facts, s["product"], s["product_category"]), "category_units")
-    detail = sales_detail(facts, s["shopper"], s["product"], s["product_category"])
+    # Sorted as a whole, so a look-up by date reads few files.
+    detail = wh.overwrite(sales_detail(facts, s["shopper"], s["product"], s["product_category"]), "sales_detail")
     return {"errors": errors, "facts": facts, "category_units": units, "detail": detail}
 
 

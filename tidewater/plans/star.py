@@ -22,7 +22,7 @@ from tidewater.functions.money import (
     discount_exact,
     round_half_up,
 )
-from tidewater.operators.keys import dense_keys
+from tidewater.operators.keys import numbered_by
 
 # The reference year for customer age groups.
 AGE_REFERENCE_YEAR = 2024
@@ -178,16 +178,21 @@ def fact_lines(order_line: DataFrame, order_header: DataFrame, product: DataFram
 def fact_sales(order_line: DataFrame, order_header: DataFrame, product: DataFrame) -> DataFrame:
     """The sales fact with ``SalesKey`` numbering lines 1..n in OrderLineID order."""
     lines = fact_lines(order_line, order_header, product)
-    return dense_keys(lines, ["OrderLineID"], "SalesKey").select(*FACT_COLUMNS)
+    return numbered_by(lines, ["OrderLineID"], "SalesKey").select(*FACT_COLUMNS)
 
 
-def star_schema(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All five dimensions and the fact from the normalized source tables."""
+def dimensions(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All five dimensions from the normalized source tables."""
     return {
         "dim_date": dim_date(sources["order_header"]),
         "dim_product": dim_product(sources["product"], sources["product_category"], sources["product_supplier"]),
         "dim_customer": dim_customer(sources["shopper"], sources["city"]),
         "dim_store": dim_store(sources["retail_store"], sources["city"]),
         "dim_promotion": dim_promotion(sources["promotion"]),
-        "fact_sales": fact_sales(sources["order_line"], sources["order_header"], sources["product"]),
     }
+
+
+def star_schema(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All five dimensions and the fact from the normalized source tables."""
+    fact = fact_sales(sources["order_line"], sources["order_header"], sources["product"])
+    return dimensions(sources) | {"fact_sales": fact}

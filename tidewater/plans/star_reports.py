@@ -287,9 +287,7 @@ def rpt_quarterly_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net, profit and units per year, quarter, category, department and store state."""
     s = read_sources(spark, tables_dir, *_STAR_SOURCES)
     fact = star.fact_lines(s["order_line"], s["order_header"], s["product"])
-    dims = star.star_schema(s)
-    dims.pop("fact_sales")
-    return quarterly_star(fact, dims)
+    return quarterly_star(fact, star.dimensions(s))
 
 
 def approx_net_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.ranges import RANGE, RangedFiles
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -124,6 +126,28 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         return self.table(table)
 
+    def register_ranges(self, table: str, files: RangedFiles, state: str) -> DataFrame:
+        """Point ``table`` at a state of ranged files; only ranges with new files are changed."""
+        name, held = self.name(table), files.folders(state)
+        if not self.exists(table):
+            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in files.schema)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}, {RANGE} BIGINT) USING parquet PARTITIONED BY ({RANGE}) LOCATION '{files.root}'"
+            )
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        before = files.folders(properties.get("state"))
+        part = lambda number: f"PARTITION ({RANGE}={number})"
+        old = [part(number) for number, folder in sorted(before.items()) if held.get(number) != folder]
+        new = [f"{part(number)} LOCATION '{folder}'" for number, folder in sorted(held.items()) if before.get(number) != folder]
+        # Naming a range twice does no harm, so a switch that stopped halfway is simply repeated.
+        if old:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(old)}")
+        if new:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('state' = '{state}')")
+        self.spark.catalog.refreshTable(name)
+        return self.table(table)
+
     def overwrite(self, df: DataFrame, table: str, replace_schema: bool = True) -> DataFrame:
         """Replace the table's rows with ``df``; returns the stored table.
 

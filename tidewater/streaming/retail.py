@@ -6,7 +6,8 @@ batches.  ``foreachBatch`` applies each micro-batch with the rules and
 upsert of the batch load:
 
 * the upsert keeps, per key, the row of the highest BatchID seen so far, so
-  it gives the batch load's result whatever the arrival grouping;
+  it gives the batch load's result whatever the arrival grouping, and rewrites
+  only the ranges of orders that the micro-batch touches;
 * error rows are written per micro-batch and read back only for recorded
   micro-batches (a redone micro-batch replaces its own folder);
 * a ledger of applied micro-batch ids makes a replayed micro-batch (after a
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 from tidewater.operators import quality
 from tidewater.plans import retail
 from tidewater.plans.staging import DEFAULT_RUN_DATE
+from tidewater.sources.ranges import RangedFiles
 from tidewater.sources.tables import read_source
 from tidewater.sources.warehouse import Warehouse, path_exists
 
@@ -64,6 +66,9 @@ class StreamingUpsert:
         self.ledger_path = f"{warehouse.root}/stream_ledger"
         self.errors_path = f"{warehouse.root}/stream_errors"
         self.checkpoint = f"{warehouse.root}/stream_checkpoint"
+        self.curated_files = RangedFiles(
+            self.spark, f"{warehouse.root}/curated_sales", retail.empty_curated(self.spark).schema, "OrderID"
+        )
 
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
@@ -78,8 +83,8 @@ class StreamingUpsert:
         return (rows[0]["CuratedPath"], rows[0]["SummaryPath"]) if rows else (None, None)
 
     def curated(self) -> DataFrame | None:
-        path, _ = self._last()
-        return self.spark.read.parquet(path) if path else None
+        state, _ = self._last()
+        return self.curated_files.read(state) if state else None
 
     def summary(self) -> DataFrame | None:
         _, path = self._last()
@@ -99,20 +104,18 @@ class StreamingUpsert:
         if self._ledger().where(F.col("EpochID") == epoch_id).limit(1).count():
             return
         stage = retail.conform_stage(batch)
-        current = self.curated()
+        before = self.curated() if self.keep_summary else None
         # The curated rows, the errors and the touched groups all read the labels.
         labeled = retail.label_stage(stage).persist(StorageLevel.MEMORY_AND_DISK)
         valid = retail.curated_rows(quality.keep_valid(labeled))
-        nxt = retail.fold_full_upserts(current, valid)
-        curated_path = self.wh.new_version_path("curated_sales")
-        nxt.write.mode("errorifexists").parquet(curated_path)
+        _, curated_path = retail.upserted(self.curated_files, self._last()[0], valid)
         # A micro-batch replayed before its ledger row was written rewrites its own folder.
         errors = retail.errors_from_labels(labeled, self.run_date)
         errors.write.mode("overwrite").parquet(f"{self.errors_path}/epoch={int(epoch_id)}")
         summary_path = None
         if self.keep_summary:
-            stored = self.spark.read.parquet(curated_path)
-            summary = self._touched_summary(current, stored, valid.select(*retail.KEY))
+            stored = self.curated_files.read(curated_path)
+            summary = self._touched_summary(before, stored, valid.select(*retail.KEY))
             summary_path = self.wh.new_version_path("daily_sales_summary")
             summary.write.mode("errorifexists").parquet(summary_path)
         record = self.spark.createDataFrame(
