@@ -106,8 +106,7 @@ def rpt_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- change log of curated corrections ---------------------------------------------------
 
-TRACKED_CURATED = [c for c in retail.CURATED_COLUMNS if c not in ("OrderID", "OrderLineID", "BatchID", "LoadDate",
-                                                                     "SourceSystem")]
+TRACKED_CURATED = [c for c in retail.CURATED_COLUMNS if c not in ("OrderID", "OrderLineID", "BatchID", "LoadDate")]
 
 
 def change_log(valid_rows: DataFrame) -> DataFrame:
@@ -523,7 +522,6 @@ _NULL_CHECKS = " ".join(f"WHEN {c.name} IS NULL THEN 'NULL {c.name}'" for c in D
 _LONG_CHECKS = " ".join(
     f"WHEN length({c.name}) > {c.max_length} THEN 'Too long {c.name}'" for c in DECLARED_STAGE if c.max_length
 )
-_TRACKED_SQL = [strict_date_sql("OrderDate") + " AS OrderDate" if c == "OrderDate" else c for c in TRACKED_CURATED]
 _LAG_SQL = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in TRACKED_CURATED)
 _CHANGED_SQL = ", ".join(
     f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in TRACKED_CURATED
@@ -532,7 +530,7 @@ CHANGE_LOG_SQL = f"""
 WITH v AS (
   SELECT OrderID, OrderLineID, BatchID, LoadDate, {strict_date_sql('OrderDate')} AS OrderDate,
          CustomerID, CustomerName, ProductID, ProductName, CategoryName, StoreID, StoreName, Quantity, UnitPrice,
-         DiscountPct, {', '.join(f'{e} AS {n}' for n, e in _AMOUNTS.items())}
+         DiscountPct, SourceSystem, {', '.join(f'{e} AS {n}' for n, e in _AMOUNTS.items())}
   FROM ({_LABELED_BATCHES_SQL}) WHERE st = 'Valid'
 ),
 x AS (SELECT *, lag(BatchID) OVER w AS PreviousBatchID, {_LAG_SQL}
