@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import UTC, datetime
+from itertools import groupby
 
 from tidewater.llm import chat, url_filter, warc
 from tidewater.llm.tables import new_folder
@@ -22,6 +24,7 @@ def test_archives_round_trip_with_records_quoted_in_payloads(spark):
         records = warc.read_archives(spark, folder)
         got = {r.page_id: tuple(r) for r in warc.page_records(records).collect()}
         payloads = {bytes(r.payload) for r in records.where("head['WARC-Type'] = 'response'").collect()}
+        heads = [r.head for r in records.select("head").collect()]
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
@@ -33,6 +36,10 @@ def test_archives_round_trip_with_records_quoted_in_payloads(spark):
         want[i] = (i, len(data), hashlib.sha256(data).hexdigest(), *kind)
     assert got == want
     assert payloads == {(html or "").encode() for _, _, html in rows}
+    for head in heads:
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= head.keys()
+        assert abs((datetime.fromisoformat(head["WARC-Date"]) - datetime.now(UTC)).total_seconds()) < 600
+        assert (head["WARC-Type"] == "revisit") == ("WARC-Profile" in head)
 
 
 def test_pages_follow_rules_and_the_listed_hosts(spark):
@@ -63,16 +70,42 @@ def test_cascade_is_exact_for_every_host(spark):
     assert url_filter.HostCascade(hosts, listed.limit(0)).levels == []
 
 
+# Made-up turns with control strings, roles that look like them, ties, repeated rows and missing values.
+TURNS = [
+    (1, 0, "user", "<|/|> <\\|x <|&|>"), (1, 1, "user", None), (1, 2, "assistant", "a<"), (1, 3, "assistant", "|b\\"),
+    (2, 0, "we>ird|<", "x"), (2, None, None, "first"), (2, 1, "/", "<"), (2, 2, "&", "|"), (2, 3, " ", "é"), (2, 4, "end\\", ""),
+    (2, 5, "100%+", "<|assistant|>"), (2, 6, "assistant", "😀<|"), (2, 7, "пользователь", "\n"), (2, 8, "assistant", ""),
+    (None, 5, "assistant", "alone"), (3, 1, "user", "t"), (3, 1, "user", "t"),
+]
+TURN_COLUMNS = "conv_id long, turn int, role string, text string"
+
+
 def test_conversations_read_back_exactly(spark):
-    # Made-up turns with control strings, ties and missing values.
-    turns = [
-        (1, 0, "user", "<|end|> <\\|x <|+|>"), (1, 1, "user", None), (1, 2, "assistant", "a<"), (1, 3, "assistant", "|b\\"),
-        (2, 0, "we>ird|", "x"), (2, None, None, "first"), (None, 5, "assistant", "alone"), (3, 1, "user", "t"), (3, 1, "user", "t"),
-    ]
-    rows = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    got = {r.conv_id: r for r in chat.read_conversations(chat.format_conversations(rows)).collect()}
-    read = lambda key: [tuple(t) for t in got[key].turns]
-    assert read(1) == [("user", "<|end|> <\\|x <|+|>"), ("user", ""), ("assistant", "a<"), ("assistant", "|b\\")]
-    assert got[1].trained_text == "a<|b\\" and got[1].formatted.count("<|assistant|>") == 1
-    assert read(2) == [("", "first"), ("we>ird|", "x")]
-    assert got[None].trained_text == "alone" and read(3) == [("user", "t")] * 2
+    got = {r.conv_id: r for r in chat.read_conversations(chat.format_conversations(spark.createDataFrame(TURNS, TURN_COLUMNS))).collect()}
+    ordered = sorted(TURNS, key=lambda r: (r[0] or 0, -1 if r[1] is None else r[1]))
+    for key, rows in groupby(ordered, key=lambda r: r[0]):
+        turns = [(role or "", text or "") for _, _, role, text in rows]
+        assert [tuple(t) for t in got[key].turns] == turns
+        assert got[key].trained_text == "".join(text for role, text in turns if role == "assistant")
+        # The mask alone, laid over the formatted text, gives the assistant's texts.
+        at, trained = 0, []
+        for run in got[key].loss_runs:
+            at += run.skip
+            trained.append(got[key].formatted[at : at + run.train])
+            at += run.train
+        assert got[key].formatted[at:] == chat.END
+        assert len("".join(trained).replace("\\", "")) == len(got[key].trained_text.replace("\\", ""))
+    assert got[1].formatted.count("<|assistant|>") == 1
+
+
+def test_conversation_digests_match_plain_python(spark):
+    rows = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(TURNS, TURN_COLUMNS)).collect()}
+    ordered = sorted(TURNS, key=lambda r: (r[0] or 0, -1 if r[1] is None else r[1]))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for key, group in groupby(ordered, key=lambda r: r[0]):
+        turns = [(role or "", text or "") for _, _, role, text in group]
+        trained = "".join(text for role, text in turns if role == "assistant")
+        got = rows[key]
+        assert (got.n_turns, got.loss_chars, got.loss_sha256) == (len(turns), len(trained), sha(trained))
+        assert got.turns_sha256 == sha("".join(f"{role}\n{text}\n" for role, text in turns))
+    assert chat.conversation_digests(spark.createDataFrame([], TURN_COLUMNS)).collect() == []

@@ -2,17 +2,18 @@
 
 Layout of one formatted conversation::
 
-    <|user|>first text<|+|>second text of the same role<|end|><|assistant|>...<|end|>
+    <|user|>first text<|&|>second text of the same role<|/|><|assistant|>...<|/|>
 
-Adjacent turns of one role merge into one block, joined by ``<|+|>`` so that
-reading back still tells them apart.  Texts may hold the control strings
+Adjacent turns of one role merge into one block, joined by ``<|&|>`` so that
+reading back still tells them apart; ``<|/|>`` ends a block.  Roles are URL-encoded,
+so no role can look like a control string.  Texts may hold control strings
 themselves: wherever ``<``, any number of backslashes and ``|`` follow each
 other, one more backslash is put before the ``|``.  An escaped text therefore
 never contains ``<|``, and taking the backslash away restores it exactly.
-Roles are escaped too, with ``>`` doubled as ``\\>``.
 
-``loss_spans`` lists the parts to train on, the assistant's texts, as start
-and length in code points of the formatted text.
+``loss_runs`` is the loss mask in run lengths, one entry per turn: ``skip`` code
+points of the formatted text without loss, then ``train`` code points with it.
+Only what follows the last run, the final ``<|/|>``, is not covered.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-JOINT, END = "<|+|>", "<|end|>"
+JOINT, END = "<|&|>", "<|/|>"
+HEAD = r"^<\|([^|]*)\|>"
 
 
 def escaped(text: Column) -> Column:
@@ -32,63 +34,59 @@ def unescaped(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """One row per ``conv_id``: ``formatted`` and ``loss_spans``.
+    """One row per ``conv_id``: ``formatted`` and ``loss_runs``.
 
     Rows of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) are ordered
     by turn, then role and text, so ties and repeated rows have one order.  A
     NULL text or role counts as empty, a NULL turn comes first, and a NULL
-    ``conv_id`` is a conversation of its own.  A conversation becomes one
-    string and so has to fit Spark's limit of 2 GB for a value.
+    ``conv_id`` is a conversation of its own.  No rows give no conversations.  A
+    conversation becomes one string and so has to fit Spark's limit of 2 GB for a value.
     """
     row = F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"), escaped(F.coalesce("text", F.lit(""))).alias("text")
     )
     chats = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(row)).alias("turns"))
-    count = F.size("turns")
-    role_at = lambda i: F.get(F.col("turns.role"), i)
-    starts = F.filter(F.sequence(F.lit(0), count - 1), lambda i: (i == 0) | (role_at(i) != role_at(i - 1)))
-    chats = chats.withColumn("starts", starts)
-    block = lambda start, k: F.struct(
-        role_at(start).alias("role"),
-        F.slice("turns.text", start + 1, F.coalesce(F.get("starts", k + 1), count) - start).alias("texts"),
+    # Each turn meets the role before it by position, so the work grows with the number of turns alone.
+    earlier = F.concat(F.array(F.lit(None).cast("string")), F.slice("turns.role", F.lit(1), F.size("turns") - 1))
+
+    def piece(turn: Column, role_before: Column) -> Column:
+        head = F.concat(F.lit("<|"), F.url_encode(turn.role), F.lit("|>"))
+        control = (
+            F.when(role_before.isNull(), head).when(role_before == turn.role, JOINT).otherwise(F.concat(F.lit(END), head))
+        )
+        return F.struct(control.alias("control"), turn.text.alias("text"), (turn.role == trained_role).alias("trained"))
+
+    def run(part: Column) -> Column:
+        control, text = F.length(part.control), F.length(part.text)
+        return F.struct(
+            F.when(part.trained, control).otherwise(control + text).alias("skip"),
+            F.when(part.trained, text).otherwise(0).alias("train"),
+        )
+
+    pieces = chats.select("conv_id", F.zip_with("turns", earlier, piece).alias("pieces"))
+    whole = F.array_join(F.transform("pieces", lambda part: F.concat(part.control, part.text)), "")
+    return pieces.select(
+        "conv_id", F.concat(whole, F.lit(END)).alias("formatted"), F.transform("pieces", run).alias("loss_runs")
     )
-    chats = chats.withColumn("blocks", F.transform("starts", block))
-    # Every piece of the final text, in order, with whether it is trained on.
-    marker = lambda text: F.struct(text.alias("text"), F.lit(False).alias("trained"))
-    pieces = F.flatten(F.transform("blocks", lambda b: F.concat(
-        F.array(marker(F.concat(F.lit("<|"), escaped(F.replace(b.role, F.lit(">"), F.lit("\\>"))), F.lit("|>")))),
-        F.flatten(F.transform(b.texts, lambda text, i: F.array(
-            marker(F.when(i > 0, F.lit(JOINT)).otherwise(F.lit(""))),
-            F.struct(text.alias("text"), (b.role == trained_role).alias("trained")),
-        ))),
-        F.array(marker(F.lit(END))),
-    )))
-    chats = chats.withColumn("pieces", pieces)
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-    spans = F.aggregate("pieces", nothing, lambda acc, piece: F.struct(
-        (acc.at + F.length(piece.text)).alias("at"),
-        F.when(piece.trained, F.array_append(
-            acc.spans, F.struct(acc.at.alias("start"), F.length(piece.text).alias("length"))
-        )).otherwise(acc.spans).alias("spans"),
-    ), lambda acc: acc.spans)
-    return chats.select("conv_id", F.array_join("pieces.text", "").alias("formatted"), spans.alias("loss_spans"))
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
-    """Turns and trained texts as the formatted text and its spans give them.
+    """Turns and trained texts as the formatted text and its loss mask give them.
 
     Adds ``turns``, an array of (role, text) with one entry per original row,
-    and ``trained_text``, all text under ``loss_spans`` without its escapes.
+    and ``trained_text``, all text under the mask without its escapes.
     """
-    blocks = F.filter(F.split("formatted", r"<\|end\|>"), lambda block: block != "")
-    head = r"(?s)^<\|(.*?)(?<!\\)\|>"
-    role = lambda block: F.replace(unescaped(F.regexp_extract(block, head, 1)), F.lit("\\>"), F.lit(">"))
-    body = lambda block: F.regexp_replace(block, head, "")
-    turns = F.flatten(F.transform(blocks, lambda block: F.transform(
-        F.split(body(block), r"<\|\+\|>"),
-        lambda text: F.struct(role(block).alias("role"), unescaped(text).alias("text")),
+    blocks = F.filter(F.split("formatted", r"<\|/\|>"), lambda block: block != "")
+    split_blocks = F.transform(blocks, lambda block: F.struct(
+        F.url_decode(F.regexp_extract(block, HEAD, 1)).alias("role"),
+        F.split(F.regexp_replace(block, HEAD, ""), r"<\|&\|>").alias("texts"),
+    ))
+    turns = F.flatten(F.transform(split_blocks, lambda block: F.transform(
+        block.texts, lambda text: F.struct(block.role.alias("role"), unescaped(text).alias("text"))
     )))
-    under = F.transform("loss_spans", lambda s: unescaped(F.substring(F.col("formatted"), s.start + 1, s.length)))
+    # Every run begins at a control string, so cutting there spares a count from the start of the text.
+    parts = F.split("formatted", r"(?=<\|[&/]\|>)")
+    under = F.zip_with(parts, "loss_runs", lambda part, run: unescaped(F.substring(part, run.skip + 1, run.train)))
     return formatted.withColumns({"turns": turns, "trained_text": F.array_join(under, "")})
 
 

@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from tidewater.llm.tables import new_folder, stored
 
 MAGIC, RECORD_END = "WARC/1.1\r\n", "\r\n\r\n"
+#: How the standard names a revisit that found the payload of an earlier record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Smaller payloads are stored each: a revisit record would save nothing.
 MIN_SHARED_BYTES = 100
 #: Revisits up to this number are sent to every task (40 bytes each); more are joined by shuffling.
@@ -35,8 +37,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as uncompressed WARC files.
 
     A NULL ``html`` is an empty payload and a NULL ``url`` an empty target.  Line
-    breaks in a URL become spaces.  Among repeated rows of one id the payload
-    is stored once, and ids that are NULL never stand for others.
+    breaks in a URL become spaces.  Repeated rows of one id are stored each, and
+    ids that are NULL never stand for others.  Records are dated by the time of writing.
     """
     html = F.coalesce("html", F.lit(""))
     source = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"))
@@ -59,13 +61,17 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     )
     block = F.when(revisit, http).otherwise(F.concat(http, F.col("html")))
     name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     record = F.concat(
         F.lit(MAGIC), F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), name(F.col("page_id")),
+        F.lit("\r\nWARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", " "),
         F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
         F.lit("\r\nWARC-Payload-Length: "), size.cast("string"),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), name(F.col("refers_to")))).otherwise(F.lit("")),
+        F.when(revisit, F.concat(
+            F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: "), name(F.col("refers_to"))
+        )).otherwise(F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block,
     )
