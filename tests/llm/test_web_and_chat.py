@@ -70,6 +70,27 @@ def test_cascade_is_exact_for_every_host(spark):
     assert url_filter.HostCascade(hosts, listed.limit(0)).levels == []
 
 
+def test_filter_size_follows_the_list_and_not_the_crawl(spark):
+    listed = spark.range(500).selectExpr("concat('h', id, '.net') AS site")
+    bits = lambda n: sum(
+        level[1] for level in url_filter.HostCascade(spark.range(n).selectExpr("concat('h', id, '.net') AS host"), listed).levels
+    )
+    assert bits(40_000) < 2 * bits(4_000)
+
+
+def test_spam_sites_come_from_the_pages(spark):
+    # Made-up pages: one host with a telling name, one with junk, one with a single junk page among good ones.
+    good, junk = "plain words of a page " * 5, "w### x*** y%%% z "
+    rows = [
+        ("http://big-casino.net/", good), ("http://junk.org/1", junk), ("http://junk.org/1", junk), ("http://JUNK.org/2", good),
+        ("http://fine.org/1", junk), ("http://fine.org/2", good), ("http://alphabets.com", None), (None, junk), ("junk", junk),
+    ]
+    sites = url_filter.spam_sites(spark.createDataFrame(rows, "url string, html string"))
+    assert sorted(r.site for r in sites.collect()) == ["big-casino.net", "junk.org"]
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    assert url_filter.judge_pages(empty, url_filter.spam_sites(empty)).collect() == []
+
+
 # Made-up turns with control strings, roles that look like them, ties, repeated rows and missing values.
 TURNS = [
     (1, 0, "user", "<|/|> <\\|x <|&|>"), (1, 1, "user", None), (1, 2, "assistant", "a<"), (1, 3, "assistant", "|b\\"),

@@ -11,14 +11,16 @@ row, so judging a page takes a few array reads instead of a join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import stored
 
-BITS_PER_KEY = 10
-HASHES = 4
-#: A filter is sent to every task, so a level may take 64 MB at most.
+#: Each level claims about one unlisted key for this many listed ones, so levels shrink by it.
+KEYS_PER_FALSE_CLAIM = 16
+#: A filter is sent to every task, so a level may take 64 MB at most: over 30 million listed hosts.
 MAX_WORDS = 8 * 1024 * 1024
 
 # (host, path, verdict); a rule also holds for subdomains and longer paths.
@@ -29,12 +31,13 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-# Sites blocked with all their subdomains.
-BLOCKED_SITES = tuple(
-    f"{name}.example.{top}"
-    for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-    for top in ("com", "net", "org")
+# Parts of host names, between dots and hyphens, that name a trade in advertising, betting, adult content or pills.
+SPAM_TERMS = (
+    "ads", "adult", "bet", "bets", "betting", "casino", "escort", "jackpot", "pills", "poker", "porn", "slots", "spam",
+    "viagra", "xxx",
 )
+#: A page is junk if more than this share of its words holds a run of symbols such as ``###``.
+JUNK_WORD_SHARE = 0.1
 
 
 def url_host(url: Column) -> Column:
@@ -72,20 +75,25 @@ class HostCascade:
             under.select("host", F.lit(True).alias("listed"))
         )
         universe = stored(marked.groupBy("host").agg(F.max("listed").alias("listed")), "host-universe")
-        self.levels: list[tuple[DataFrame, int]] = []
+        #: Per level: the filter's row, its bits and its number of hashes.
+        self.levels: list[tuple[DataFrame, int, int]] = []
         keys, others = universe.where("listed"), universe.where("NOT listed")
-        while count := keys.count():
-            self.levels.append(self._level(keys, count))
+        n_others = others.count()
+        while n_keys := keys.count():
+            self.levels.append(self._level(keys, n_keys, n_others))
             keys, others = others.where(self._holds(F.col("host"), len(self.levels) - 1)), keys
+            n_others = n_keys
 
-    def _positions(self, host: Column, level: int, bits: int) -> list[Column]:
-        return [F.pmod(F.xxhash64(host, F.lit(level * HASHES + i)), F.lit(bits)) for i in range(HASHES)]
+    def _positions(self, host: Column, level: int, bits: int, hashes: int) -> list[Column]:
+        return [F.pmod(F.xxhash64(host, F.lit(level), F.lit(i)), F.lit(bits)) for i in range(hashes)]
 
-    def _level(self, keys: DataFrame, count: int) -> tuple[DataFrame, int]:
-        words = count * BITS_PER_KEY // 64 + 1
+    def _level(self, keys: DataFrame, count: int, others: int) -> tuple[DataFrame, int, int]:
+        # A Bloom filter needs log2(1 / rate) / ln 2 bits a key for a rate of false claims.
+        doublings = max(1.0, math.log2(KEYS_PER_FALSE_CLAIM * max(others, 1) / count))
+        words, hashes = int(count * doublings / math.log(2)) // 64 + 1, round(doublings)
         if words > MAX_WORDS:
             raise ValueError(f"{count} keys need a filter of {words * 8} bytes; the limit is {MAX_WORDS * 8}")
-        at = F.explode(F.array(*self._positions(F.col("host"), len(self.levels), words * 64)))
+        at = F.explode(F.array(*self._positions(F.col("host"), len(self.levels), words * 64, hashes)))
         bits = keys.select(at.alias("at")).select(
             F.shiftright("at", 6).alias("word"),
             F.expr("shiftleft(1L, CAST(at & 63 AS INT))").alias("bits"),
@@ -93,13 +101,13 @@ class HostCascade:
         empty = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
         rows = bits.unionByName(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
         level = rows.agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("rows"))
-        return stored(level.select(F.col("rows.bits").alias("bits")), "host-filter"), words * 64
+        return stored(level.select(F.col("rows.bits").alias("bits")), "host-filter"), words * 64, hashes
 
     def _holds(self, host: Column, level: int) -> Column:
-        filter_row, bits = self.levels[level]
+        filter_row, bits, hashes = self.levels[level]
         words = filter_row.scalar()
         held = F.lit(True)
-        for at in self._positions(host, level, bits):
+        for at in self._positions(host, level, bits, hashes):
             word = F.get(words, F.shiftright(at, 6).cast("int"))
             held = held & (F.getbit(word, at.bitwiseAND(F.lit(63)).cast("int")) == 1)
         return held
@@ -117,7 +125,8 @@ def judge_pages(pages: DataFrame, listed: DataFrame, rules: tuple[tuple[str, str
 
     The longest fitting rule decides.  Without one, a page is blocked if its
     host is listed.  A URL that is NULL or has no ``://`` has an empty host and
-    path, which no rule fits and no list holds, so it is allowed.
+    path, which no rule fits and no list holds, so it is allowed.  Repeated rows
+    get one verdict each.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     cascade = HostCascade(parts.select("host"), listed)
@@ -128,8 +137,22 @@ def judge_pages(pages: DataFrame, listed: DataFrame, rules: tuple[tuple[str, str
     return parts.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
 
 
+def spam_sites(pages: DataFrame) -> DataFrame:
+    """The ``site`` names to block: hosts with a spam term in their name or with mostly junk pages.
+
+    Repeated rows count as often as they occur.  NULL pages are not junk, and
+    rows without a host list nothing.
+    """
+    words, junk = F.regexp_count("html", F.lit(r"\S+")), F.regexp_count("html", F.lit(r"[#*%$|]{3}"))
+    judged = pages.select(
+        url_host(F.col("url")).alias("site"), F.coalesce(junk > words * JUNK_WORD_SHARE, F.lit(False)).alias("junk")
+    )
+    hosts = judged.where("site != ''").groupBy("site").agg(F.avg(F.col("junk").cast("int")).alias("junk_share"))
+    named = F.arrays_overlap(F.split("site", r"[.-]"), F.array(*map(F.lit, SPAM_TERMS)))
+    return hosts.where(named | (F.col("junk_share") > 0.5)).select("site")
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by the rules and the list of blocked sites."""
+    """Allow or block every page by the rules and the spam sites found among the pages."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
-    listed = spark.createDataFrame([(site,) for site in BLOCKED_SITES], "site string")
-    return judge_pages(pages, listed)
+    return judge_pages(pages, stored(spam_sites(pages), "spam-sites"))
