@@ -116,3 +116,19 @@ def test_restart_after_a_half_written_snapshot(spark):
     again.run(snaps)
     for n in cu.ALL_TABLES:
         assert sorted(map(tuple, again.table(n).collect())) == sorted(map(tuple, whole.table(n).collect())), n
+
+
+def test_a_guest_account_with_many_orders_is_split(spark):
+    from datetime import date
+
+    # Made-up orders: account 1 and orders without a customer are frequent, 5 is not; 9 is unknown.
+    orders = spark.range(300).selectExpr(
+        "id AS OrderID", "date_add(DATE'2023-12-30', CAST(id AS INT)) AS OrderDate",
+        "CASE WHEN id % 3 = 0 THEN 1L WHEN id % 3 = 1 THEN NULL WHEN id % 30 = 2 THEN 9L ELSE 5L END AS CustomerID",
+    )
+    versions = _dims(spark, _snapshots(spark), ["scd_type2"]).table("scd_type2")
+    whole, split = cu.as_of_lookup(orders, versions), cu.as_of_lookup(orders, versions, orders_per_part=7)
+    rows = {r.OrderID: r for r in split.collect()}
+    assert len(rows) == split.count() == 300 and set(whole.collect()) == set(rows.values())
+    assert rows[0].City is None and rows[3].OrderDate == date(2024, 1, 2) and rows[3].City == "York"
+    assert rows[150].City == "Leeds" and rows[1].CustomerKey is None

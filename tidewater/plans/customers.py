@@ -242,25 +242,44 @@ def snapshot_change_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd.change_classes_by_snapshot(read_source(spark, tables_dir, "customer_snapshot"), SPEC)
 
 
-def as_of_lookup(orders: DataFrame, versions: DataFrame, spec: scd.ScdSpec = SPEC) -> DataFrame:
+#: Orders of one customer that a single task joins; a customer with more is split.
+ORDERS_PER_PART = 1_000_000
+
+
+def as_of_lookup(
+    orders: DataFrame, versions: DataFrame, spec: scd.ScdSpec = SPEC, orders_per_part: int = ORDERS_PER_PART
+) -> DataFrame:
     """Each order with the customer version valid on its order date (NULLs when none).
 
     An equi-join on the customer key with the validity range as a residual
-    condition: each order meets only its own customer's few versions.  A
-    customer with very many orders is a skewed join key; adaptive execution
-    splits such partitions.
+    condition: each order meets only its own customer's few versions.  The
+    orders of a guest account, or those without a customer, may be a large part of
+    all: they are dealt to parts of about ``orders_per_part`` rows, and the
+    customer's versions are repeated for each part.
     """
+    orders = orders.select("OrderID", "OrderDate", "CustomerID")
+    # At most one row for every ``orders_per_part`` orders, so it can be sent to every task.
+    split = F.broadcast(
+        orders.groupBy(F.col("CustomerID").alias("_split")).count().where(F.col("count") > orders_per_part)
+        .select("_split", F.ceil(F.col("count") / orders_per_part).cast("int").alias("_parts"))
+    )
+    dealt = orders.join(split, F.col("CustomerID").eqNullSafe(F.col("_split")), "left").select(
+        *orders.columns, F.coalesce(F.pmod(F.xxhash64("OrderID"), "_parts"), F.lit(0)).cast("int").alias("_part")
+    )
     v = versions.select(
         F.col(spec.business_key).alias("_bk"), spec.surrogate_key, "City", "LoyaltyTier",
         "EffectiveStartDate", "EffectiveEndDate",
-    )
+    ).join(split, F.col("_bk") == F.col("_split"), "left")
+    v = v.withColumn("_for_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))).drop("_split", "_parts")
     cond = (
         (F.col("CustomerID") == F.col("_bk"))
+        & (F.col("_part") == F.col("_for_part"))
         & (F.col("EffectiveStartDate") <= F.col("OrderDate"))
         & (F.col("EffectiveEndDate").isNull() | (F.col("EffectiveEndDate") >= F.col("OrderDate")))
     )
-    joined = orders.select("OrderID", "OrderDate", "CustomerID").join(v, cond, "left")
-    return joined.select("OrderID", "OrderDate", "CustomerID", spec.surrogate_key, "City", "LoyaltyTier")
+    return dealt.join(v, cond, "left").select(
+        "OrderID", "OrderDate", "CustomerID", spec.surrogate_key, "City", "LoyaltyTier"
+    )
 
 
 def scd_as_of_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

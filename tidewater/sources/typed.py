@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.sources.warehouse import Warehouse
 
@@ -93,33 +94,21 @@ def insert_with_defaults(
     columns: Sequence[str],
     present: dict[str, Column],
 ) -> None:
-    """Append ``df`` to ``table``, letting the table's declared DEFAULT fill omitted values.
+    """Append ``df`` to ``table``, with the table's declared DEFAULT for omitted values.
 
-    ``present[c]`` says per row whether column ``c`` was supplied.  Rows that
-    supplied every column are inserted as they are (an explicit NULL stays
-    NULL); the others are inserted with a column list that leaves the
-    omitted columns out, so the catalog's DEFAULT expression fills them.
+    ``present[c]`` says per row whether column ``c`` was supplied; an explicit
+    NULL stays NULL.  The DEFAULT expressions come from the catalog, so one
+    pass over ``df`` serves rows with any set of omitted columns.  Columns of
+    the table that are not among ``columns`` get their DEFAULT in every row.
     """
-    spark = wh.spark
-    view = f"_load_{abs(hash((table, id(df)))) % 10**12}"
-    flags = {f"_has_{c}": cond for c, cond in present.items()}
-    df.withColumns(flags).createOrReplaceTempView(view)
-    try:
-        for pattern in _presence_patterns(list(present)):
-            where = " AND ".join(
-                (f"`_has_{c}`" if has else f"NOT `_has_{c}`") for c, has in pattern.items()
-            ) or "true"
-            cols = [c for c in columns if pattern.get(c, True)]
-            col_list = ", ".join(f"`{c}`" for c in cols)
-            spark.sql(
-                f"INSERT INTO {wh.name(table)} ({col_list}) SELECT {col_list} FROM {view} WHERE {where}"
-            )
-    finally:
-        spark.catalog.dropTempView(view)
-
-
-def _presence_patterns(names: list[str]) -> list[dict[str, bool]]:
-    patterns: list[dict[str, bool]] = [{}]
-    for n in names:
-        patterns = [{**p, n: True} for p in patterns] + [{**p, n: False} for p in patterns]
-    return patterns
+
+    def value(field: T.StructField) -> Column:
+        default = F.expr(field.metadata.get("CURRENT_DEFAULT", "NULL")).cast(field.dataType)
+        if field.name not in columns:
+            return default
+        if field.name not in present:
+            return F.col(field.name)
+        return F.when(present[field.name], F.col(field.name)).otherwise(default)
+
+    fields = wh.table(table).schema.fields
+    df.select(*[value(field).alias(field.name) for field in fields]).write.insertInto(wh.name(table))
