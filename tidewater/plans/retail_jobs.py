@@ -406,19 +406,19 @@ _CURATED_SELECT = (
     + ", SourceSystem, BatchID, LoadDate"
 )
 
-_LABELED_BATCHES_SQL = f"""
+LABELED_BATCHES_SQL = f"""
 SELECT *, CASE WHEN count(*) OVER (PARTITION BY BatchID, OrderID, OrderLineID) > 1 THEN 'Duplicate Key'
                ELSE {STATUS_SQL} END AS st
 FROM (SELECT DISTINCT * FROM retail_stage)
 """
 
 # Every valid row of every batch, as the curated table would hold it.
-VALID_ROWS_SQL = f"SELECT {_CURATED_SELECT} FROM ({_LABELED_BATCHES_SQL}) WHERE st = 'Valid'"
+VALID_ROWS_SQL = f"SELECT {_CURATED_SELECT} FROM ({LABELED_BATCHES_SQL}) WHERE st = 'Valid'"
 
 CURATED_SQL = f"""
 SELECT {_CURATED_SELECT}
 FROM (SELECT *, row_number() OVER (PARTITION BY OrderID, OrderLineID ORDER BY BatchID DESC) AS rn
-      FROM ({_LABELED_BATCHES_SQL}) WHERE st = 'Valid')
+      FROM ({LABELED_BATCHES_SQL}) WHERE st = 'Valid')
 WHERE rn = 1
 """
 
@@ -437,7 +437,7 @@ FROM ({CURATED_SQL}) GROUP BY CategoryName
 """
 
 MERGE_METRICS_SQL = f"""
-WITH lab AS ({_LABELED_BATCHES_SQL}),
+WITH lab AS ({LABELED_BATCHES_SQL}),
 v AS (SELECT BatchID, min(BatchID) OVER (PARTITION BY OrderID, OrderLineID) AS fb FROM lab WHERE st = 'Valid'),
 r AS (SELECT BatchID, count(*) AS RowsReceived FROM retail_stage GROUP BY BatchID),
 j AS (SELECT BatchID, count(*) FILTER (WHERE st <> 'Valid') AS RowsRejected FROM lab GROUP BY BatchID),
@@ -531,7 +531,7 @@ WITH v AS (
   SELECT OrderID, OrderLineID, BatchID, LoadDate, {strict_date_sql('OrderDate')} AS OrderDate,
          CustomerID, CustomerName, ProductID, ProductName, CategoryName, StoreID, StoreName, Quantity, UnitPrice,
          DiscountPct, SourceSystem, {', '.join(f'{e} AS {n}' for n, e in _AMOUNTS.items())}
-  FROM ({_LABELED_BATCHES_SQL}) WHERE st = 'Valid'
+  FROM ({LABELED_BATCHES_SQL}) WHERE st = 'Valid'
 ),
 x AS (SELECT *, lag(BatchID) OVER w AS PreviousBatchID, {_LAG_SQL}
       FROM v WINDOW w AS (PARTITION BY OrderID, OrderLineID ORDER BY BatchID))

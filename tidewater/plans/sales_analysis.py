@@ -18,12 +18,14 @@ from tidewater.plans.star_reports import DIM_STORE_SQL, FACT_LINES_SQL
 from tidewater.sources.tables import read_source, read_sources
 
 
-def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sold_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact's rows without their sequence key."""
     s = read_sources(spark, tables_dir, "order_line", "order_header", "product")
     return star.fact_lines(s["order_line"], s["order_header"], s["product"])
 
 
-def _order_date() -> F.Column:
+def order_date() -> F.Column:
+    """The date behind a fact row's ``DateKey``."""
     return F.to_date(F.col("DateKey").cast("string"), "yyyyMMdd")
 
 
@@ -32,7 +34,7 @@ def week_over_week(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
 
     A store without sales in that week has no change; an older week never stands in.
     """
-    weeks = fact.groupBy("StoreKey", F.date_trunc("week", _order_date()).cast("date").alias("Monday")).agg(
+    weeks = fact.groupBy("StoreKey", F.date_trunc("week", order_date()).cast("date").alias("Monday")).agg(
         F.sum("NetSalesAmount").cast(AMOUNT).alias("NetRevenue")
     )
     by_store = Window.partitionBy("StoreKey").orderBy("Monday")
@@ -84,7 +86,7 @@ def city_revenue(fact: DataFrame, versions: DataFrame) -> DataFrame:
     ``versions`` is the type 2 customer dimension.  Sales without a matching
     version, or with a version without a city, are in the row with a NULL city.
     """
-    days = fact.groupBy("CustomerKey", _order_date().alias("OrderDate")).agg(F.sum("NetSalesAmount").alias("Net"))
+    days = fact.groupBy("CustomerKey", order_date().alias("OrderDate")).agg(F.sum("NetSalesAmount").alias("Net"))
     then = versions.select(
         F.col("BusinessCustomerID").alias("ThenKey"), F.col("City").alias("SaleCity"), "EffectiveStartDate", "EffectiveEndDate"
     )
@@ -126,17 +128,17 @@ def cohort_retention(order_header: DataFrame) -> DataFrame:
 def store_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue per store and ISO week with the change against the previous week."""
     s = read_sources(spark, tables_dir, "retail_store", "city")
-    return week_over_week(_fact(spark, tables_dir), star.dim_store(s["retail_store"], s["city"]))
+    return week_over_week(sold_lines(spark, tables_dir), star.dim_store(s["retail_store"], s["city"]))
 
 
 def rpt_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's three most frequent companions in an order."""
-    return bought_together(_fact(spark, tables_dir))
+    return bought_together(sold_lines(spark, tables_dir))
 
 
 def rpt_city_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue by the customer's city at the time of sale and by today's city."""
-    return city_revenue(_fact(spark, tables_dir), customers.scd_type2(spark, tables_dir))
+    return city_revenue(sold_lines(spark, tables_dir), customers.scd_type2(spark, tables_dir))
 
 
 def rpt_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,11 +148,11 @@ def rpt_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same answers --------------------------------------------
 
-_FACT_DATE = "CAST(strptime(CAST(DateKey AS VARCHAR), '%Y%m%d') AS DATE)"
+FACT_DATE_SQL = "CAST(strptime(CAST(DateKey AS VARCHAR), '%Y%m%d') AS DATE)"
 
 WEEK_OVER_WEEK_SQL = f"""
 WITH w AS (
-  SELECT StoreKey, CAST(date_trunc('week', {_FACT_DATE}) AS DATE) AS Monday, sum(NetSalesAmount) AS Net
+  SELECT StoreKey, CAST(date_trunc('week', {FACT_DATE_SQL}) AS DATE) AS Monday, sum(NetSalesAmount) AS Net
   FROM ({FACT_LINES_SQL}) GROUP BY ALL
 )
 SELECT w.StoreKey, d.StoreName, isoyear(w.Monday) AS IsoYear, weekofyear(w.Monday) AS IsoWeek, w.Net AS NetRevenue,
@@ -175,7 +177,7 @@ FROM r JOIN n ON r.ProductKey = n.ProductKey WHERE PairRank <= 3
 
 CITY_AT_SALE_SQL = f"""
 WITH v AS ({customers.TYPE2_SQL}),
-f AS (SELECT CustomerKey, {_FACT_DATE} AS d, NetSalesAmount AS Net FROM ({FACT_LINES_SQL})),
+f AS (SELECT CustomerKey, {FACT_DATE_SQL} AS d, NetSalesAmount AS Net FROM ({FACT_LINES_SQL})),
 x AS (
   SELECT s.City AS SaleCity, c.City AS CurrentCity, Net
   FROM f LEFT JOIN v s ON f.CustomerKey = s.BusinessCustomerID AND s.EffectiveStartDate <= f.d
