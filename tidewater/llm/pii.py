@@ -42,19 +42,22 @@ HOMOGLYPHS = str.maketrans(*_LOOKALIKES) | {
 _STRANGE = re.compile("[" + _LOOKALIKES[0] + "！-～]")
 _NUMBERS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _NUMBER = "(?:" + "|".join(_NUMBERS) + ")"
+_OPEN, _CLOSE = r" ?[(\[{<] ?", r" ?[)\]}>] ?"
+_AT = rf"(?:{_OPEN}(?:at|@){_CLOSE})"
+_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}| dot |_dot_)"
 # At least three spelled digits in a row, else "one" and "two" are plain words.
-_SPELLED = re.compile(rf"\b{_NUMBER}(?:[ -]{_NUMBER}){{2,}}\b", re.I)
-_AT = r"(?: ?[(\[{] ?at ?[)\]}] ?)"
-_DOT = r"(?: ?[(\[{] ?dot ?[)\]}] ?| dot )"
+_SPELLED = re.compile(rf"\b{_NUMBER}\b(?:(?:[ .()-]{{1,3}}|{_DOT}){_NUMBER}\b){{2,}}+", re.I)
+_ONE_SPELLED = re.compile(_NUMBER, re.I)
+_INSIDE_NUMBER = re.compile("(?<=[0-9])[ -](?=[0-9])")
 _NAME = r"[A-Za-z0-9_%+-]"
-# A bare " at " counts only before a name with a written-out dot and a usual ending.
+# A bare " at " or "_at_" counts only before a name with a written-out dot and a usual ending.
 _ENDINGS = "(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at|us|ca)"
 _DISGUISED_AT = re.compile(
-    rf"(?<={_NAME})(?:{_AT}| at (?={_NAME}{{1,63}}(?:{_DOT}{_NAME}{{1,63}}){{0,3}}?{_DOT}{_ENDINGS}\b))(?={_NAME})", re.I
+    rf"(?<={_NAME})(?:{_AT}|(?: at |_at_)(?={_NAME}{{1,63}}(?:{_DOT}{_NAME}{{1,63}}){{0,3}}?{_DOT}{_ENDINGS}\b))(?={_NAME})", re.I
 )
 _DISGUISED_DOT = re.compile(rf"(?<={_NAME}){_DOT}(?={_NAME})", re.I)
 _DOT_IN_NUMBER = re.compile(rf"(?<=[0-9]){_DOT}(?=[0-9])", re.I)
-_DISGUISE = re.compile(r"[ (\[{](?:at|dot)[ )\]}]", re.I)
+_DISGUISE = re.compile(r"[ _(\[{<](?:at|dot)[ _)\]}>]|[(\[{<] ?[@.] ?[)\]}>]", re.I)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -140,7 +143,8 @@ class Rewritten:
 
 
 def _spelled_digits(words: str) -> str:
-    return "".join(str(_NUMBERS.index(w)) for w in re.split("[ -]", words.lower()))
+    """Digits for number words; dots and brackets between them stay."""
+    return _INSIDE_NUMBER.sub("", _ONE_SPELLED.sub(lambda m: str(_NUMBERS.index(m[0].lower())), words))
 
 
 def find_disguised(text: str) -> list[Span]:
