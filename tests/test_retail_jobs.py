@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
+from tidewater.operators.quality import keep_valid
 from tidewater.plans import retail_jobs as rj
+from tidewater.plans.retail import (
+    KEY,
+    STAGE_COLUMNS,
+    STAGE_SCHEMA,
+    curated_rows,
+    empty_curated,
+    fold_full_upserts,
+    label_arranged,
+    label_stage,
+)
+from tidewater.sources.ranges import FILE, RANGE, RangedFiles
 
 CASES = [
     (rj.job_batch_elt, rj.CURATED_SQL),
@@ -118,3 +133,23 @@ def test_change_log_matches_duckdb(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(rows_of_spark(rj.curated_change_log(spark, tables_dir)),
                      rows_of_duck(duck_for(tables_dir), rj.CHANGE_LOG_SQL))
+
+
+def test_staged_rows_move_once_and_keep_their_labels(spark, tmp_path):
+    # Made-up order lines.
+    row = (1, "POS", 7, 1, "2024-03-01", 5, "Ann", 3, "Cup", "Home", 2, "North", 4, Decimal("2.50"), Decimal(0), date(2024, 3, 2))
+    line = lambda order, quantity, batch=1: (batch, row[1], order, *row[3:12], quantity, *row[13:])
+    # Order 8 floods its batch with different rows, order 9 with copies.
+    rows = [line(7, 4), line(7, 5, batch=2), line(10, -1), line(None, 1), line(None, 2)]
+    rows += [line(8, n) for n in range(1, 30)] + [line(9, 1)] * 30
+    stage = spark.createDataFrame(rows, STAGE_SCHEMA)
+    files = RangedFiles(spark, str(tmp_path), empty_curated(spark).schema, "OrderID")
+    labels = lambda found: sorted(found.select(*STAGE_COLUMNS, "ValidationStatus").collect(), key=str)
+    expected = labels(label_stage(stage))
+    assert len(expected) == 35
+    dealt = label_arranged(stage, files)
+    assert labels(dealt) == expected
+    assert labels(label_arranged(stage, files, crowd=10)) == expected
+    latest = fold_full_upserts(None, curated_rows(keep_valid(dealt)), [RANGE, FILE, *KEY])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

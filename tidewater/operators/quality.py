@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.parse import is_strict_date
 
 VALID = "Valid"
+DUPLICATE = "Duplicate Key"
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ def split_batch_duplicates(
     batch: DataFrame,
     keys: Sequence[str],
     batch_column: str = "BatchID",
-    label: str = "Duplicate Key",
+    label: str = DUPLICATE,
     status: str = "ValidationStatus",
 ) -> DataFrame:
     """Collapse identical rows within a batch and flag keys with conflicting rows.

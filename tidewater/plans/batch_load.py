@@ -153,7 +153,7 @@ class BatchLoad:
         stage.write.mode("errorifexists").parquet(f"{self.stage_path}/{folder}")
         stage = self.spark.read.parquet(f"{self.stage_path}/{folder}")
         # Curated rows, errors and metrics all read the labels: keep them for the pass.
-        labeled = retail.label_stage(stage, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
+        labeled = retail.label_arranged(stage, self.curated_files, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
         valid = retail.curated_rows(quality.keep_valid(labeled))
         current, curated_path = retail.upserted(self.curated_files, self._curated_state(), valid, cancellations)
         errors = retail.errors_from_labels(labeled, self.run_date)
@@ -181,7 +181,8 @@ class BatchLoad:
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """Rows of batches the ledger has not recorded."""
-        return rows.join(self.ledger().select("BatchID"), "BatchID", "left_anti")
+        # The ledger has one row per batch, so the rows stay where they are.
+        return rows.join(F.broadcast(self.ledger().select("BatchID")), "BatchID", "left_anti")
 
     def run(
         self, stage: DataFrame, batches_per_pass: int | None = None, max_passes: int | None = None,

@@ -75,7 +75,7 @@ def with_sales_measures(df: DataFrame) -> DataFrame:
 def curated_rows(valid: DataFrame) -> DataFrame:
     """Turn valid stage rows into curated rows: a real date and the three amounts."""
     typed = valid.withColumn("OrderDate", strict_date("OrderDate") if _is_text(valid, "OrderDate") else F.col("OrderDate"))
-    return with_sales_measures(typed).select(*CURATED_COLUMNS)
+    return with_sales_measures(typed).select(*CURATED_COLUMNS, *_place(valid))
 
 
 def empty_curated(spark) -> DataFrame:
@@ -87,6 +87,11 @@ def _is_text(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, T.StringType)
 
 
+def _place(rows: DataFrame) -> list[str]:
+    """The columns that tell where ``rows`` will be stored, if they were dealt out already."""
+    return [c for c in (RANGE, FILE) if c in rows.columns]
+
+
 def label_stage(stage: DataFrame, rules: Sequence[quality.Rule] | None = None) -> DataFrame:
     """Distinct rows per batch, labelled 'Duplicate Key', the first failing rule or Valid."""
     return quality.label_batch_rows(
@@ -94,6 +99,31 @@ def label_stage(stage: DataFrame, rules: Sequence[quality.Rule] | None = None) -
     )
 
 
+def label_arranged(
+    stage: DataFrame, files: RangedFiles, rules: Sequence[quality.Rule] | None = None, crowd: int = 100_000
+) -> DataFrame:
+    """:func:`label_stage`'s rows, already dealt to the tasks that will write them to ``files``.
+
+    Whole rows move once: copies and conflicts of a key are found where its orders
+    are stored.  Keys are counted in 65,536 shares first.  Shares of more than
+    ``crowd`` rows may hold a key that floods its batch, so their rows take the
+    way of :func:`label_stage`, which never gathers a key's rows in one task.
+    """
+    rules = rules if rules is not None else quality.retail_line_rules()
+    part = ["BatchID", *KEY]
+    share = F.pmod(F.hash(*part), F.lit(65_536))
+    crowded = [row[0] for row in stage.groupBy(share.alias("share")).count().where(F.col("count") > crowd).collect()]
+    rows = files.arranged(stage.where(~share.isin(crowded)) if crowded else stage).dropDuplicates()
+    known = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in part))
+    conflict = known & (F.count(F.lit(1)).over(Window.partitionBy(RANGE, FILE, *part)) > 1)
+    labeled = rows.withColumn(
+        "ValidationStatus", F.when(conflict, F.lit(quality.DUPLICATE)).otherwise(quality.first_failure(rules))
+    )
+    if crowded:
+        labeled = files.arranged(labeled.drop(RANGE, FILE).unionByName(label_stage(stage.where(share.isin(crowded)), rules)))
+    return labeled
+
+
 def errors_from_labels(labeled: DataFrame, run_date: str | Column) -> DataFrame:
     """The error table's rows for rejected stage rows (identity, reason, capture date)."""
     return quality.quarantine(labeled, ["BatchID", "SourceSystem", "OrderID", "OrderLineID"], run_date)
@@ -127,18 +157,20 @@ def without_cancelled(curated: DataFrame, cancellations: DataFrame) -> DataFrame
     )
 
 
-def upserted(files: RangedFiles, state: str | None, rows: DataFrame, cancellations: DataFrame | None = None) -> tuple[DataFrame, str]:
+def upserted(files: RangedFiles, state: str | None, rows: DataFrame, cancellations: DataFrame | None = None) -> tuple[DataFrame | None, str]:
     """Upsert whole batches into a state of the curated files; only ranges they touch are read and written.
 
     Cancellations of the same batches then remove lines.  Returns the touched
-    ranges' rows as they were, and the new state.
+    ranges' rows as they were (None if there were none), and the new state.  Rows
+    from :func:`label_arranged` stay in their tasks.
     """
     ranges = files.touched(rows) if cancellations is None else files.touched(rows, cancellations)
-    current = files.read(state, ranges)
-    pool = files.arranged(current.unionByName(rows.select(*current.columns)))
+    rows = rows if _place(rows) else files.arranged(rows)
+    current = files.read(state, ranges) if ranges & files.folders(state).keys() else None
+    pool = rows if current is None else files.arranged(current).unionByName(rows)
     latest = fold_full_upserts(None, pool, [RANGE, FILE, *KEY])
     if cancellations is not None:
-        latest = files.arranged(without_cancelled(latest.select(*current.columns), cancellations))
+        latest = files.arranged(without_cancelled(latest.drop(RANGE, FILE), cancellations))
     return current, files.replace(state, latest, ranges)
 
 
@@ -170,13 +202,14 @@ def merge_metrics(stage: DataFrame, labeled: DataFrame, current_keys: DataFrame
     count it as updated, whether or not a value changed.
     """
     received = stage.groupBy("BatchID").agg(F.count(F.lit(1)).alias("RowsReceived"))
-    valid = labeled.where(F.col("ValidationStatus") == quality.VALID).select("BatchID", *keys)
+    place = _place(labeled)
+    valid = labeled.where(F.col("ValidationStatus") == quality.VALID).select("BatchID", *keys, *place)
     if current_keys is not None:
         known = current_keys.select(*keys).withColumn("_known", F.lit(True))
         valid = valid.join(known, list(keys), "left")
     else:
         valid = valid.withColumn("_known", F.lit(None).cast("boolean"))
-    first_batch = F.min("BatchID").over(Window.partitionBy(*keys))
+    first_batch = F.min("BatchID").over(Window.partitionBy(*place, *keys))
     valid = valid.withColumn(
         "_inserted", F.col("_known").isNull() & (F.col("BatchID") == first_batch)
     )

@@ -106,7 +106,7 @@ class StreamingUpsert:
         stage = retail.conform_stage(batch)
         before = self.curated() if self.keep_summary else None
         # The curated rows, the errors and the touched groups all read the labels.
-        labeled = retail.label_stage(stage).persist(StorageLevel.MEMORY_AND_DISK)
+        labeled = retail.label_arranged(stage, self.curated_files).persist(StorageLevel.MEMORY_AND_DISK)
         valid = retail.curated_rows(quality.keep_valid(labeled))
         _, curated_path = retail.upserted(self.curated_files, self._last()[0], valid)
         # A micro-batch replayed before its ledger row was written rewrites its own folder.
