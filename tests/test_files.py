@@ -47,3 +47,9 @@ def test_csv_round_trip_keeps_text_and_reads_blank_as_null(spark):
     assert back["1"].CustomerName == 'Ann "Annie" Lee, Jr.' and back["1"].CategoryName == "Home "
     assert back["1"].ProductName == "Lamp, desk" and back["1"].UnitPrice == "9.99"
     assert back["2"].ProductName is None and back["2"].CategoryName is None and back["2"].OrderDate == " 2024-13-01"
+
+
+def test_json_lines_are_compressed(spark):
+    path = f"{Warehouse.fresh(spark, 't_files').root}/jsonl"
+    files.write_json_lines(_rows(spark), path)
+    assert all(name.endswith(".json.gz") for name in spark.read.json(path).inputFiles())

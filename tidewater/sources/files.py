@@ -52,8 +52,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """One JSON object per line, with every column as a property, also where it is NULL."""
+    """One JSON object per line, with every column as a property, also where it is NULL.
+
+    The files are compressed: property names repeat in every line.  A compressed file
+    is read by one task, so the row limit keeps files small.
+    """
     writer = df.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd").option("ignoreNullFields", "false")
+    writer = writer.option("compression", "gzip").option("maxRecordsPerFile", "1000000")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -69,7 +74,7 @@ def write_json_arrays(df: DataFrame, path: str, batch_column: str, order: Sequen
     """One JSON array file per value of ``batch_column`` under ``<path>/<batch_column>=<v>/``.
 
     Each object holds every column of ``df`` except ``batch_column``, which
-    only names the folders.
+    only names the folders.  The files are compressed.
     The array brackets and commas are added per row from its position in the
     batch, so no batch is ever gathered into one in-memory value.
     """
@@ -90,6 +95,7 @@ def write_json_arrays(df: DataFrame, path: str, batch_column: str, order: Sequen
         .drop("_pos")
         .write.mode("errorifexists")
         .partitionBy(batch_column)
+        .option("compression", "gzip")
         .text(path)
     )
 
