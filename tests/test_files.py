@@ -53,3 +53,9 @@ def test_json_lines_are_compressed(spark):
     path = f"{Warehouse.fresh(spark, 't_files').root}/jsonl"
     files.write_json_lines(_rows(spark), path)
     assert all(name.endswith(".json.gz") for name in spark.read.json(path).inputFiles())
+
+
+def test_json_arrays_are_compressed(spark):
+    path = f"{Warehouse.fresh(spark, 't_files').root}/arrays"
+    files.write_json_arrays(_rows(spark), path, "BatchID", ["OrderID"])
+    assert all(name.endswith(".gz") for name in spark.read.text(path).inputFiles())

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from tidewater.plans import retail
 from tidewater.plans.batch_load import BatchLoad
 from tidewater.plans.staging import DEFAULT_RUN_DATE, STATUS_SQL
 from tidewater.sources import files
+from tidewater.sources.ranges import FILE, RANGE, RangedFiles
 from tidewater.sources.tables import read_source, read_sources
 from tidewater.sources.typed import DeclaredColumn, load_typed
 from tidewater.sources.warehouse import Warehouse
@@ -212,12 +214,15 @@ def json_warehouse(spark: SparkSession, stage: DataFrame, wh: Warehouse,
     typed = wh.append(copy_into_stage(raw), "typed_stage")
     rules = quality.amount_rules(None)
     violations = wh.overwrite(quality.violation_counts(typed, rules, by=["BatchID"]), "violation_counts")
-    labeled = retail.label_stage(typed, rules)
+    # Errors and curated rows both read the labels; all rows of an order are in one task by then.
+    orders = RangedFiles(spark, f"{wh.root}/curated_sales", retail.empty_curated(spark).schema, "OrderID")
+    labeled = retail.label_arranged(typed, orders, rules).persist(StorageLevel.MEMORY_AND_DISK)
     errors = wh.overwrite(retail.errors_from_labels(labeled, run_date), "stage_errors")
-    valid = retail.with_sales_measures(quality.keep_valid(labeled)).select(*retail.CURATED_COLUMNS)
-    curated = wh.overwrite(
-        retail.fold_partial_upserts(None, valid, retail.PARTIAL_UPDATE_COLUMNS), "curated_sales"
+    merged = retail.fold_partial_upserts(
+        None, retail.curated_rows(quality.keep_valid(labeled)), retail.PARTIAL_UPDATE_COLUMNS, [RANGE, FILE, *retail.KEY]
     )
+    curated = wh.overwrite(merged.select(*retail.CURATED_COLUMNS), "curated_sales")
+    labeled.unpersist()
     gold = wh.overwrite(retail.daily_summary(curated), "gold_daily_sales")
     view = wh.publish_view("v_gold_daily_sales", "gold_daily_sales")
     return {"typed": typed, "violations": violations, "errors": errors, "curated": curated, "gold": gold,
