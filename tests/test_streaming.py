@@ -48,6 +48,21 @@ def test_restart_neither_skips_nor_repeats(spark, odd_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_stored_lines_stay_where_they_are(spark, odd_dir):
+    from tidewater.plans.retail import conform_stage
+    from tidewater.sources.tables import read_source
+    from tidewater.sources.warehouse import Warehouse
+
+    stage = conform_stage(read_source(spark, odd_dir, "retail_stage"))
+    job = sretail.StreamingUpsert(Warehouse.fresh(spark, "t_stream_files"), keep_summary=True)
+    job.apply(stage.where("BatchID < 6080"), 0)
+    before = set(job.curated().inputFiles())
+    job.apply(stage.where("BatchID >= 6080"), 1)
+    assert before and before < set(job.curated().inputFiles())
+    # Each key's newest row is found without a shuffle.
+    assert "Exchange" not in job.curated()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trip_stream_restart_keeps_running_totals(spark, small_dir):
     from tidewater.sources.tables import read_source
     from tidewater.sources.warehouse import Warehouse

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tidewater.functions.money import AMOUNT, sales_amount_columns
 from tidewater.functions.parse import strict_date
 from tidewater.operators import quality
+from tidewater.sources.buckets import BucketedLog
 from tidewater.sources.ranges import FILE, RANGE, RangedFiles
 
 KEY = ["OrderID", "OrderLineID"]
@@ -100,7 +101,7 @@ def label_stage(stage: DataFrame, rules: Sequence[quality.Rule] | None = None) -
 
 
 def label_arranged(
-    stage: DataFrame, files: RangedFiles, rules: Sequence[quality.Rule] | None = None, crowd: int = 100_000
+    stage: DataFrame, files: RangedFiles | BucketedLog, rules: Sequence[quality.Rule] | None = None, crowd: int = 100_000
 ) -> DataFrame:
     """:func:`label_stage`'s rows, already dealt to the tasks that will write them to ``files``.
 
@@ -115,7 +116,7 @@ def label_arranged(
     crowded = [row[0] for row in stage.groupBy(share.alias("share")).count().where(F.col("count") > crowd).collect()]
     rows = files.arranged(stage.where(~share.isin(crowded)) if crowded else stage).dropDuplicates()
     known = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in part))
-    conflict = known & (F.count(F.lit(1)).over(Window.partitionBy(RANGE, FILE, *part)) > 1)
+    conflict = known & (F.count(F.lit(1)).over(Window.partitionBy(*_place(rows), *part)) > 1)
     labeled = rows.withColumn(
         "ValidationStatus", F.when(conflict, F.lit(quality.DUPLICATE)).otherwise(quality.first_failure(rules))
     )

@@ -6,16 +6,18 @@ batches.  ``foreachBatch`` applies each micro-batch with the rules and
 upsert of the batch load:
 
 * the upsert keeps, per key, the row of the highest BatchID seen so far, so
-  it gives the batch load's result whatever the arrival grouping, and rewrites
-  only the ranges of orders that the micro-batch touches;
+  it gives the batch load's result whatever the arrival grouping; a micro-batch
+  only appends its rows to the buckets of their orders, and readers take each
+  key's newest row there, so stored rows are neither moved nor written again;
 * error rows are written per micro-batch and read back only for recorded
   micro-batches (a redone micro-batch replaces its own folder);
 * a ledger of applied micro-batch ids makes a replayed micro-batch (after a
   failure between the sink write and the stream's commit) a no-op, and the
   stream's checkpoint makes a restarted query resume where it stopped.
 
-The daily summary variant then rewrites only the summary groups touched by
-the micro-batch: groups of the lines' previous and new values.
+The daily summary variant then recomputes only the summary groups touched by
+the micro-batch, those of the lines' previous and new values, and stores them as
+the groups' newest figures.
 """
 
 from __future__ import annotations
@@ -23,22 +25,22 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.money import AMOUNT
 from tidewater.operators import quality
 from tidewater.plans import retail
 from tidewater.plans.staging import DEFAULT_RUN_DATE
-from tidewater.sources.ranges import RangedFiles
+from tidewater.sources.buckets import LOAD, BucketedLog
 from tidewater.sources.tables import read_source
 from tidewater.sources.warehouse import Warehouse, path_exists
 
 EPOCH_LEDGER = T.StructType(
     [
         T.StructField("EpochID", T.LongType()),
-        T.StructField("CuratedPath", T.StringType()),
-        T.StructField("SummaryPath", T.StringType()),
+        T.StructField("LoadID", T.StringType()),
         T.StructField("AppliedAt", T.TimestampType()),
     ]
 )
@@ -65,10 +67,9 @@ class StreamingUpsert:
         self.keep_summary = keep_summary
         self.ledger_path = f"{warehouse.root}/stream_ledger"
         self.errors_path = f"{warehouse.root}/stream_errors"
+        self.summary_path = f"{warehouse.root}/stream_summary"
         self.checkpoint = f"{warehouse.root}/stream_checkpoint"
-        self.curated_files = RangedFiles(
-            self.spark, f"{warehouse.root}/curated_sales", retail.empty_curated(self.spark).schema, "OrderID"
-        )
+        self.lines = BucketedLog(warehouse, "curated_lines", retail.empty_curated(self.spark).schema, "OrderID")
 
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
@@ -78,17 +79,24 @@ class StreamingUpsert:
             return self.spark.read.schema(EPOCH_LEDGER).parquet(self.ledger_path)
         return self.spark.createDataFrame([], EPOCH_LEDGER)
 
-    def _last(self) -> tuple[str | None, str | None]:
-        rows = self._ledger().orderBy(F.col("EpochID").desc()).limit(1).collect()
-        return (rows[0]["CuratedPath"], rows[0]["SummaryPath"]) if rows else (None, None)
+    def _loads(self) -> list[str]:
+        """The loads of all recorded micro-batches: one value each."""
+        return [r[0] for r in self._ledger().select("LoadID").collect()]
 
     def curated(self) -> DataFrame | None:
-        state, _ = self._last()
-        return self.curated_files.read(state) if state else None
+        loads = self._loads()
+        return retail.fold_full_upserts(None, self.lines.read(loads)).drop(LOAD) if loads else None
 
     def summary(self) -> DataFrame | None:
-        _, path = self._last()
-        return self.spark.read.parquet(path) if path else None
+        """Every group's figures from the last recorded micro-batch that touched it."""
+        epochs = [r[0] for r in self._ledger().select("EpochID").collect()]
+        if not epochs:
+            return None
+        group = retail.SUMMARY_KEY
+        newest = Window.partitionBy(*group).orderBy(F.desc("epoch"))
+        rows = self.spark.read.parquet(self.summary_path).where(F.col("epoch").isin(epochs))
+        rows = rows.withColumn("_pick", F.row_number().over(newest)).where("_pick = 1 AND Lines > 0")
+        return rows.drop("_pick", "epoch", "Lines")
 
     def errors(self) -> DataFrame:
         """Error rows of the micro-batches the ledger records."""
@@ -104,40 +112,47 @@ class StreamingUpsert:
         if self._ledger().where(F.col("EpochID") == epoch_id).limit(1).count():
             return
         stage = retail.conform_stage(batch)
-        before = self.curated() if self.keep_summary else None
-        # The curated rows, the errors and the touched groups all read the labels.
-        labeled = retail.label_arranged(stage, self.curated_files).persist(StorageLevel.MEMORY_AND_DISK)
-        valid = retail.curated_rows(quality.keep_valid(labeled))
-        _, curated_path = retail.upserted(self.curated_files, self._last()[0], valid)
-        # A micro-batch replayed before its ledger row was written rewrites its own folder.
+        # The curated rows and the errors both read the labels.
+        labeled = retail.label_arranged(stage, self.lines).persist(StorageLevel.MEMORY_AND_DISK)
+        # A micro-batch replayed before its ledger row was written adds its rows as a new load.
+        load = uuid.uuid4().hex
+        self.lines.append(retail.fold_full_upserts(None, retail.curated_rows(quality.keep_valid(labeled))), load)
+        # Its error and summary folders are written again.
         errors = retail.errors_from_labels(labeled, self.run_date)
         errors.write.mode("overwrite").parquet(f"{self.errors_path}/epoch={int(epoch_id)}")
-        summary_path = None
+        labeled.unpersist()
         if self.keep_summary:
-            stored = self.curated_files.read(curated_path)
-            summary = self._touched_summary(before, stored, valid.select(*retail.KEY))
-            summary_path = self.wh.new_version_path("daily_sales_summary")
-            summary.write.mode("errorifexists").parquet(summary_path)
-        record = self.spark.createDataFrame(
-            [(int(epoch_id), curated_path, summary_path)], "EpochID long, CuratedPath string, SummaryPath string"
-        ).withColumn("AppliedAt", F.current_timestamp())
+            self._touched_groups(load).write.mode("overwrite").parquet(f"{self.summary_path}/epoch={int(epoch_id)}")
+        record = self.spark.createDataFrame([(int(epoch_id), load)], "EpochID long, LoadID string").withColumn(
+            "AppliedAt", F.current_timestamp()
+        )
         record.coalesce(1).write.mode("append").parquet(self.ledger_path)
-        labeled.unpersist()
 
-    def _touched_summary(self, before: DataFrame | None, after: DataFrame, touched_keys: DataFrame) -> DataFrame:
-        """The previous summary with only the touched groups recomputed from ``after``."""
-        group = retail.SUMMARY_KEY
-        keys = touched_keys.distinct()
-        groups = after.join(keys, retail.KEY).select(*group)
-        if before is not None:
-            groups = groups.unionByName(before.join(keys, retail.KEY).select(*group))
-        groups = groups.distinct()
-        recomputed = retail.daily_summary(_null_safe_semi(after, groups, group))
-        previous = self.summary()
-        if previous is None:
-            return recomputed
-        kept = _null_safe_anti(previous, groups, group)
-        return kept.unionByName(recomputed)
+    def _touched_groups(self, load: str) -> DataFrame:
+        """The summary groups that ``load`` touched, recomputed, with their number of lines (0: now empty)."""
+        key = Window.partitionBy(*retail.KEY)
+        rows = self.lines.read([*self._loads(), load])
+        rows = rows.withColumn("_place", F.row_number().over(key.orderBy(F.desc("BatchID"))))
+        # A line that arrived replaces the one before it, which may stand in another group.
+        rows = rows.withColumn("_arrived", F.max(F.col(LOAD) == load).over(key)).where("_place = 1 OR _arrived AND _place = 2")
+        held = lambda column: F.when(F.col("_place") == 1, F.col(column))
+        # An order's lines are in one task, so orders are counted without moving them.
+        orders = rows.groupBy(*retail.SUMMARY_KEY, "OrderID").agg(
+            F.count(held("_place")).alias("Lines"),
+            F.sum(held("Quantity")).alias("Units"),
+            *[F.sum(held(c)).alias(c) for c in ("GrossSalesAmount", "DiscountAmount", "NetSalesAmount")],
+            F.max("_arrived").alias("_arrived"),
+        )
+        groups = orders.groupBy(*retail.SUMMARY_KEY).agg(
+            F.count_if(F.expr("Lines > 0 AND OrderID IS NOT NULL")).alias("TotalOrders"),
+            F.sum("Units").alias("TotalUnits"),
+            F.sum("GrossSalesAmount").cast(AMOUNT).alias("GrossRevenue"),
+            F.sum("DiscountAmount").cast(AMOUNT).alias("TotalDiscount"),
+            F.sum("NetSalesAmount").cast(AMOUNT).alias("NetRevenue"),
+            F.sum("Lines").alias("Lines"),
+            F.max("_arrived").alias("_arrived"),
+        )
+        return groups.where("_arrived").drop("_arrived")
 
     def run(self, source_path: str, files_per_batch: int = 40) -> None:
         """Process every landed file not yet processed, then stop (restartable)."""
@@ -156,26 +171,6 @@ class StreamingUpsert:
         query.awaitTermination()
 
 
-def _same_group(df: DataFrame, groups: DataFrame, cols: list[str]) -> tuple[DataFrame, Column]:
-    """``groups`` renamed apart and a NULL-safe equality condition on ``cols``."""
-    g = groups.select(*[F.col(c).alias(f"_g_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        e = df[c].eqNullSafe(g[f"_g_{c}"])
-        cond = e if cond is None else cond & e
-    return g, cond
-
-
-def _null_safe_semi(df: DataFrame, groups: DataFrame, cols: list[str]) -> DataFrame:
-    g, cond = _same_group(df, groups, cols)
-    return df.join(g, cond, "left_semi")
-
-
-def _null_safe_anti(df: DataFrame, groups: DataFrame, cols: list[str]) -> DataFrame:
-    g, cond = _same_group(df, groups, cols)
-    return df.join(g, cond, "left_anti")
-
-
 def _run(spark: SparkSession, tables_dir: str, keep_summary: bool) -> StreamingUpsert:
     wh = Warehouse.fresh(spark, "stream_retail")
     landing = f"{wh.root}/landing_{uuid.uuid4().hex[:8]}"
