@@ -6,10 +6,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
-from tidewater.plans import curated_jobs, customer_master, customers, references, retail, sales_analysis
+from tidewater.plans import curated_jobs, customer_master, customers, references, retail, sales_analysis, star
 from tidewater.sources.warehouse import Warehouse
 
 CASES = [
@@ -75,3 +76,12 @@ def test_closed_months_stay_as_they_were_stored(spark):
     # A late batch with an old load date must not reopen January; February is still open.
     rows += [stage_row(3, 3, "2024-01-20", "1.00", date(2024, 1, 31)), stage_row(3, 4, "2024-02-20", "2.00", date(2024, 2, 20))]
     assert figures() == {1: (10, 13), 2: (7, 7)}
+
+
+def test_tasks_that_join_lines_to_orders_follow_the_number_of_lines(spark):
+    lines = spark.range(4000).selectExpr("id DIV 4 AS OrderID", "id AS OrderLineID")
+    orders = spark.range(1000).selectExpr("id AS OrderID", "id % 7 AS StoreID")
+    joined = star.with_orders(lines, orders, per_task=100).withColumn("task", F.spark_partition_id())
+    assert joined.count() == 4000
+    assert max(row["count"] for row in joined.groupBy("task").count().collect()) < 300
+    assert joined.groupBy("OrderID").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()

@@ -35,6 +35,8 @@ STORE_SIZE_DEFAULT = "Large"
 # Promotion discount tiers: (at least, label), otherwise Low.
 DISCOUNT_TIERS = [(30, "High"), (15, "Medium")]
 DISCOUNT_TIER_DEFAULT = "Low"
+# Order lines that one task joins and groups, some hundred megabytes in memory.
+LINES_PER_TASK = 500_000
 
 FACT_COLUMNS = [
     "SalesKey", "DateKey", "ProductKey", "CustomerKey", "StoreKey", "PromotionKey", "OrderID",
@@ -143,6 +145,22 @@ def dim_promotion(promotion: DataFrame) -> DataFrame:
     )
 
 
+def with_orders(order_line: DataFrame, header: DataFrame, per_task: int = LINES_PER_TASK) -> DataFrame:
+    """Order lines joined to their orders, about ``per_task`` lines in a task at most.
+
+    Lines of an order stay together, so counting distinct orders or pairing an
+    order's products needs no further shuffle and works in the same tasks.  Their
+    number follows the lines, so a task's memory does not grow with the table.
+    """
+    spark = order_line.sparkSession
+    tasks = -(-order_line.count() // per_task)
+    if tasks > spark.sparkContext.defaultParallelism:
+        # With fewer tasks than a shuffle of its own has, the join would deal the lines again.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        order_line = order_line.repartition(tasks, "OrderID")
+    return order_line.join(header, "OrderID")
+
+
 def fact_lines(order_line: DataFrame, order_header: DataFrame, product: DataFrame) -> DataFrame:
     """Order lines whose order and product exist, with dimension keys and six measures.
 
@@ -151,7 +169,7 @@ def fact_lines(order_line: DataFrame, order_header: DataFrame, product: DataFram
     """
     header = order_header.select("OrderID", "OrderDate", "CustomerID", "StoreID", "PromotionID")
     cost = product.select("ProductID", "UnitCost")
-    lines = order_line.join(header, "OrderID").join(cost, "ProductID")
+    lines = with_orders(order_line, header).join(cost, "ProductID")
     q, p, d, c = "Quantity", "UnitPrice", "Discount", "UnitCost"
     net = net_exact(q, p, d)
     cost_exact = F.col(q).cast("decimal(10,0)") * F.col(c)
