@@ -32,7 +32,7 @@ def category_state_3nf(order_line: DataFrame, order_header: DataFrame, product:
                        category: DataFrame, store: DataFrame, city: DataFrame) -> DataFrame:
     """Monthly revenue and profit by category and store state, straight from normalized tables."""
     lines = (
-        order_line.join(order_header.select("OrderID", "OrderDate", "StoreID"), "OrderID")
+        star.with_orders(order_line, order_header.select("OrderID", "OrderDate", "StoreID"))
         .join(product.select("ProductID", "CategoryID", "UnitCost"), "ProductID")
         .join(category.select("CategoryID", "CategoryName"), "CategoryID")
         .join(store.select("StoreID", "CityID"), "StoreID")
