@@ -59,5 +59,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents; each result is stored before the next stage."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace("_", "-"))
+        docs = stored(stage(spark, docs, tables_dir), name.replace("_", "-"), compression="zstd")
     return docs

@@ -26,8 +26,9 @@ their rarest shingles, as linked sets must: pages of one template that are too
 different to link share the template's shingles, but not those.  That leaves no
 link unseen.
 
-Documents with equal shingle sets are one node from the start.  Nodes, shingles
-and signatures are 64-bit hashes.
+Documents with equal shingle sets are one node from the start.  Nodes and
+shingles are 64-bit hashes.  Signatures, by far the most rows, keep 48 bits: equal
+ones only make candidates, so a chance match costs a comparison and no link.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ SMALLER = 3
 #: Bytes of text that a worker turns into shingle sets at a time.
 PORTION = 2_000_000
 SKETCH_WORDS = 8
+SIGNATURE_BITS = np.uint64((1 << 48) - 1)
 #: Up to so many sets (8 bytes each) are looked up by sending their keys to every task.
 MAX_SENT_KEYS = 2_000_000
 #: A shingle is widespread if it stands in so many texts of a sample of one in SAMPLE_EVERY.
@@ -127,7 +129,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, bitmap: np.ndarray) ->
     # The smaller parts' places count too, so that elements cannot change places unseen.
     place = _mixed((np.arange(base[-1]) - np.repeat(base[:-1], smaller) + np.repeat(name << 40, smaller)).astype(np.uint64))
     found = _mixed(without(_mixed(total(_mixed(each)) + place)) + rows(place))
-    return found[telling].view(np.int64), np.repeat(np.repeat(owner, parts), telling.sum(axis=1))
+    return (found[telling] & SIGNATURE_BITS).view(np.int64), np.repeat(np.repeat(owner, parts), telling.sum(axis=1))
 
 
 def rarest(shingles: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, int]:
@@ -385,7 +387,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows are told apart by a number of their own, so repeated ids and NULL ids
     are no exception.  A NULL id comes after all others.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    rows = stored(numbered, "numbered-documents", compression="zstd")
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
         F.col("doc_id").alias("row"), F.col("component_id").alias("component")
     )

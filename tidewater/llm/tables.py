@@ -19,14 +19,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back.
 
     Later steps then start from files that every executor can read, whatever
-    executors are lost meanwhile, and an expensive step runs once only.
+    executors are lost meanwhile, and an expensive step runs once only.  Whole
+    texts take a third less space with ``zstd``; hashes gain nothing from it.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
