@@ -10,6 +10,8 @@ from tests.conftest import duck_for
 from tidewater.operators.keys import numbered_by
 from tidewater.plans import curated_jobs, retail_jobs, star_reports
 from tidewater.plans.batch_load import BatchLoad
+from tidewater.plans.retail import fold_full_upserts
+from tidewater.sources.ranges import FILE, RANGE, RangedFiles
 from tidewater.sources.tables import read_sources
 from tidewater.sources.warehouse import Warehouse
 
@@ -72,3 +74,18 @@ def test_detail_listing_is_stored(spark, small_dir):
 def test_quarterly_report_builds_no_fact_table(spark, small_dir, monkeypatch):
     monkeypatch.setattr(star_reports.star, "fact_sales", None)
     assert star_reports.rpt_quarterly_star(spark, small_dir).columns
+
+
+def test_large_changes_get_more_tasks(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id AS OrderID", "id % 3 AS n")
+    files = RangedFiles(spark, str(tmp_path), rows.schema, "OrderID", width=50)
+    assert files.sized(800, per_task=100).tasks is None  # the session's 8 tasks will do
+    large = files.sized(4000, per_task=100)
+    dealt = large.arranged(rows).groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count")).first()
+    assert large.tasks == 40 and dealt[0] > 30 and dealt[1] < 300
+    # Stored and new rows meet in the same tasks without moving again.
+    state = large.replace(None, large.arranged(rows), large.touched(rows))
+    pool = large.arranged(large.read(state)).unionByName(large.arranged(rows))
+    latest = fold_full_upserts(None, pool, [RANGE, FILE, "OrderID"], order="n")
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert latest.count() == 4000

@@ -152,10 +152,11 @@ class BatchLoad:
         stage = retail.conform_stage(stage)
         stage.write.mode("errorifexists").parquet(f"{self.stage_path}/{folder}")
         stage = self.spark.read.parquet(f"{self.stage_path}/{folder}")
+        files = self.curated_files.sized(stage.count())
         # Curated rows, errors and metrics all read the labels: keep them for the pass.
-        labeled = retail.label_arranged(stage, self.curated_files, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
+        labeled = retail.label_arranged(stage, files, self.rules).persist(StorageLevel.MEMORY_AND_DISK)
         valid = retail.curated_rows(quality.keep_valid(labeled))
-        current, curated_path = retail.upserted(self.curated_files, self._curated_state(), valid, cancellations)
+        current, curated_path = retail.upserted(files, self._curated_state(), valid, cancellations)
         errors = retail.errors_from_labels(labeled, self.run_date)
         errors.write.mode("errorifexists").parquet(f"{self.errors_path}/{folder}")
         metrics = retail.merge_metrics(stage, labeled, current)

@@ -114,9 +114,14 @@ def label_arranged(
     part = ["BatchID", *KEY]
     share = F.pmod(F.hash(*part), F.lit(65_536))
     crowded = [row[0] for row in stage.groupBy(share.alias("share")).count().where(F.col("count") > crowd).collect()]
-    rows = files.arranged(stage.where(~share.isin(crowded)) if crowded else stage).dropDuplicates()
+    rows = files.arranged(stage.where(~share.isin(crowded)) if crowded else stage)
+    # Copies share a rank: one sort by key finds them and the conflicts, without a hash table of whole rows.
+    place = Window.partitionBy(*_place(rows), *part)
+    ranked = place.orderBy(*[c for c in stage.columns if c not in part])
+    rows = rows.withColumns({"_row": F.row_number().over(ranked), "_rank": F.rank().over(ranked)})
+    rows = rows.where("_row = _rank").drop("_row", "_rank")
     known = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in part))
-    conflict = known & (F.count(F.lit(1)).over(Window.partitionBy(*_place(rows), *part)) > 1)
+    conflict = known & (F.count(F.lit(1)).over(place) > 1)
     labeled = rows.withColumn(
         "ValidationStatus", F.when(conflict, F.lit(quality.DUPLICATE)).otherwise(quality.first_failure(rules))
     )

@@ -215,7 +215,7 @@ def json_warehouse(spark: SparkSession, stage: DataFrame, wh: Warehouse,
     rules = quality.amount_rules(None)
     violations = wh.overwrite(quality.violation_counts(typed, rules, by=["BatchID"]), "violation_counts")
     # Errors and curated rows both read the labels; all rows of an order are in one task by then.
-    orders = RangedFiles(spark, f"{wh.root}/curated_sales", retail.empty_curated(spark).schema, "OrderID")
+    orders = RangedFiles(spark, f"{wh.root}/curated_sales", retail.empty_curated(spark).schema, "OrderID").sized(typed.count())
     labeled = retail.label_arranged(typed, orders, rules).persist(StorageLevel.MEMORY_AND_DISK)
     errors = wh.overwrite(retail.errors_from_labels(labeled, run_date), "stage_errors")
     merged = retail.fold_partial_upserts(

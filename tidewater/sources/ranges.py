@@ -8,6 +8,7 @@ load records last is its commit point.
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 
 RANGE, FILE = "KeyRange", "_file"
 _LIST = f"{RANGE} long, Folder string"
+# Rows that a task gets on average; several files of a table may meet in one task.
+ROWS_PER_TASK = 100_000
 
 
 class RangedFiles:
@@ -28,6 +31,17 @@ class RangedFiles:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, column: str, width: int = 2_000_000, files: int = 8):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.column, self.width, self.files = column, width, files
+        self.tasks: int | None = None
+
+    def sized(self, rows: int, per_task: int = ROWS_PER_TASK) -> RangedFiles:
+        """The same files, for a change of about ``rows`` rows.
+
+        Large changes get more tasks than the session's shuffles have, so that a
+        task's memory does not grow with the change and nothing is spilled.
+        """
+        sized, tasks = copy.copy(self), -(-rows // per_task)
+        sized.tasks = tasks if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else None
+        return sized
 
     def range_of(self, column: str | None = None) -> Column:
         """The range a row belongs to; rows without a key share one."""
@@ -61,7 +75,8 @@ class RangedFiles:
         Windows that start with ``KeyRange`` and ``_file`` need no further shuffle.
         """
         file = F.pmod(F.hash(self.column), F.lit(self.files))
-        return rows.withColumns({RANGE: self.range_of(), FILE: file}).repartition(RANGE, FILE)
+        tasks = [] if self.tasks is None else [self.tasks]
+        return rows.withColumns({RANGE: self.range_of(), FILE: file}).repartition(*tasks, RANGE, FILE)
 
     def replace(self, state: str | None, rows: DataFrame, ranges: set[int]) -> str:
         """A new state in which ``rows``, as arranged, replace all rows of ``ranges``."""
