@@ -10,7 +10,7 @@ from tests.conftest import duck_for
 from tidewater.operators.keys import numbered_by
 from tidewater.plans import curated_jobs, retail_jobs, star_reports
 from tidewater.plans.batch_load import BatchLoad
-from tidewater.plans.retail import fold_full_upserts
+from tidewater.plans.retail import fold_full_upserts, without_cancelled
 from tidewater.sources.ranges import FILE, RANGE, RangedFiles
 from tidewater.sources.tables import read_sources
 from tidewater.sources.warehouse import Warehouse
@@ -89,3 +89,13 @@ def test_large_changes_get_more_tasks(spark, tmp_path):
     latest = fold_full_upserts(None, pool, [RANGE, FILE, "OrderID"], order="n")
     assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert latest.count() == 4000
+
+
+def test_cancellations_leave_lines_in_their_tasks(spark, tmp_path):
+    # Made-up lines and cancellations.
+    lines = spark.createDataFrame([(1, 1, 5), (1, 2, 3), (2, 1, 3), (None, 1, 3)], "OrderID long, OrderLineID int, BatchID int")
+    cancelled = spark.createDataFrame([(1, None, 4), (2, 1, 3), (None, 1, 9)], lines.schema)
+    files = RangedFiles(spark, str(tmp_path), lines.schema, "OrderID")
+    kept = without_cancelled(files.arranged(lines), files.arranged(cancelled))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert {(r.OrderID, r.OrderLineID, r.BatchID) for r in kept.collect()} == {(1, 1, 5), (None, 1, 3)}

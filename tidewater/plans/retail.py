@@ -153,14 +153,17 @@ def without_cancelled(curated: DataFrame, cancellations: DataFrame) -> DataFrame
 
     A cancellation without an OrderLineID removes all lines of its order.  One
     from an earlier batch came before the line was sent again and leaves it.
+    If both inputs were dealt out by :meth:`RangedFiles.arranged`, no line moves.
     """
-    last = F.max("BatchID")
-    lines = cancellations.where("OrderLineID IS NOT NULL").groupBy("OrderID", "OrderLineID").agg(last.alias("_line"))
-    orders = cancellations.where("OrderLineID IS NULL").groupBy("OrderID").agg(last.alias("_order"))
+    place, cancelled = _place(curated), F.col("_cancelled")
+    marks = cancellations.where("OrderID IS NOT NULL AND BatchID IS NOT NULL")
+    marks = marks.select(*KEY, F.col("BatchID").alias("_cancelled"), *place)
+    pool = curated.unionByName(marks, allowMissingColumns=True)
+    pool = pool.withColumn("_line", F.max(cancelled).over(Window.partitionBy(*place, *KEY)))
+    whole = F.when(F.col("OrderLineID").isNull(), cancelled)
+    pool = pool.withColumn("_order", F.max(whole).over(Window.partitionBy(*place, "OrderID")))
     kept = F.coalesce(F.greatest("_line", "_order") < F.col("BatchID"), F.lit(True))
-    return curated.join(lines, ["OrderID", "OrderLineID"], "left").join(orders, "OrderID", "left").where(kept).select(
-        *curated.columns
-    )
+    return pool.where(cancelled.isNull() & kept).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in curated.schema])
 
 
 def upserted(files: RangedFiles, state: str | None, rows: DataFrame, cancellations: DataFrame | None = None) -> tuple[DataFrame | None, str]:
@@ -176,7 +179,9 @@ def upserted(files: RangedFiles, state: str | None, rows: DataFrame, cancellatio
     pool = rows if current is None else files.arranged(current).unionByName(rows)
     latest = fold_full_upserts(None, pool, [RANGE, FILE, *KEY])
     if cancellations is not None:
-        latest = files.arranged(without_cancelled(latest.drop(RANGE, FILE), cancellations))
+        # A key's file depends on its type.
+        removed = cancellations.withColumn("OrderID", F.col("OrderID").cast(latest.schema["OrderID"].dataType))
+        latest = without_cancelled(latest, files.arranged(removed))
     return current, files.replace(state, latest, ranges)
 
 
